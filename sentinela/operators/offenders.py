@@ -16,7 +16,10 @@ from sentinela.operators.ranking import attach_one_row, top_k, total_over
 from sentinela.operators.reports import TOTAL_TYPE
 
 OFFENDER = ("offender_name", "offender_doc")
-_RANK_ORDER = [F.desc("total_amount"), F.asc("offender_name"), F.asc("offender_doc")]
+
+
+def _rank_order() -> list[Column]:
+    return [F.desc("total_amount"), F.asc("offender_name"), F.asc("offender_doc")]
 
 
 def _by_offender_total(df: DataFrame, all_null_is_zero: bool = False) -> DataFrame:
@@ -44,7 +47,7 @@ def top_by_shape(curated: DataFrame, kind: str, k: int = 10) -> DataFrame:
     kept = curated.where(
         F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull() & F.col("amount").isNotNull() & shape
     )
-    ranked = top_k(_by_offender_total(kept), k, _RANK_ORDER)
+    ranked = top_k(_by_offender_total(kept), k, _rank_order())
     document = mask_document("offender_doc") if kind == "CPF" else F.col("offender_doc")
     return _ranked_output(ranked, cut_with_ellipsis("offender_name", 40), document)
 
@@ -59,7 +62,7 @@ def top_offenders(prepared: DataFrame, doc_type: str | None = None, k: int = 10)
     )
     if doc_type is not None:
         kept = kept.where(F.col("doc_type") == doc_type)
-    ranked = top_k(_by_offender_total(kept), k, _RANK_ORDER)
+    ranked = top_k(_by_offender_total(kept), k, _rank_order())
     display = title_runs(cut_with_ellipsis("offender_name", 50))
     return _ranked_output(ranked, display, mask_document("offender_doc"))
 
@@ -68,7 +71,7 @@ def segment_top_by_value(segment: DataFrame, k: int = 10) -> DataFrame:
     """Inside a segment, the offenders with the largest summed fines; an
     offender whose amounts are all null totals 0."""
     kept = segment.where(F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull())
-    ranked = top_k(_by_offender_total(kept, all_null_is_zero=True), k, _RANK_ORDER)
+    ranked = top_k(_by_offender_total(kept, all_null_is_zero=True), k, _rank_order())
     display = title_runs(cut_with_ellipsis("offender_name", 40))
     return _ranked_output(ranked, display, mask_document("offender_doc", by_shape=True))
 
