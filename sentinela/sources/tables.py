@@ -40,3 +40,16 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared work folder."""
     return f"{shared_work_dir(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a stream of its files, in file order.
+
+    The file source tracks the files it has read in the query's checkpoint,
+    so a restarted query neither skips nor repeats a file.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(data_dir)
