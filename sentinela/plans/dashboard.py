@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sentinela import schema
+from sentinela.operators import dashboard as batch
 from sentinela.operators import offenders, reports
-from sentinela.plans.common import dashboard_notices
+from sentinela.plans.common import curated, dashboard_notices
+from sentinela.sources.tables import read_table
 
 
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +59,15 @@ def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 5,000 reproducibly sampled notice points."""
     return offenders.map_points(dashboard_notices(spark, data_dir), n=5000, seed=42)
+
+
+def dashboard_overview_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview figures for every stored dashboard request."""
+    requests = read_table(spark, data_dir, schema.DASHBOARD_REQUESTS)
+    return batch.overview_batch(curated(spark, data_dir), requests)
+
+
+def dashboard_panels_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel tables for every stored dashboard request."""
+    requests = read_table(spark, data_dir, schema.DASHBOARD_REQUESTS)
+    return batch.panels_batch(curated(spark, data_dir), requests)
