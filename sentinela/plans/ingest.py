@@ -121,6 +121,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or fresh_dir(spark, "snapshots")
     run = run_extraction(spark, data_dir)
     offered = run.records.count()
+    # Metadata only: the distinct header names and the target column list.
     seen = run.members.where(F.col("member_status") == "parsed").select(F.explode("header").alias("c")).distinct()
     present = {r.c for r in seen.collect()}
     carried = [c for c in schema.EXTRACT_COLUMNS if c in present]
@@ -128,16 +129,18 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str | None = None
         r.column_name
         for r in read_table(spark, data_dir, schema.TARGET_COLUMNS).orderBy("ordinal").select("column_name").collect()
     ]
+    load_targets = [c for c in targets if c not in schema.MANAGED_COLUMNS]
+    extra = sorted(present - set(load_targets))
+    missing = [c for c in load_targets if c not in present]
     try:
         if offered == 0:
             raise snapshot.LoadError("no record was read; the current snapshot is kept")
         conformed = snapshot.conform_schema(run.records.select("ingest_seq", *schema.EXTRACT_COLUMNS), targets, present=carried)
         clean = snapshot.coerce_codes(snapshot.normalize_cells(conformed.frame, conformed.kept))
         version, loaded = snapshot.publish_snapshot(spark, clean, root, expected_rows=offered)
-        return Refresh(root, version, offered, loaded, snapshot.read_current(spark, root), conformed.extra, conformed.missing)
+        return Refresh(root, version, offered, loaded, snapshot.read_current(spark, root), extra, missing)
     except snapshot.LoadError:
-        missing = [c for c in schema.REQUIRED_LOAD_COLUMNS if c not in carried]
-        return Refresh(root, snapshot.current_version(spark, root), offered, 0, None, [], missing)
+        return Refresh(root, snapshot.current_version(spark, root), offered, 0, None, extra, missing)
 
 
 def refresh_notice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,26 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream of its files, in file order.
 
-    The file source tracks the files it has read in the query's checkpoint,
-    so a restarted query neither skips nor repeats a file.
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder with a name
+    filter. The file source tracks the files it has read in the query's
+    checkpoint, so a restarted query neither skips nor repeats a file.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(data_dir)
+    if _is_directory(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
