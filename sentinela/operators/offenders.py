@@ -93,21 +93,51 @@ def segment_top_by_count(segment: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Largest sample drawn with one top-n pass; each task then keeps at most this
+# many rows in its heap. Larger samples are chosen through hash buckets.
+TOP_N_LIMIT = 100_000
+
+
 def map_points(curated: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """Up to ``n`` notice points, sampled reproducibly when there are more.
 
-    Eligible notices carry both coordinate texts. The sample orders them by
-    a seeded hash of the notice number (ties by the number itself), so the
-    same input gives the same rows whatever the partitioning; the top-n runs
-    as a per-partition top-n and a small merge. Chosen points whose text is
-    not a number are dropped afterwards, so fewer than ``n`` may remain.
+    Eligible notices carry both coordinate texts. The sample keeps the ``n``
+    notices with the smallest seeded hash of the notice number (ties by the
+    number itself), so the same input gives the same rows whatever the
+    partitioning. Chosen points whose text is not a number are dropped
+    afterwards, so fewer than ``n`` may remain.
+
+    Up to ``TOP_N_LIMIT`` the choice is one top-n pass (per-task heaps of n
+    rows, then a merge). Beyond it, per-bucket counts of the hash's top 16
+    bits (at most 65,536 numbers) locate the bucket holding the n-th point:
+    buckets below it are taken whole and only that bucket is ordered.
     """
-    eligible = curated.where(F.col("has_coordinates"))
-    draw = F.xxhash64(F.lit(int(seed)), F.col("notice_no"))
-    chosen = eligible.select("notice_no", "lat", "lon", draw.alias("_draw")).orderBy("_draw", "notice_no").limit(n)
+    eligible = curated.where(F.col("has_coordinates")).select(
+        "notice_no", "lat", "lon", F.xxhash64(F.lit(int(seed)), F.col("notice_no")).alias("_draw")
+    )
+    order = [F.asc("_draw"), F.asc("notice_no")]
+    if n <= TOP_N_LIMIT:
+        chosen = eligible.orderBy(*order).limit(n)
+    else:
+        chosen = _first_by_buckets(eligible, n, order)
     return chosen.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("notice_no", "lat", "lon")
 
 
+def _first_by_buckets(eligible: DataFrame, n: int, order) -> DataFrame:
+    bucket = F.shiftright(F.col("_draw"), 48)
+    counts = sorted(
+        (r["b"], r["c"]) for r in eligible.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
+    )
+    taken = 0
+    for b, c in counts:
+        if taken + c >= n:
+            below = eligible.where(bucket < b)
+            edge = eligible.where(bucket == b).orderBy(*order).limit(n - taken)
+            return below.unionByName(edge)
+        taken += c
+    return eligible
+
+
 def preview_rows(raw: DataFrame, n: int = 1000, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The first ``n`` stored rows by id, then one per exact notice number
     among them (null keys form one group, blank keys are kept)."""
