@@ -90,31 +90,57 @@ def _panel(df: DataFrame, name: str, rank: str, label: str, value: str) -> DataF
     )
 
 
+# Extra grouping keys of each panel, on top of the (state, year, month) cell.
+PANEL_KEYS = {
+    "states": (),
+    "types": ("infraction_type",),
+    "severity": ("severity",),
+    "status": ("status",),
+    "municipalities": ("municipality_code", "municipality"),
+}
+PANEL_DIMS = ("infraction_type", "severity", "status", "municipality_code", "municipality")
+
+
+def _grouping_id(keys) -> int:
+    """The ``grouping_id()`` of the grouping set CELL + keys."""
+    cols = CELL + PANEL_DIMS
+    grouped = set(CELL) | set(keys)
+    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in grouped)
+
+
+def panel_cells(curated: DataFrame) -> DataFrame:
+    """Per-cell counts and fines for every panel's grouping, in one pass.
+
+    One grouping-sets aggregate (a single scan and a single shuffle of
+    partial aggregates) yields the rows of all five panels, told apart by
+    ``gid``.
+    """
+    sets = [list(CELL) + list(keys) for keys in PANEL_KEYS.values()]
+    return dated(curated).groupingSets(sets, *CELL, *PANEL_DIMS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("amount"),
+    )
+
+
 def panels_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
     """The states, types, severity, status and municipality panels of every
     request, as (request_id, panel, rank, label, value) rows."""
-    cells = request_cells(requests)
-    notices = dated(curated)
+    # The per-cell aggregate is small and read by ten join branches; a
+    # reliable checkpoint computes it once (and survives executor loss)
+    # instead of letting each branch re-scan the notices.
+    cells = panel_cells(curated).checkpoint(eager=True)
+    joined = cells_join(request_cells(requests), cells)
     by = ["request_id"]
 
-    def weighted(keys, where=None, amount=False):
-        base = notices if where is None else notices.where(where)
-        aggs = [F.count(F.lit(1)).alias("n")]
-        if amount:
-            aggs.append(F.sum("amount").alias("amount"))
-        return cells_join(cells, base.groupBy(*CELL, *keys).agg(*aggs))
-
-    states = reports.state_counts(weighted([]), k=15, by=by, weight="n")
-    types = reports.fines_by_type(
-        weighted(["infraction_type"], F.col("amount").isNotNull() & F.col("infraction_type").isNotNull(), amount=True),
-        k=10, by=by,
-    )
-    severity = reports.severity_distribution(weighted(["severity"]), by=by, weight="n")
-    status = reports.status_counts(weighted(["status"], F.col("status").isNotNull()), k=10, by=by, weight="n")
-    places = reports.municipality_hotspots(
-        weighted(["municipality_code", "municipality"], F.col("municipality_code").isNotNull() & F.col("municipality").isNotNull()),
-        k=10, by=by, weight="n",
-    )
+    def part(name: str) -> DataFrame:
+        return joined.where(F.col("gid") == _grouping_id(PANEL_KEYS[name]))
+
+    states = reports.state_counts(part("states"), k=15, by=by, weight="n")
+    types = reports.fines_by_type(part("types"), k=10, by=by)
+    severity = reports.severity_distribution(part("severity"), by=by, weight="n")
+    status = reports.status_counts(part("status"), k=10, by=by, weight="n")
+    places = reports.municipality_hotspots(part("municipalities"), k=10, by=by, weight="n")
     return (
         _panel(states, "states", "rank", "state", "notices")
         .unionByName(_panel(types, "types", "rank", "label", "total_amount"))

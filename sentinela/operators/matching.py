@@ -48,17 +48,44 @@ def similarity(a: Column, b: Column) -> Column:
     return F.lit(1.0) - F.levenshtein(a, b) / longer
 
 
+def gram_rows(df: DataFrame, key: str, texts: dict[str, tuple[str, tuple[int, ...]]]) -> DataFrame:
+    """(key, form, gram) rows: for each form, the substrings of the given
+    sizes of its text column.
+
+    Built by exploding character positions and cutting substrings, which
+    stay in generated code (array lambdas would be interpreted per element).
+    A gram repeated inside one text gives repeated rows; callers only count
+    or join them.
+    """
+    kinds = F.array(*[
+        F.struct(F.lit(form).alias("form"), F.lit(col).alias("col"), F.lit(q).alias("q"))
+        for form, (col, sizes) in texts.items()
+        for q in sizes
+    ])
+    cols = sorted({col for col, _ in texts.values()})
+    longest = F.greatest(*[F.length(c) for c in cols]) if len(cols) > 1 else F.length(cols[0])
+    spots = df.select(key, *cols, F.explode(F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))).alias("pos"))
+    per_kind = spots.select(key, *cols, "pos", F.explode(kinds).alias("k"))
+    text = F.lit(None).cast("string")
+    for c in cols:
+        text = F.when(F.col("k.col") == c, F.col(c)).otherwise(text)
+    fits = (F.col("pos") + F.col("k.q") - 1) <= F.length("_text")
+    return (
+        per_kind.withColumn("_text", text)
+        .where(fits)
+        .select(key, F.col("k.form").alias("form"), F.expr("substring(_text, pos, k.q)").alias("gram"))
+    )
+
+
 def _name_keys(names: DataFrame, text: str, with_sorted: bool) -> DataFrame:
-    """(form, gram, name) rows: all 1- to 3-grams of the text, 3-grams of
-    its sorted words and its length."""
-    t = F.col(text)
-    parts = [
-        F.transform(F.array_union(F.array_union(grams(t, 1), grams(t, 2)), grams(t, 3)), lambda g: F.struct(F.lit("n").alias("form"), g.alias("gram"))),
-        F.array(F.struct(F.lit("len").alias("form"), F.length(t).cast("string").alias("gram"))),
-    ]
+    """(name_key, form, gram) rows: 1- to 3-grams of the text ('n'),
+    3-grams of its sorted words ('s') and its length ('len')."""
+    texts = {"n": (text, (1, 2, Q))}
     if with_sorted:
-        parts.append(F.transform(grams(F.col("_sorted"), Q), lambda g: F.struct(F.lit("s").alias("form"), g.alias("gram"))))
-    return names.select("name_key", F.explode(F.concat(*parts)).alias("k")).select("name_key", "k.form", "k.gram")
+        texts["s"] = ("_sorted", (Q,))
+    grams_ = gram_rows(names, "name_key", texts)
+    lengths = names.select("name_key", F.lit("len").alias("form"), F.length(text).cast("string").alias("gram"))
+    return grams_.unionByName(lengths)
 
 
 def _rarest(term_grams: DataFrame, gram_freq: DataFrame, how_many: str) -> DataFrame:
@@ -137,9 +164,14 @@ def match_names_fuzzy(terms: DataFrame, names: DataFrame, min_score: float = MIN
     """
     folded_terms = terms.select("term_id", fold_for_search("term").alias("t")).where(F.col("t") != "")
     distinct_names = names.select("offender_name").where(F.col("offender_name").isNotNull()).distinct()
-    folded_names = distinct_names.select(
-        F.col("offender_name").alias("name_key"), fold_for_search("offender_name").alias("n")
-    ).where(F.col("n") != "")
+    # The distinct names feed the gram index, the gram frequencies and the
+    # scoring; a reliable checkpoint computes them (one pass over the
+    # notices) once.
+    folded_names = (
+        distinct_names.select(F.col("offender_name").alias("name_key"), fold_for_search("offender_name").alias("n"))
+        .where(F.col("n") != "")
+        .checkpoint(eager=True)
+    )
     pairs = fuzzy_candidates(folded_terms, folded_names)
     scored = (
         pairs.join(folded_terms, "term_id")
@@ -166,10 +198,7 @@ def match_names_substring(terms: DataFrame, prepared: DataFrame, k: int = 5) ->
     )
     t = F.lower(F.col("term"))
     term_rows = terms.where(F.col("term").isNotNull()).select("term_id", t.alias("lt"))
-    name_keys = names.select(
-        "offender_name",
-        F.explode(F.array_union(F.array_union(grams(F.col("low"), 1), grams(F.col("low"), 2)), grams(F.col("low"), 3))).alias("gram"),
-    )
+    name_keys = gram_rows(names, "offender_name", {"n": ("low", (1, 2, Q))}).select("offender_name", "gram")
     freq = name_keys.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     term_grams = term_rows.where(F.length("lt") > 0).select(
         "term_id", F.explode(F.when(F.length("lt") >= Q, grams(F.col("lt"), Q)).otherwise(F.array(F.col("lt")))).alias("gram")
