@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentinela.operators import filters, reports
 from sentinela.operators.curate import CURATED_COLUMNS
 from sentinela.plans.common import DASHBOARD_YEARS, curated, prepared
+from sentinela.sources.tables import fresh_dir, read_by_year, write_by_year
 
 FILTER_COLUMNS = ("notice_no", "state", "year", "month")
 # The dashboard's advanced-mode example: all of 2024 and January to July 2025.
@@ -14,8 +15,11 @@ EXAMPLE_PERIODS = {2024: range(1, 13), 2025: range(1, 8)}
 
 
 def curate_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed analysis table, one row per notice."""
-    return curated(spark, data_dir, extra=False).select(*CURATED_COLUMNS)
+    """The typed analysis table, one row per notice, written partitioned by
+    issue year (undated notices in their own partition) and read back."""
+    path = fresh_dir(spark, "curated")
+    write_by_year(curated(spark, data_dir), path)
+    return read_by_year(spark, path, CURATED_COLUMNS)
 
 
 def prepare_notices(spark: SparkSession, data_dir: str) -> DataFrame:

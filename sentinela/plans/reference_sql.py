@@ -409,6 +409,129 @@ MASK_OFFENDERS_SQL = (
     f"THEN {_DOC}[1:3] || '.***.***-' || {_DOC}[-2:] ELSE {_DOC} END AS document FROM infraction_notices"
 )
 
+
+# ------------------------------------------------------- dashboard batch
+
+_REQUEST_NOTICES = """,
+req AS (SELECT * FROM dashboard_requests),
+cells AS (
+  SELECT DISTINCT request_id, states, year, month FROM (
+    SELECT r.request_id, r.states, y.year, m.month
+    FROM req r, unnest(r.years) AS y(year), range(1, 13) AS m(month) WHERE r.mode = 'simple'
+    UNION ALL
+    SELECT request_id, states, p.year, unnest(p.months) AS month
+    FROM (SELECT request_id, states, unnest(periods) AS p FROM req WHERE mode = 'advanced')
+  ) WHERE year IS NOT NULL AND month IS NOT NULL
+),
+sel AS (
+  SELECT DISTINCT c.request_id, n.* FROM cells c JOIN curated n ON n.year = c.year AND n.month = c.month
+    AND (len(c.states) = 0 OR list_contains(c.states, n.state))
+  WHERE n.issued_at IS NOT NULL
+)"""
+
+DASHBOARD_OVERVIEW_BATCH_SQL = _with_curated(
+    _REQUEST_NOTICES + "\n"
+    "SELECT r.request_id, count(s.notice_no) AS notices, "
+    "CAST(coalesce(sum(s.amount), 0) AS DECIMAL(28,2)) AS total_amount, "
+    "count(DISTINCT s.municipality_code) AS municipalities FROM req r LEFT JOIN sel s USING (request_id) "
+    "GROUP BY r.request_id"
+)
+
+
+def _panel_sql(name: str, keys: str, label: str, value: str, where: str, order: str, k: int | None) -> str:
+    ranked = (
+        f"SELECT request_id, '{name}' AS panel, CAST(row_number() OVER (PARTITION BY request_id ORDER BY {order}) "
+        f"AS INTEGER) AS rank, {label} AS label, CAST({value} AS DECIMAL(28,2)) AS value FROM "
+        f"(SELECT request_id, {keys}, count(*) AS notices, sum(amount) AS total_amount FROM sel WHERE {where} "
+        f"GROUP BY request_id, {keys})"
+    )
+    return f"SELECT * FROM ({ranked}) WHERE rank <= {k}" if k else ranked
+
+
+DASHBOARD_PANELS_BATCH_SQL = _with_curated(
+    _REQUEST_NOTICES.replace("WHERE n.issued_at IS NOT NULL", "WHERE n.issued_at IS NOT NULL")
+    + ",\nsev AS (SELECT request_id, coalesce(severity, 'Sem avaliação feita') AS severity FROM sel)\n"
+    + "\nUNION ALL\n".join([
+        _panel_sql("states", "state", "state", "notices", "state IS NOT NULL", "notices DESC, state", 15),
+        _panel_sql("types", "infraction_type", _title("infraction_type"), "total_amount",
+                   "infraction_type IS NOT NULL AND amount IS NOT NULL", "total_amount DESC, infraction_type", 10),
+        "SELECT request_id, 'severity' AS panel, CAST(row_number() OVER (PARTITION BY request_id ORDER BY "
+        "CASE severity WHEN 'Baixa' THEN 0 WHEN 'Média' THEN 1 WHEN 'Sem avaliação feita' THEN 2 ELSE 3 END, "
+        "notices DESC, severity) AS INTEGER) AS rank, severity AS label, CAST(notices AS DECIMAL(28,2)) AS value "
+        "FROM (SELECT request_id, severity, count(*) AS notices FROM sev GROUP BY ALL)",
+        _panel_sql("status", "status", _title("status"), "notices", "status IS NOT NULL", "notices DESC, status", 10),
+        _panel_sql("municipalities", "municipality_code, municipality, state",
+                   f"{_title('municipality')} || ' (' || state || ')'", "notices",
+                   "municipality_code IS NOT NULL AND municipality IS NOT NULL AND state IS NOT NULL",
+                   "notices DESC, municipality_code, municipality, state", 10),
+    ])
+)
+
+# ------------------------------------------------------------ change feed
+
+MERGE_NOTICE_UPDATES_SQL = _with_curated(
+    f""",
+ch AS (
+  SELECT {_blank_null('NUM_AUTO_INFRACAO')} AS notice_no, change_id, changed_at, TP_ULT_ALTERACAO AS change_type,
+    {_blank_null('DES_STATUS_FORMULARIO')} AS status, {_decimal(_blank_null('VAL_AUTO_INFRACAO'))} AS amount,
+    {_blank_null('GRAVIDADE_INFRACAO')} AS severity, {_blank_null('SIT_CANCELADO')} AS cancelled
+  FROM notice_updates
+),
+w AS (
+  SELECT * FROM ch WHERE notice_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY notice_no ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT coalesce(c.notice_no, w.notice_no) AS notice_no,
+  CASE WHEN w.change_id IS NOT NULL THEN w.status ELSE c.status END AS status,
+  CASE WHEN w.change_id IS NOT NULL THEN w.amount ELSE c.amount END AS amount,
+  CASE WHEN w.change_id IS NOT NULL THEN w.severity ELSE c.severity END AS severity,
+  CASE WHEN w.change_id IS NOT NULL THEN w.cancelled ELSE c.cancelled END AS cancelled,
+  w.change_id AS last_change_id, CAST(w.changed_at AS TIMESTAMP) AS last_changed_at
+FROM curated c FULL OUTER JOIN w ON c.notice_no = w.notice_no
+WHERE coalesce(w.change_type, '') <> 'EXCLUSAO'"""
+)
+
+# ---------------------------------------------------------- more stored rows
+
+_REPAIR = rf"regexp_replace({_strip('VAL_AUTO_INFRACAO')}, 'R\$|€|£|\s', '', 'g')"
+REPAIR_AMOUNTS_SQL = f"""
+WITH s AS (SELECT id, {_REPAIR} AS v FROM infraction_notices),
+f AS (
+  SELECT id, CASE
+    WHEN strpos(v, ',') > 0 AND strpos(v, '.') > 0 THEN replace(replace(v, '.', ''), ',', '.')
+    WHEN length(v) - length(replace(v, ',', '')) = 1 AND length(split_part(v, ',', 2)) <= 2 THEN replace(v, ',', '.')
+    ELSE replace(v, ',', '') END AS x
+  FROM s
+)
+SELECT id, coalesce(CASE WHEN regexp_full_match(x, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(x AS DECIMAL(18,2)) END,
+  CAST(0 AS DECIMAL(18,2))) AS amount FROM f"""
+
+_STATES = ", ".join(f"'{s}'" for s in (
+    "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA", "PB", "PR", "PE", "PI",
+    "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO",
+))
+_BLANK = r"(coalesce({c}, '') = '' OR regexp_full_match({c}, '\s*'))"
+STANDARDIZE_DIMENSIONS_SQL = f"""
+SELECT id,
+  CASE WHEN upper({_strip('UF')}) IN ({_STATES}) THEN upper({_strip('UF')}) ELSE 'N/A' END AS state,
+  CASE WHEN {_BLANK.format(c='MUNICIPIO')} THEN 'N/A' ELSE array_to_string(list_transform(
+    string_split_regex(lower({_strip('MUNICIPIO')}), '\\s+'),
+    lambda w, i: CASE WHEN i > 1 AND w IN ('de', 'da', 'do', 'das', 'dos', 'e') THEN w ELSE upper(w[1]) || w[2:] END),
+    ' ') END AS municipality,
+  CASE WHEN {_BLANK.format(c='NOME_INFRATOR')} THEN 'N/A' ELSE {_title(_strip('NOME_INFRATOR'))} END AS offender
+FROM infraction_notices"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH a AS ({KEY_AUDIT_SQL})
+SELECT total_records - 21030 AS total_diff, unique_infractions - 21019 AS unique_diff,
+  duplicates - 11 AS duplicates_diff, abs(unique_infractions - 21019) <= 10 AS passed,
+  100.0 * unique_infractions / 21019 AS accuracy,
+  CASE WHEN 100.0 * unique_infractions / 21019 >= 99 THEN 'high'
+       WHEN 100.0 * unique_infractions / 21019 >= 95 THEN 'good' ELSE 'low' END AS accuracy_band,
+  CASE WHEN abs(unique_infractions - 21019) <= 50 THEN 'minimal'
+       WHEN abs(unique_infractions - 21019) <= 500 THEN 'moderate' ELSE 'significant' END AS gap_band
+FROM a"""
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -452,4 +575,10 @@ REFERENCE_SQL = {
     "type_event_time": TYPE_EVENT_TIME_SQL,
     "classify_documents": CLASSIFY_DOCUMENTS_SQL,
     "mask_offenders": MASK_OFFENDERS_SQL,
+    "dashboard_overview_batch": DASHBOARD_OVERVIEW_BATCH_SQL,
+    "dashboard_panels_batch": DASHBOARD_PANELS_BATCH_SQL,
+    "merge_notice_updates": MERGE_NOTICE_UPDATES_SQL,
+    "repair_amounts": REPAIR_AMOUNTS_SQL,
+    "standardize_dimensions": STANDARDIZE_DIMENSIONS_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
 }

@@ -65,3 +65,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if _is_directory(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
+
+
+def write_by_year(df: DataFrame, path: str, column: str = "year") -> None:
+    """Write a table partitioned by year. Rows without a year land in the
+    default (null) partition, so later year filters prune folders."""
+    df.write.partitionBy(column).parquet(path)
+
+
+def read_by_year(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Read a year-partitioned table back with its columns in order."""
+    return spark.read.parquet(path).select(*columns)
