@@ -532,6 +532,122 @@ SELECT total_records - 21030 AS total_diff, unique_infractions - 21019 AS unique
        WHEN abs(unique_infractions - 21019) <= 500 THEN 'moderate' ELSE 'significant' END AS gap_band
 FROM a"""
 
+
+# ----------------------------------------------------------- localised text
+
+
+def _swap(x: str) -> str:
+    return f"translate({x}, ',.', '.,')"
+
+
+def _currency(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN 'R$ 0,00' "
+        f"WHEN {v} >= 1e9 THEN 'R$ ' || {_swap(f'format(' + chr(39) + '{:,.1f}' + chr(39) + f', {v} / 1e9)')} || ' bi' "
+        f"WHEN {v} >= 1e6 THEN 'R$ ' || {_swap(f'format(' + chr(39) + '{:,.1f}' + chr(39) + f', {v} / 1e6)')} || ' mi' "
+        f"WHEN {v} >= 1e3 THEN 'R$ ' || {_swap(f'format(' + chr(39) + '{:,.2f}' + chr(39) + f', {v})')} "
+        f"ELSE 'R$ ' || replace(format('{{:.2f}}', {v}), '.', ',') END"
+    )
+
+
+def _currency_long(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL OR {v} = 0 THEN 'R$ 0,00' "
+        f"WHEN {v} >= 1e9 THEN 'R$ ' || format('{{:.1f}}', {v} / 1e9) || ' bilhões' "
+        f"WHEN {v} >= 1e6 THEN 'R$ ' || format('{{:.1f}}', {v} / 1e6) || ' milhões' "
+        f"ELSE {_currency(v)} END"
+    )
+
+
+def _compact(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN 'R$ 0' "
+        f"WHEN abs({v}) >= 1e9 THEN 'R$ ' || replace(format('{{:.1f}}', {v} / 1e9), '.', ',') || 'B' "
+        f"WHEN abs({v}) >= 1e6 THEN 'R$ ' || replace(format('{{:.1f}}', {v} / 1e6), '.', ',') || 'M' "
+        f"WHEN abs({v}) >= 1e3 THEN 'R$ ' || format('{{:.0f}}', {v} / 1e3) || 'K' "
+        f"ELSE 'R$ ' || format('{{:.0f}}', {v}) END"
+    )
+
+
+def _number(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN '0' WHEN {v} = floor({v}) THEN {_swap(f'format(' + chr(39) + '{:,.0f}' + chr(39) + f', {v})')} "
+        f"ELSE {_swap(f'format(' + chr(39) + '{:,.2f}' + chr(39) + f', {v})')} END"
+    )
+
+
+def _large(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN '0' "
+        f"WHEN abs({v}) >= 1e9 THEN replace(format('{{:.1f}}', {v} / 1e9), '.', ',') || 'B' "
+        f"WHEN abs({v}) >= 1e6 THEN replace(format('{{:.1f}}', {v} / 1e6), '.', ',') || 'M' "
+        f"WHEN abs({v}) >= 1e3 THEN replace(format('{{:.1f}}', {v} / 1e3), '.', ',') || 'K' "
+        f"ELSE {_number(v)} END"
+    )
+
+
+def _percent(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN '0,0%' ELSE replace(format('{{:.1f}}', CASE WHEN {v} <= 1 THEN {v} * 100 "
+        f"ELSE {v} END), '.', ',') || '%' END"
+    )
+
+
+LOCALIZE_AMOUNTS_SQL = _with_curated(
+    ", v AS (SELECT notice_no, CAST(amount AS DOUBLE) AS v FROM curated)\n"
+    f"SELECT notice_no, {_currency('v')} AS currency, {_currency_long('v')} AS currency_long, "
+    f"{_compact('v')} AS compact FROM v"
+)
+
+LOCALIZE_NUMBERS_SQL = f"""
+WITH shares AS ({FINE_SHARE_BY_TYPE_SQL})
+SELECT rank, {_percent('share')} AS share_text, {_large('CAST(total_amount AS DOUBLE)')} AS total_text,
+  {_number('CAST(type_count AS DOUBLE)')} AS count_text FROM shares"""
+
+PUBLISH_OFFENDER_REPORT_SQL = _with_curated(
+    ", g AS (SELECT offender_name, offender_doc, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM dash "
+    "WHERE offender_name IS NOT NULL AND offender_doc IS NOT NULL AND amount > 0 GROUP BY offender_name, offender_doc),\n"
+    "t AS (SELECT * FROM g ORDER BY total_amount DESC, offender_name, offender_doc LIMIT 10)\n"
+    f"SELECT {_rank('total_amount DESC, offender_name, offender_doc')} AS rank, "
+    f"{_title(_cut('offender_name', 50))} AS label, {_mask('offender_doc')} AS document, total_amount, "
+    f"{_currency_long('CAST(total_amount AS DOUBLE)')} AS total_text FROM t"
+)
+
+# ------------------------------------------------------------- name search
+
+MATCH_NAMES_SUBSTRING_SQL = _with_prepared(
+    ", names AS (SELECT offender_name, min(source_id) AS first_seen FROM prepared WHERE offender_name IS NOT NULL "
+    "GROUP BY offender_name),\n"
+    "m AS (SELECT t.term_id, n.offender_name, row_number() OVER (PARTITION BY t.term_id ORDER BY n.first_seen, "
+    "n.offender_name) AS rank FROM search_terms t JOIN names n ON strpos(lower(n.offender_name), lower(t.term)) > 0 "
+    "WHERE t.term IS NOT NULL)\n"
+    "SELECT term_id, CAST(rank AS INTEGER) AS rank, offender_name FROM m WHERE rank <= 5"
+)
+
+
+def _fold(c: str) -> str:
+    return rf"trim(regexp_replace(strip_accents(lower({c})), '[^\p{{L}}\p{{N}}]+', ' ', 'g'))"
+
+
+def _sorted_words(c: str) -> str:
+    return f"array_to_string(list_sort(string_split({c}, ' ')), ' ')"
+
+
+def _sim(a: str, b: str) -> str:
+    return f"(1 - levenshtein({a}, {b}) / greatest(length({a}), length({b})))"
+
+
+MATCH_NAMES_FUZZY_SQL = _with_prepared(
+    f", t AS (SELECT term_id, {_fold('term')} AS t FROM search_terms),\n"
+    f"n AS (SELECT DISTINCT offender_name, {_fold('offender_name')} AS n FROM prepared WHERE offender_name IS NOT NULL),\n"
+    "s AS (SELECT term_id, offender_name, greatest(100.0 * "
+    f"{_sim('t', 'n')}, 95.0 * {_sim(_sorted_words('t'), _sorted_words('n'))}, "
+    "CASE WHEN strpos(n, t) > 0 THEN 90.0 ELSE 0.0 END) AS score FROM t, n WHERE t <> '' AND n <> ''),\n"
+    "r AS (SELECT *, row_number() OVER (PARTITION BY term_id ORDER BY score DESC, offender_name) AS rank FROM s "
+    "WHERE score >= 90)\n"
+    "SELECT term_id, CAST(rank AS INTEGER) AS rank, offender_name, score FROM r WHERE rank <= 5"
+)
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -581,4 +697,9 @@ REFERENCE_SQL = {
     "repair_amounts": REPAIR_AMOUNTS_SQL,
     "standardize_dimensions": STANDARDIZE_DIMENSIONS_SQL,
     "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "localize_amounts": LOCALIZE_AMOUNTS_SQL,
+    "localize_numbers": LOCALIZE_NUMBERS_SQL,
+    "publish_offender_report": PUBLISH_OFFENDER_REPORT_SQL,
+    "match_names_substring": MATCH_NAMES_SUBSTRING_SQL,
+    "match_names_fuzzy": MATCH_NAMES_FUZZY_SQL,
 }
