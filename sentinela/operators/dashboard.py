@@ -1,9 +1,10 @@
 """Answering many dashboard filter requests in one job.
 
 A request selects notices by states (empty: all) and by period: whole years
-in simple mode, or (year, month) pairs in advanced mode. Rather than
-filtering the notices once per request, each request is turned into the
-set of (state, year, month) cells it covers, and the notices are reduced to
+in simple mode, or (year, month) pairs in advanced mode. Requests are first
+reduced to distinct filters (many sessions ask the same thing). Rather than
+filtering the notices once per filter, each filter is turned into the set
+of (state, year, month) cells it covers, and the notices are reduced to
 small per-cell aggregates first. Joining cells to those aggregates and
 summing per request gives every request's figures; the notices themselves
 are scanned and shuffled once, however many requests there are.
@@ -20,29 +21,60 @@ from sentinela.operators.reports import TOTAL_TYPE
 CELL = ("state", "year", "month")
 
 
-def request_cells(requests: DataFrame) -> DataFrame:
-    """(request_id, all_states, state, year, month), one row per cell.
+def request_filters(requests: DataFrame) -> DataFrame:
+    """(request_id, filter_id, states, months): each request's filter in a
+    normal form, so that requests asking the same thing share one filter.
 
-    Simple mode covers all twelve months of each listed year; advanced mode
-    the listed months of each listed year. Repeated years, months or states
-    give one cell. Requests with an empty period list cover nothing.
+    ``states`` is the sorted distinct state list (empty: all states) and
+    ``months`` the sorted distinct year * 100 + month values it covers:
+    all twelve months of each year in simple mode, the listed months of
+    each listed year in advanced mode, nothing for other modes. Months
+    outside 1-12 can match no notice and are dropped.
     """
-    simple = requests.where(F.col("mode") == "simple").select(
-        "request_id", "states", F.explode("years").alias("year")
-    ).select("request_id", "states", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    advanced = (
-        requests.where(F.col("mode") == "advanced")
-        .select("request_id", "states", F.explode("periods").alias("p"))
-        .select("request_id", "states", F.col("p.year").alias("year"), F.explode("p.months").alias("month"))
+    states = F.array_sort(F.array_distinct(F.array_compact("states")))
+    whole_years = F.flatten(
+        F.transform(F.array_compact("years"), lambda y: F.sequence(y * 100 + 1, y * 100 + 12))
+    )
+    listed = F.flatten(
+        F.transform(
+            F.coalesce(F.col("periods"), F.array()),
+            lambda p: F.transform(
+                F.filter(F.coalesce(p["months"], F.array().cast("array<int>")), lambda m: m.between(1, 12) & p["year"].isNotNull()),
+                lambda m: p["year"] * 100 + m,
+            ),
+        )
+    )
+    months = (
+        F.when(F.col("mode") == "simple", F.coalesce(whole_years, F.array().cast("array<int>")))
+        .when(F.col("mode") == "advanced", F.coalesce(listed, F.array().cast("array<int>")))
+        .otherwise(F.array().cast("array<int>"))
+    )
+    normal = requests.select("request_id", states.alias("states"), F.array_sort(F.array_distinct(months)).alias("months"))
+    return normal.withColumn("filter_id", F.to_json(F.struct("states", "months")))
+
+
+def filter_cells(filters: DataFrame) -> DataFrame:
+    """(filter_id, all_states, state, year, month), one row per cell of each
+    distinct filter."""
+    distinct = filters.select("filter_id", "states", "months").dropDuplicates(["filter_id"])
+    periods = distinct.select("filter_id", "states", F.explode("months").alias("ym")).select(
+        "filter_id", "states", F.floor(F.col("ym") / 100).cast("int").alias("year"), (F.col("ym") % 100).cast("int").alias("month")
     )
-    periods = simple.unionByName(advanced).where(F.col("year").isNotNull() & F.col("month").isNotNull())
     everywhere = periods.where(F.size("states") == 0).select(
-        "request_id", F.lit(True).alias("all_states"), F.lit(None).cast("string").alias("state"), "year", "month"
+        "filter_id", F.lit(True).alias("all_states"), F.lit(None).cast("string").alias("state"), "year", "month"
     )
     listed = periods.where(F.size("states") > 0).select(
-        "request_id", F.lit(False).alias("all_states"), F.explode("states").alias("state"), "year", "month"
+        "filter_id", F.lit(False).alias("all_states"), F.explode("states").alias("state"), "year", "month"
     )
-    return everywhere.unionByName(listed).distinct()
+    return everywhere.unionByName(listed)
+
+
+def request_cells(requests: DataFrame) -> DataFrame:
+    """(request_id, all_states, state, year, month), one row per cell of
+    each request (simple mode: every month of each year; advanced mode:
+    the listed months; repeated values give one cell)."""
+    filters = request_filters(requests)
+    return filters.select("request_id", "filter_id").join(filter_cells(filters), "filter_id").drop("filter_id")
 
 
 def cells_join(cells: DataFrame, per_cell: DataFrame) -> DataFrame:
@@ -63,16 +95,18 @@ def dated(curated: DataFrame) -> DataFrame:
 
 def overview_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
     """Notices, total fines and distinct municipality codes per request;
-    a request that selects nothing gets zeros."""
+    a request that selects nothing gets zeros. Requests with the same
+    filter are answered once."""
+    filters = request_filters(requests)
     per_cell = dated(curated).groupBy(*CELL, "municipality_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
     )
-    per_request = cells_join(request_cells(requests), per_cell).groupBy("request_id").agg(
+    per_filter = cells_join(filter_cells(filters), per_cell).groupBy("filter_id").agg(
         F.sum("n").alias("notices"),
         F.sum("amt").alias("total_amount"),
         F.countDistinct("municipality_code").alias("municipalities"),
     )
-    return requests.select("request_id").join(per_request, "request_id", "left").select(
+    return filters.select("request_id", "filter_id").join(per_filter, "filter_id", "left").select(
         "request_id",
         F.coalesce("notices", F.lit(0)).cast("bigint").alias("notices"),
         F.coalesce("total_amount", F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
@@ -82,7 +116,7 @@ def overview_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _panel(df: DataFrame, name: str, rank: str, label: str, value: str) -> DataFrame:
     return df.select(
-        "request_id",
+        "filter_id",
         F.lit(name).alias("panel"),
         F.col(rank).cast("int").alias("rank"),
         F.col(label).alias("label"),
@@ -130,8 +164,9 @@ def panels_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
     # reliable checkpoint computes it once (and survives executor loss)
     # instead of letting each branch re-scan the notices.
     cells = panel_cells(curated).checkpoint(eager=True)
-    joined = cells_join(request_cells(requests), cells)
-    by = ["request_id"]
+    filters = request_filters(requests)
+    joined = cells_join(filter_cells(filters), cells)
+    by = ["filter_id"]
 
     def part(name: str) -> DataFrame:
         return joined.where(F.col("gid") == _grouping_id(PANEL_KEYS[name]))
@@ -141,10 +176,13 @@ def panels_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
     severity = reports.severity_distribution(part("severity"), by=by, weight="n")
     status = reports.status_counts(part("status"), k=10, by=by, weight="n")
     places = reports.municipality_hotspots(part("municipalities"), k=10, by=by, weight="n")
-    return (
+    per_filter = (
         _panel(states, "states", "rank", "state", "notices")
         .unionByName(_panel(types, "types", "rank", "label", "total_amount"))
         .unionByName(_panel(severity, "severity", "position", "severity", "notices"))
         .unionByName(_panel(status, "status", "rank", "label", "notices"))
         .unionByName(_panel(places, "municipalities", "rank", "label", "notices"))
     )
+    return filters.select("request_id", "filter_id").join(per_filter, "filter_id").select(
+        "request_id", "panel", "rank", "label", "value"
+    )

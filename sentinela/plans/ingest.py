@@ -89,7 +89,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, schema.ARCHIVES)
     chosen = archives.chosen_content(members, LOAD_YEARS)
     headers = (
-        archives.parse_members(chosen)
+        archives.parse_members(chosen, headers_only=True)
         .where((F.col("kind") == "member") & (F.col("member_status") == "parsed"))
         .select("member_id", "header")
     )

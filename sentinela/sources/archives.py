@@ -69,26 +69,40 @@ def is_csv_name(column: str = "member_name"):
     return F.lower(F.col(column)).endswith(".csv")
 
 
-def choose_members(members: DataFrame, years: Iterable[int], fallback_n: int = 5) -> DataFrame:
-    """Ids of the CSV members to read, decided per archive on names only.
+def _names_year(years: Iterable[int]):
+    test = F.lit(False)
+    for y in years:
+        test = test | F.col("member_name").contains(str(int(y)))
+    return test
+
 
-    Members whose name contains a wanted year are taken; an archive with
-    none of them gives its last ``fallback_n`` CSV members by name instead.
+def fallback_members(members: DataFrame, years: Iterable[int], fallback_n: int = 5) -> DataFrame:
+    """Ids of the members taken from archives that hold no member named with
+    a wanted year: their last ``fallback_n`` CSV members by name.
+
+    Decided on names only; the bytes are never read here.
     """
+    years = list(years)
     names = members.select("member_id", "archive_name", "member_name").where(is_csv_name())
-    years = [str(int(y)) for y in years]
-    has_year = F.lit(False)
-    for y in years:
-        has_year = has_year | F.col("member_name").contains(y)
     per_archive = Window.partitionBy("archive_name")
     by_name_desc = Window.partitionBy("archive_name").orderBy(F.desc("member_name"), F.desc("member_id"))
     ranked = (
-        names.withColumn("_wanted", has_year)
-        .withColumn("_archive_has_year", F.max(F.col("_wanted").cast("int")).over(per_archive) == 1)
+        names.withColumn("_archive_has_year", F.max(_names_year(years).cast("int")).over(per_archive) == 1)
         .withColumn("_from_last", F.row_number().over(by_name_desc))
     )
-    chosen = F.when(F.col("_archive_has_year"), F.col("_wanted")).otherwise(F.col("_from_last") <= fallback_n)
-    return ranked.where(chosen).select("member_id")
+    return ranked.where(~F.col("_archive_has_year") & (F.col("_from_last") <= fallback_n)).select("member_id")
+
+
+def choose_members(members: DataFrame, years: Iterable[int], fallback_n: int = 5) -> DataFrame:
+    """Ids of the CSV members to read: those whose name contains a wanted
+    year, plus the fallback members of archives with none of them."""
+    years = list(years)
+    named = members.select("member_id", "member_name").where(is_csv_name() & _names_year(years)).select("member_id")
+    return named.unionByName(fallback_members(members, years, fallback_n))
+
+
+# Fallback sets up to this many ids are broadcast to the content scan.
+BROADCAST_IDS = 2_000_000
 
 
 def _conform_frame(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
@@ -97,9 +111,9 @@ def _conform_frame(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
     return frame.where(frame.notna(), None)
 
 
-def _parse_wide_batches(batches, columns, detect):
+def _parse_wide_batches(batches, columns, detect, headers_only):
     names = [f.name for f in wide_schema(columns).fields]
-    for frame in csv_members.parse_wide(batches, columns, detect):
+    for frame in csv_members.parse_wide(batches, columns, detect, headers_only):
         yield _conform_frame(frame, names)
 
 
@@ -109,12 +123,18 @@ def _parse_long_batches(batches, sep):
         yield _conform_frame(frame, names)
 
 
-def parse_members(members: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMNS, detect: bool = True) -> DataFrame:
+def parse_members(
+    members: DataFrame,
+    columns: Sequence[str] = ALL_EXTRACT_COLUMNS,
+    detect: bool = True,
+    headers_only: bool = False,
+) -> DataFrame:
     """Parse member bytes into wide record rows, overlong rows and one
     outcome row per member (see ``csv_members.parse_wide``)."""
     cols = list(columns)
     source = members.select("member_id", "archive_name", "member_name", "member_index", "content")
-    return source.mapInPandas(partial(_parse_wide_batches, columns=cols, detect=detect), wide_schema(cols))
+    parse = partial(_parse_wide_batches, columns=cols, detect=detect, headers_only=headers_only)
+    return source.mapInPandas(parse, wide_schema(cols))
 
 
 def parse_members_long(members: DataFrame, sep: str = ";") -> DataFrame:
@@ -164,8 +184,20 @@ def extract(parsed: DataFrame, members: DataFrame, columns: Sequence[str] = EXTR
 
 def chosen_content(members: DataFrame, years: Iterable[int] | None, fallback_n: int = 5) -> DataFrame:
     """The member rows (with bytes) to parse: CSV members chosen by year, or
-    every CSV member when ``years`` is None."""
+    every CSV member when ``years`` is None.
+
+    A member named with a wanted year is chosen by its own name, so only the
+    fallback members need archive-wide knowledge. Their ids are counted
+    first (a metadata-only job); a set of at most ``BROADCAST_IDS`` ids is
+    broadcast to the content scan, so the member bytes are never shuffled.
+    A larger set falls back to a regular join chosen by adaptive execution.
+    """
     if years is None:
         return members.where(is_csv_name())
-    ids = choose_members(members, years, fallback_n)
-    return members.join(ids, "member_id", "left_semi")
+    years = list(years)
+    fallback = fallback_members(members, years, fallback_n).withColumn("_fallback", F.lit(True))
+    size = fallback.count()
+    right = F.broadcast(fallback) if size <= BROADCAST_IDS else fallback
+    joined = members.join(right, "member_id", "left")
+    keep = is_csv_name() & (_names_year(years) | F.col("_fallback").isNotNull())
+    return joined.where(keep).drop("_fallback")

@@ -80,6 +80,7 @@ def parse_wide(
     batches: Iterator[pd.DataFrame],
     columns: Sequence[str],
     detect: bool = True,
+    headers_only: bool = False,
 ) -> Iterator[pd.DataFrame]:
     """Parse members into wide records over a fixed column list.
 
@@ -88,7 +89,8 @@ def parse_wide(
     kept untrimmed. Short records are padded; records longer than the header
     come out as ``overlong`` rows with their raw fields, for quarantine.
     Every member also yields one ``member`` row with its outcome, encoding,
-    separator, header and counts.
+    separator, header and counts. With ``headers_only`` only those member
+    rows are produced and no record is read past the header.
     """
     out: list[dict] = []
     for batch in batches:
@@ -109,6 +111,9 @@ def parse_wide(
                 out.append(_member_row(meta, UNREADABLE, encoding=encoding))
                 continue
             header, records = member_records(text, sep)
+            if headers_only:
+                out.append(_member_row(meta, PARSED, encoding=encoding, separator=sep, header=list(header)))
+                continue
             width = len(header)
             slots = {}
             for pos, name in enumerate(header):

@@ -69,8 +69,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 def write_by_year(df: DataFrame, path: str, column: str = "year") -> None:
     """Write a table partitioned by year. Rows without a year land in the
-    default (null) partition, so later year filters prune folders."""
-    df.write.partitionBy(column).parquet(path)
+    default (null) partition, so later year filters prune folders.
+
+    The rebalance hint lets adaptive execution group rows by year into
+    evenly sized tasks, splitting a dominant year, so each year folder gets
+    few, large files.
+    """
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
 
 
 def read_by_year(spark: SparkSession, path: str, columns) -> DataFrame:
