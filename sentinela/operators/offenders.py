@@ -145,3 +145,28 @@ def preview_rows(raw: DataFrame, n: int = 1000, columns: tuple[str, ...] | None
     w = Window.partitionBy("NUM_AUTO_INFRACAO").orderBy("id")
     kept = head.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
     return kept.select(*(columns or kept.columns))
+
+
+def offender_history(curated: DataFrame, min_years: int = 2) -> DataFrame:
+    """Repeat offenders: per offender and issue year, notices and fines, for
+    offenders with notices in at least ``min_years`` distinct years.
+
+    Notices are first reduced to one row per (offender, year), so the
+    per-offender window that counts active years sees a handful of rows
+    even for the largest offender. Personal tax ids are masked.
+    """
+    kept = curated.where(F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull() & F.col("year").isNotNull())
+    per_year = kept.groupBy(*OFFENDER, "year").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
+    )
+    active = F.count(F.lit(1)).over(Window.partitionBy(*OFFENDER))
+    with_years = per_year.withColumn("years_active", active).where(F.col("years_active") >= min_years)
+    return with_years.select(
+        "offender_name",
+        mask_document("offender_doc", by_shape=True).alias("document"),
+        "year",
+        "notices",
+        "total_amount",
+        "years_active",
+    )

@@ -143,3 +143,19 @@ def reconcile_counts(
         F.when(accuracy >= 99, "high").when(accuracy >= 95, "good").otherwise("low").alias("accuracy_band"),
         F.when(gap <= 50, "minimal").when(gap <= 500, "moderate").otherwise("significant").alias("gap_band"),
     )
+
+
+def late_arrival_report(raw: DataFrame, late_days: int = 365) -> DataFrame:
+    """Per load month: rows loaded, rows with a readable issue time, rows
+    loaded more than ``late_days`` after issue, and the mean and largest
+    delay in days. Sizes the backlog that each load carries."""
+    issued = parse_issue_time("DAT_HORA_AUTO_INFRACAO")
+    delay = F.datediff(F.to_date("created_at"), F.to_date(issued))
+    rows = raw.select(F.trunc(F.to_date("created_at"), "month").alias("load_month"), delay.alias("delay"))
+    return rows.groupBy("load_month").agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count("delay").alias("dated"),
+        F.count_if(F.col("delay") > late_days).alias("late"),
+        F.avg("delay").alias("mean_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+    )

@@ -189,3 +189,15 @@ def distinct_values(df: DataFrame, column: str, drop_blank: bool = True) -> Data
         kept = kept.where(F.regexp_replace(c.cast("string"), r"(?U)\s", "") != "")
     values = kept.select(c.alias("value")).distinct()
     return number_rows(values, [F.asc("value")]).select("position", "value")
+
+
+def state_year_matrix(curated: DataFrame) -> DataFrame:
+    """Notices and fines per (state, issue year), with each state's share of
+    the year's notices; the table behind a state-by-year heat map."""
+    kept = curated.where(F.col("state").isNotNull() & F.col("year").isNotNull())
+    cells = kept.groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(_sum_amount(), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
+    )
+    share = F.lit(100.0) * F.col("notices") / total_over("notices", ["year"])
+    return cells.select("state", "year", "notices", "total_amount", share.alias("year_share"))

@@ -648,6 +648,35 @@ MATCH_NAMES_FUZZY_SQL = _with_prepared(
     "SELECT term_id, CAST(rank AS INTEGER) AS rank, offender_name, score FROM r WHERE rank <= 5"
 )
 
+
+# ------------------------------------------------------------------ trends
+
+OFFENDER_HISTORY_SQL = _with_curated(
+    ", g AS (SELECT offender_name, offender_doc, year, count(*) AS notices, "
+    "CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount FROM curated "
+    "WHERE offender_name IS NOT NULL AND offender_doc IS NOT NULL AND year IS NOT NULL GROUP BY ALL),\n"
+    "a AS (SELECT *, count(*) OVER (PARTITION BY offender_name, offender_doc) AS years_active FROM g)\n"
+    f"SELECT offender_name, CASE WHEN {_personal(_strip('offender_doc'))} OR {_cpf_shape('offender_doc')} "
+    "THEN offender_doc[1:3] || '.***.***-' || offender_doc[-2:] ELSE offender_doc END AS document, "
+    "year, notices, total_amount, years_active FROM a WHERE years_active >= 2"
+)
+
+STATE_YEAR_MATRIX_SQL = _with_curated(
+    ", g AS (SELECT state, year, count(*) AS notices, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount "
+    "FROM curated WHERE state IS NOT NULL AND year IS NOT NULL GROUP BY ALL)\n"
+    "SELECT state, year, notices, total_amount, 100.0 * notices / sum(notices) OVER (PARTITION BY year) AS year_share "
+    "FROM g"
+)
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('month', created_at) AS DATE) AS load_month,
+    datediff('day', CAST({_issued(_strip('DAT_HORA_AUTO_INFRACAO'))} AS DATE), CAST(created_at AS DATE)) AS delay
+  FROM infraction_notices
+)
+SELECT load_month, count(*) AS loaded, count(delay) AS dated, count(*) FILTER (WHERE delay > 365) AS late,
+  avg(delay) AS mean_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days FROM r GROUP BY load_month"""
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -702,4 +731,7 @@ REFERENCE_SQL = {
     "publish_offender_report": PUBLISH_OFFENDER_REPORT_SQL,
     "match_names_substring": MATCH_NAMES_SUBSTRING_SQL,
     "match_names_fuzzy": MATCH_NAMES_FUZZY_SQL,
+    "offender_history": OFFENDER_HISTORY_SQL,
+    "state_year_matrix": STATE_YEAR_MATRIX_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
 }
