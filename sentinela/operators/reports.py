@@ -72,10 +72,18 @@ def municipality_label(name: str = "municipality", state: str = "state") -> Colu
     return F.concat(title_runs(name), F.lit(" ("), F.col(state), F.lit(")"))
 
 
-def municipality_hotspots(df: DataFrame, k: int = 10, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """The k (code, name, state) groups with most notices, all three present."""
-    keys = ["municipality_code", "municipality", "state"]
-    kept = df.where(F.col("municipality_code").isNotNull() & F.col("municipality").isNotNull() & F.col("state").isNotNull())
+def municipality_hotspots(
+    df: DataFrame, k: int = 10, by: Sequence[str] = (), weight: str | None = None, by_name: bool = False
+) -> DataFrame:
+    """The k (code, name, state) groups with most notices, all three present.
+
+    ``by_name`` groups on (name, state) only, for tables without codes;
+    namesakes in one state then merge.
+    """
+    keys = ["municipality", "state"] if by_name else ["municipality_code", "municipality", "state"]
+    kept = df.where(F.col("municipality").isNotNull() & F.col("state").isNotNull())
+    if not by_name:
+        kept = kept.where(F.col("municipality_code").isNotNull())
     counts = kept.groupBy(*by, *keys).agg(_count(weight).alias("notices"))
     ranked = top_k(counts, k, [F.desc("notices")] + [F.asc(c) for c in keys], by)
     return ranked.select(*by, "rank", *keys, municipality_label().alias("label"), "notices")

@@ -33,9 +33,14 @@ MANAGED_COLUMNS = ("id", "created_at", "updated_at")
 # Columns a load cannot do without.
 REQUIRED_LOAD_COLUMNS = ("NUM_AUTO_INFRACAO", "UF", "TIPO_INFRACAO")
 
-# Code columns that a snapshot refresh stores as integers (NUM_PROCESSO has
-# 17 digits, so it is kept as decimal(38,0) rather than bigint).
-INTEGER_CODE_COLUMNS = ("SEQ_AUTO_INFRACAO", "COD_MUNICIPIO", "COD_INFRACAO")
+# Code and sequence columns that a snapshot refresh stores as integers, when
+# a load carries them (NUM_PROCESSO has 17 digits, so it is kept as
+# decimal(38,0) rather than bigint).
+INTEGER_CODE_COLUMNS = (
+    "CD_RECEITA_AUTO_INFRACAO", "SEQ_AUTO_INFRACAO", "COD_MUNICIPIO", "COD_INFRACAO",
+    "NUM_PESSOA_INFRATOR", "SEQ_NOTIFICACAO", "SEQ_ACAO_FISCALIZATORIA", "SEQ_ORDEM_FISCALIZACAO",
+    "SEQ_SOLICITACAO_RECURSO", "SOLICITACAO_RECURSO",
+)
 WIDE_INTEGER_CODE_COLUMNS = ("NUM_PROCESSO",)
 
 # The 27 Brazilian state codes (26 states and the Federal District).

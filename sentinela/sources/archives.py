@@ -201,3 +201,14 @@ def chosen_content(members: DataFrame, years: Iterable[int] | None, fallback_n:
     joined = members.join(right, "member_id", "left")
     keep = is_csv_name() & (_names_year(years) | F.col("_fallback").isNotNull())
     return joined.where(keep).drop("_fallback")
+
+
+def union_extracts(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union extracts by column name, in the given order; columns missing
+    from a frame become null and repeated rows are kept."""
+    if not frames:
+        raise ValueError("no extract to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

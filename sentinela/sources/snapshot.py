@@ -60,9 +60,38 @@ def conform_schema(
     return Conformed(df.select(*carry, *kept), kept, extra, missing)
 
 
-def normalize_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Strip every listed text cell; an empty result becomes null."""
-    return df.select(*[blank_to_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+def normalize_cells(df: DataFrame, columns: Sequence[str] | None = None, null_as: str | None = None) -> DataFrame:
+    """Make cells storable as text-friendly values.
+
+    Text is stripped and an empty result becomes null; NaN becomes null;
+    timestamps become 'yyyy-MM-dd HH:mm:ss' text; arrays, maps and structs
+    become JSON text, or null when empty. ``columns`` limits the change to
+    some columns; ``null_as`` fills the remaining nulls of text columns
+    (for targets that do not accept nulls).
+    """
+    chosen = set(df.columns if columns is None else columns)
+    out = []
+    for field in df.schema.fields:
+        c, kind = F.col(field.name), field.dataType.typeName()
+        if field.name not in chosen:
+            out.append(c)
+            continue
+        if kind == "string":
+            value = blank_to_null(c)
+        elif kind in ("double", "float"):
+            value = F.when(~F.isnan(c), c)
+        elif kind in ("timestamp", "timestamp_ntz"):
+            value = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif kind in ("array", "map"):
+            value = F.when(F.size(c) > 0, F.to_json(c))
+        elif kind == "struct":
+            value = F.to_json(c)
+        else:
+            value = c
+        if null_as is not None and kind in ("string", "timestamp", "timestamp_ntz", "array", "map", "struct"):
+            value = F.coalesce(value, F.lit(null_as))
+        out.append(value.alias(field.name))
+    return df.select(*out)
 
 
 def coerce_codes(df: DataFrame) -> DataFrame:
@@ -159,3 +188,32 @@ def load_report(spark: SparkSession, offered: int, loaded: int) -> DataFrame:
         rate.alias("rate"),
         load_outcome(rate).alias("outcome"),
     )
+
+
+def replace_table(
+    spark: SparkSession,
+    df: DataFrame,
+    target: str,
+    jdbc_url: str | None = None,
+    properties: dict | None = None,
+    batch_size: int = 1000,
+) -> int:
+    """Replace a stored table with ``df`` and return the rows written.
+
+    For a Parquet folder this is ``publish_snapshot`` (new version, check,
+    atomic pointer switch). For a JDBC table the rows go first to a staging
+    table ``<target>_staging``, are counted back, and only then overwrite
+    the target with ``truncate`` (keeping its definition) in batches of
+    ``batch_size``.
+    """
+    if jdbc_url is None:
+        _, written = publish_snapshot(spark, df, target)
+        return written
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    staging = f"{target}_staging"
+    df.write.jdbc(jdbc_url, staging, mode="overwrite", properties=props)
+    staged = spark.read.jdbc(jdbc_url, staging, properties=props)
+    written = staged.count()
+    staged.write.jdbc(jdbc_url, target, mode="overwrite", properties=dict(props, truncate="true"))
+    return written

@@ -81,3 +81,41 @@ def write_by_year(df: DataFrame, path: str, column: str = "year") -> None:
 def read_by_year(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a year-partitioned table back with its columns in order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def scan_table(
+    spark: SparkSession,
+    source: str,
+    columns=None,
+    jdbc_url: str | None = None,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Full or projected scan of a stored table, with no row cap.
+
+    ``source`` is a Parquet path, a catalog table name, or (with
+    ``jdbc_url``) a database table. A JDBC scan given a numeric
+    ``partition_column``, its ``bounds`` and a number of ``partitions`` is
+    split into parallel range reads instead of one serial cursor.
+    """
+    if jdbc_url is not None:
+        props = dict(properties or {})
+        if partition_column and bounds and partitions:
+            df = spark.read.jdbc(
+                jdbc_url, source, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1],
+                numPartitions=partitions, properties=props,
+            )
+        else:
+            df = spark.read.jdbc(jdbc_url, source, properties=props)
+    elif "/" in source or source.endswith(".parquet"):
+        df = spark.read.parquet(source)
+    else:
+        df = spark.table(source)
+    return df.select(*columns) if columns else df
+
+
+def count_rows(df: DataFrame) -> int:
+    """Row count of a table (Parquet answers it from file footers)."""
+    return df.count()
