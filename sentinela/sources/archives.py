@@ -20,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from sentinela.schema import EXTRACT_COLUMNS, LEGACY_EXTRA_COLUMNS
 from sentinela.sources import csv_members
 
+# Ship the executor-side parser with each task rather than by module name.
+cloudpickle.register_pickle_by_value(csv_members)
+
 META_FIELDS = [
     T.StructField("member_id", T.LongType()),
     T.StructField("archive_name", T.StringType()),
@@ -105,24 +108,6 @@ def choose_members(members: DataFrame, years: Iterable[int], fallback_n: int = 5
 BROADCAST_IDS = 2_000_000
 
 
-def _conform_frame(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
-    """Give a parser chunk exactly the output columns, missing values as None."""
-    frame = frame.reindex(columns=names).astype(object)
-    return frame.where(frame.notna(), None)
-
-
-def _parse_wide_batches(batches, columns, detect, headers_only):
-    names = [f.name for f in wide_schema(columns).fields]
-    for frame in csv_members.parse_wide(batches, columns, detect, headers_only):
-        yield _conform_frame(frame, names)
-
-
-def _parse_long_batches(batches, sep):
-    names = [f.name for f in LONG_SCHEMA.fields]
-    for frame in csv_members.parse_long(batches, sep):
-        yield _conform_frame(frame, names)
-
-
 def parse_members(
     members: DataFrame,
     columns: Sequence[str] = ALL_EXTRACT_COLUMNS,
@@ -132,14 +117,18 @@ def parse_members(
     """Parse member bytes into wide record rows, overlong rows and one
     outcome row per member (see ``csv_members.parse_wide``)."""
     cols = list(columns)
+    schema = wide_schema(cols)
     source = members.select("member_id", "archive_name", "member_name", "member_index", "content")
-    parse = partial(_parse_wide_batches, columns=cols, detect=detect, headers_only=headers_only)
-    return source.mapInPandas(parse, wide_schema(cols))
+    parse = partial(
+        csv_members.wide_batches, names=schema.fieldNames(), columns=cols, detect=detect, headers_only=headers_only
+    )
+    return source.mapInPandas(parse, schema)
 
 
 def parse_members_long(members: DataFrame, sep: str = ";") -> DataFrame:
     source = members.select("member_id", "archive_name", "member_name", "member_index", "content")
-    return source.mapInPandas(partial(_parse_long_batches, sep=sep), LONG_SCHEMA)
+    parse = partial(csv_members.long_batches, names=LONG_SCHEMA.fieldNames(), sep=sep)
+    return source.mapInPandas(parse, LONG_SCHEMA)
 
 
 @dataclass

@@ -182,3 +182,21 @@ def parse_long(batches: Iterator[pd.DataFrame], sep: str = ";") -> Iterator[pd.D
             })
     if out:
         yield pd.DataFrame(out)
+
+
+def conform_frame(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    """Give a parser chunk exactly the output columns, missing values as None."""
+    frame = frame.reindex(columns=names).astype(object)
+    return frame.where(frame.notna(), None)
+
+
+def wide_batches(batches, names, columns, detect, headers_only):
+    """``mapInPandas`` body for ``parse_wide``."""
+    for frame in parse_wide(batches, columns, detect, headers_only):
+        yield conform_frame(frame, names)
+
+
+def long_batches(batches, names, sep):
+    """``mapInPandas`` body for ``parse_long``."""
+    for frame in parse_long(batches, sep):
+        yield conform_frame(frame, names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sentinela.plans import ingest
@@ -101,3 +103,29 @@ def test_failed_refresh_keeps_previous_snapshot(spark, scratch):
     assert snapshot.current_version(spark, root) == first.version
     outcome = snapshot.load_report(spark, third.offered, third.loaded).first()
     assert outcome.outcome == "failed" and outcome.failed == third.offered
+
+
+def test_executors_parse_without_the_package_installed(spark, folder, scratch):
+    """Executor-side parsing must not need ``sentinela`` importable by the
+    Python workers; run from a folder where it is not."""
+    import subprocess
+    import sys
+    import textwrap
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {root!r})
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        from sentinela.plans import ingest
+        print("cells", ingest.read_csv_tolerant(spark, {folder!r}).count())
+        """
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=300
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "cells " in out.stdout and int(out.stdout.split("cells ")[1].split()[0]) > 0
