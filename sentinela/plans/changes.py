@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sentinela import schema
 from sentinela.operators import updates
 from sentinela.plans.common import curated
-from sentinela.sources.tables import fresh_dir, read_table
+from sentinela.sources import archives
+from sentinela.sources.tables import fresh_dir, read_table, session_settings
 from sentinela.streaming import archive_ingest, notice_updates
 
 
@@ -34,6 +35,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive ingest stream over everything landed, then read the
     raw notice table it appended to."""
     work = archive_ingest.new_work(spark)
-    query = archive_ingest.start(spark, data_dir, work, available_now=True)
-    query.awaitTermination()
+    with session_settings(spark, archives.PARSE_SETTINGS):
+        query = archive_ingest.start(spark, data_dir, work, available_now=True)
+        query.awaitTermination()
     return archive_ingest.ingested_records(spark, work)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentinela import schema
 from sentinela.operators.ranking import attach_one_row
 from sentinela.sources import archives, snapshot
-from sentinela.sources.tables import fresh_dir, read_table
+from sentinela.sources.tables import fresh_dir, read_table, session_settings
 
 LOAD_YEARS = (2024, 2025)
 EXTRACT_OUTPUT = ("member_id", "record_no", "ingest_seq", "archive_name", "member_name") + schema.EXTRACT_COLUMNS
@@ -38,7 +38,8 @@ def run_extraction(spark: SparkSession, data_dir: str, years=LOAD_YEARS) -> Load
     quarantine of overlong records and the member and archive reports."""
     members = read_table(spark, data_dir, schema.ARCHIVES)
     parsed = archives.parse_members(archives.chosen_content(members, years))
-    parsed = parsed.checkpoint(eager=True)
+    with session_settings(spark, archives.PARSE_SETTINGS):
+        parsed = parsed.checkpoint(eager=True)
     ext = archives.extract(parsed, members)
     root = fresh_dir(spark, "extract")
     ext.records.write.parquet(f"{root}/raw_notices")

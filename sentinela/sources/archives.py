@@ -104,6 +104,10 @@ def choose_members(members: DataFrame, years: Iterable[int], fallback_n: int = 5
     return named.unionByName(fallback_members(members, years, fallback_n))
 
 
+# Each parser input row carries a whole member, so Arrow batches of member
+# rows are kept small while parsing.
+PARSE_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+
 # Fallback sets up to this many ids are broadcast to the content scan.
 BROADCAST_IDS = 2_000_000
 
