@@ -33,13 +33,21 @@ class LoadRun:
     archives_without_csv: DataFrame
 
 
-def run_extraction(spark: SparkSession, data_dir: str, years=LOAD_YEARS) -> LoadRun:
+def run_extraction(
+    spark: SparkSession, data_dir: str, years=LOAD_YEARS, split_bytes: int = archives.SPLIT_BYTES
+) -> LoadRun:
     """Parse the chosen members once and write the raw notice table, the
-    quarantine of overlong records and the member and archive reports."""
+    quarantine of overlong records and the member and archive reports.
+
+    Members above ``split_bytes`` are cut into record-aligned pieces that
+    are parsed in parallel; each stage is checkpointed so it runs once.
+    """
     members = read_table(spark, data_dir, schema.ARCHIVES)
-    parsed = archives.parse_members(archives.chosen_content(members, years))
+    stage = archives.parse_members(archives.chosen_content(members, years), split_bytes=split_bytes)
     with session_settings(spark, archives.PARSE_SETTINGS):
-        parsed = parsed.checkpoint(eager=True)
+        parsed = stage.checkpoint(eager=True)
+        if archives.has_chunks(parsed):
+            parsed = archives.parse_large_members(parsed).checkpoint(eager=True)
     ext = archives.extract(parsed, members)
     root = fresh_dir(spark, "extract")
     ext.records.write.parquet(f"{root}/raw_notices")

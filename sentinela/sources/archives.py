@@ -48,6 +48,8 @@ STATUS_FIELDS = [
     T.StructField("records", T.LongType()),
     T.StructField("overlong", T.LongType()),
     T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("chunk_idx", T.IntegerType()),
+    T.StructField("body", T.BinaryType()),
 ]
 ALL_EXTRACT_COLUMNS = tuple(EXTRACT_COLUMNS) + tuple(LEGACY_EXTRA_COLUMNS)
 
@@ -117,18 +119,51 @@ def parse_members(
     columns: Sequence[str] = ALL_EXTRACT_COLUMNS,
     detect: bool = True,
     headers_only: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Parse member bytes into wide record rows, overlong rows and one
-    outcome row per member (see ``csv_members.parse_wide``)."""
+    outcome row per member (see ``csv_members.parse_wide``).
+
+    With ``split_bytes``, members larger than that come out as record-aligned
+    ``chunk`` rows instead of records; ``parse_large_members`` finishes them.
+    """
     cols = list(columns)
     schema = wide_schema(cols)
     source = members.select("member_id", "archive_name", "member_name", "member_index", "content")
     parse = partial(
-        csv_members.wide_batches, names=schema.fieldNames(), columns=cols, detect=detect, headers_only=headers_only
+        csv_members.wide_batches, names=schema.fieldNames(), columns=cols, detect=detect,
+        headers_only=headers_only, split_bytes=split_bytes,
     )
     return source.mapInPandas(parse, schema)
 
 
+# Members above this size are cut into record-aligned pieces of about this
+# size and the pieces are parsed in parallel.
+SPLIT_BYTES = 64 << 20
+
+
+def has_chunks(stage: DataFrame) -> bool:
+    """Whether a parse left pieces of large members to finish (reads only
+    the kind column)."""
+    return stage.where(F.col("kind") == csv_members.CHUNK).select("kind").limit(1).count() > 0
+
+
+def parse_large_members(stage: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMNS) -> DataFrame:
+    """Finish a split parse: spread the pieces of large members over tasks
+    by (member, piece) and parse them there; other rows pass through.
+
+    Only large members' bytes are shuffled, so one huge member no longer
+    sits in one task. ``stage`` should be materialised (checkpointed) first,
+    since both branches read it.
+    """
+    cols = list(columns)
+    schema = wide_schema(cols)
+    pieces = stage.where(F.col("kind") == csv_members.CHUNK).repartition("member_id", "chunk_idx")
+    parse = partial(csv_members.chunk_batches, names=schema.fieldNames(), columns=cols)
+    parsed = pieces.mapInPandas(parse, schema)
+    return stage.where(F.col("kind") != csv_members.CHUNK).unionByName(parsed)
+
+
 def parse_members_long(members: DataFrame, sep: str = ";") -> DataFrame:
     source = members.select("member_id", "archive_name", "member_name", "member_index", "content")
     parse = partial(csv_members.long_batches, names=LONG_SCHEMA.fieldNames(), sep=sep)

@@ -23,6 +23,7 @@ CHUNK_ROWS = 4096
 RECORD = "record"
 OVERLONG = "overlong"
 MEMBER = "member"
+CHUNK = "chunk"
 
 # Member outcomes.
 PARSED = "parsed"
@@ -76,11 +77,71 @@ def _member_row(meta: dict, status: str, **extra) -> dict:
     return row
 
 
+def _slots(header: Sequence[str], columns: Sequence[str]) -> dict[str, int]:
+    """Header position of each wanted column (first occurrence wins)."""
+    slots: dict[str, int] = {}
+    for pos, name in enumerate(header):
+        if name in columns and name not in slots:
+            slots[name] = pos
+    return slots
+
+
+def _record_rows(meta: dict, records, width: int, slots: dict[str, int], kept: int = 0):
+    """Wide ``record`` rows and ``overlong`` rows for numbered records;
+    ``kept`` is the number of records kept before these."""
+    for record_no, fields in records:
+        if len(fields) > width:
+            yield dict(meta, kind=OVERLONG, record_no=record_no, fields=list(fields))
+        else:
+            kept += 1
+            row = dict(meta, kind=RECORD, record_no=record_no, kept_no=kept)
+            for name, pos in slots.items():
+                v = fields[pos] if pos < len(fields) else None
+                row[name] = None if v in NULL_TOKENS else v
+            yield row
+
+
+def split_member(content: bytes, encoding: str, sep: str, split_bytes: int):
+    """Cut a member into record-aligned pieces of about ``split_bytes``.
+
+    One pass of the C tokenizer finds where each record ends (in lines, so
+    in bytes); nothing else is built. Returns the header, the pieces as
+    (first byte, end byte, first record number, records kept before it),
+    and the member's kept and overlong record counts.
+    """
+    lines = content.splitlines(keepends=True)
+    ends = [0]
+    for line in lines:
+        ends.append(ends[-1] + len(line))
+    rows = csv.reader((line.decode(encoding) for line in lines), delimiter=sep, quotechar='"', doublequote=True, strict=False)
+    header = next(rows, [])
+    width = len(header)
+    pieces = []
+    start_line, first_record, kept_before = rows.line_num, 1, 0
+    record_no = kept = overlong = 0
+    for fields in rows:
+        if not fields:
+            continue
+        record_no += 1
+        if len(fields) > width:
+            overlong += 1
+        else:
+            kept += 1
+        line_end = rows.line_num
+        if ends[line_end] - ends[start_line] >= split_bytes:
+            pieces.append((ends[start_line], ends[line_end], first_record, kept_before))
+            start_line, first_record, kept_before = line_end, record_no + 1, kept
+    if ends[-1] > ends[start_line]:
+        pieces.append((ends[start_line], ends[-1], first_record, kept_before))
+    return header, pieces, kept, overlong
+
+
 def parse_wide(
     batches: Iterator[pd.DataFrame],
     columns: Sequence[str],
     detect: bool = True,
     headers_only: bool = False,
+    split_bytes: int | None = None,
 ) -> Iterator[pd.DataFrame]:
     """Parse members into wide records over a fixed column list.
 
@@ -91,6 +152,10 @@ def parse_wide(
     Every member also yields one ``member`` row with its outcome, encoding,
     separator, header and counts. With ``headers_only`` only those member
     rows are produced and no record is read past the header.
+
+    A member larger than ``split_bytes`` is not parsed here: it yields
+    ``chunk`` rows, record-aligned pieces of its bytes with their first
+    record numbers, for ``parse_chunks`` to parse in parallel.
     """
     out: list[dict] = []
     for batch in batches:
@@ -110,27 +175,29 @@ def parse_wide(
             if sep is None:
                 out.append(_member_row(meta, UNREADABLE, encoding=encoding))
                 continue
+            if split_bytes is not None and len(content) > split_bytes and not headers_only:
+                del text
+                header, pieces, kept, overlong = split_member(content, encoding, sep, split_bytes)
+                for idx, (lo, hi, first_record, kept_before) in enumerate(pieces):
+                    out.append(dict(
+                        meta, kind=CHUNK, chunk_idx=idx, record_no=first_record, kept_no=kept_before,
+                        encoding=encoding, separator=sep, header=list(header), body=content[lo:hi],
+                    ))
+                out.append(_member_row(
+                    meta, PARSED, encoding=encoding, separator=sep, header=list(header), records=kept, overlong=overlong,
+                ))
+                continue
             header, records = member_records(text, sep)
             if headers_only:
                 out.append(_member_row(meta, PARSED, encoding=encoding, separator=sep, header=list(header)))
                 continue
-            width = len(header)
-            slots = {}
-            for pos, name in enumerate(header):
-                if name in columns and name not in slots:
-                    slots[name] = pos
             kept = overlong = 0
-            for record_no, fields in records:
-                if len(fields) > width:
+            for row in _record_rows(meta, records, len(header), _slots(header, columns)):
+                if row["kind"] == OVERLONG:
                     overlong += 1
-                    out.append(dict(meta, kind=OVERLONG, record_no=record_no, fields=list(fields)))
                 else:
                     kept += 1
-                    row = dict(meta, kind=RECORD, record_no=record_no, kept_no=kept)
-                    for name, pos in slots.items():
-                        v = fields[pos] if pos < len(fields) else None
-                        row[name] = None if v in NULL_TOKENS else v
-                    out.append(row)
+                out.append(row)
                 if len(out) >= CHUNK_ROWS:
                     yield pd.DataFrame(out)
                     out = []
@@ -147,6 +214,39 @@ def parse_wide(
         yield pd.DataFrame(out)
 
 
+def parse_chunks(batches: Iterator[pd.DataFrame], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Parse the record-aligned pieces that ``parse_wide`` cut from large
+    members, numbering records from each piece's first record number."""
+    out: list[dict] = []
+    for batch in batches:
+        for c in batch.itertuples(index=False):
+            meta = {
+                "member_id": c.member_id,
+                "archive_name": c.archive_name,
+                "member_name": c.member_name,
+                "member_index": c.member_index,
+            }
+            header = list(c.header)
+            rows = reader(bytes(c.body).decode(c.encoding), c.separator)
+            first = int(c.record_no)
+
+            def numbered(rows=rows, first=first):
+                n = first - 1
+                for fields in rows:
+                    if not fields:
+                        continue
+                    n += 1
+                    yield n, fields
+
+            for row in _record_rows(meta, numbered(), len(header), _slots(header, columns), int(c.kept_no)):
+                out.append(row)
+                if len(out) >= CHUNK_ROWS:
+                    yield pd.DataFrame(out)
+                    out = []
+    if out:
+        yield pd.DataFrame(out)
+
+
 def parse_long(batches: Iterator[pd.DataFrame], sep: str = ";") -> Iterator[pd.DataFrame]:
     """Parse members with a fixed separator into one row per (record, header
     column). Empty cells and columns past a short record's end are null;
@@ -190,9 +290,15 @@ def conform_frame(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
     return frame.where(frame.notna(), None)
 
 
-def wide_batches(batches, names, columns, detect, headers_only):
+def wide_batches(batches, names, columns, detect, headers_only, split_bytes=None):
     """``mapInPandas`` body for ``parse_wide``."""
-    for frame in parse_wide(batches, columns, detect, headers_only):
+    for frame in parse_wide(batches, columns, detect, headers_only, split_bytes):
+        yield conform_frame(frame, names)
+
+
+def chunk_batches(batches, names, columns):
+    """``mapInPandas`` body for ``parse_chunks``."""
+    for frame in parse_chunks(batches, columns):
         yield conform_frame(frame, names)
 
 

@@ -9,6 +9,7 @@ import pytest
 from sentinela.plans import ingest
 from sentinela.sources import snapshot
 from tests.archive_fixture import write_archive_folder
+from tests.conftest import data_dir
 
 
 @pytest.fixture()
@@ -129,3 +130,20 @@ def test_executors_parse_without_the_package_installed(spark, folder, scratch):
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "cells " in out.stdout and int(out.stdout.split("cells ")[1].split()[0]) > 0
+
+
+@pytest.mark.parametrize("split_bytes", [40, 300, 5000])
+def test_split_parse_of_large_members_equals_whole_parse(spark, folder, split_bytes):
+    whole = ingest.run_extraction(spark, folder, split_bytes=1 << 40)
+    split = ingest.run_extraction(spark, folder, split_bytes=split_bytes)
+    for part in ("records", "quarantine", "members"):
+        a = sorted(map(tuple, getattr(whole, part).collect()), key=repr)
+        b = sorted(map(tuple, getattr(split, part).collect()), key=repr)
+        assert a == b, part
+
+
+def test_split_parse_on_landed_archives(spark):
+    folder = data_dir("sf0.01")
+    whole = ingest.run_extraction(spark, folder, split_bytes=1 << 40).records
+    split = ingest.run_extraction(spark, folder, split_bytes=2000).records
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
