@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.documents import has_cnpj_shape, has_cpf_shape, mask_document
 from sentinela.functions.text import cut_with_ellipsis, title_runs
-from sentinela.operators.ranking import attach_one_row, top_k, total_over
+from sentinela.operators.ranking import top_k, total_over
 from sentinela.operators.reports import TOTAL_TYPE
 
 OFFENDER = ("offender_name", "offender_doc")
@@ -78,18 +78,29 @@ def segment_top_by_value(segment: DataFrame, k: int = 10) -> DataFrame:
 
 def segment_top_by_count(segment: DataFrame, k: int = 10) -> DataFrame:
     """Inside a segment, the offenders with most notices, with the segment's
-    row count (null names and documents included) on every row."""
-    rows = segment.agg(F.count(F.lit(1)).alias("segment_rows"))
-    kept = segment.where(F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull())
-    counts = kept.groupBy(*OFFENDER).agg(F.count(F.lit(1)).alias("notices"))
-    ranked = top_k(counts, k, [F.desc("notices"), F.asc("offender_name"), F.asc("offender_doc")])
-    return attach_one_row(ranked, rows).select(
+    row count (null names and documents included) on every row.
+
+    One grouping-sets aggregate gives both the per-offender counts and the
+    segment total; the total is carried to the ranked rows by a window over
+    those few rows.
+    """
+    counts = segment.groupingSets([list(OFFENDER), []], *OFFENDER).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("notices")
+    )
+    offenders = counts.where(
+        (F.col("gid") == 0) & F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull()
+    )
+    ranked = top_k(offenders, k, [F.desc("notices"), F.asc("offender_name"), F.asc("offender_doc")])
+    total = counts.where(F.col("gid") == 3).select(F.col("notices").alias("segment_rows"))
+    rows = ranked.unionByName(total, allowMissingColumns=True)
+    carried = rows.withColumn("segment_rows", F.max("segment_rows").over(Window.partitionBy()))
+    return carried.where(F.col("rank").isNotNull()).select(
         "rank",
         "offender_name",
         title_runs(cut_with_ellipsis("offender_name", 40)).alias("display_name"),
         mask_document("offender_doc", by_shape=True).alias("document"),
         "notices",
-        "segment_rows",
+        F.coalesce("segment_rows", F.lit(0)).cast("bigint").alias("segment_rows"),
     )
 
 

@@ -40,11 +40,3 @@ def total_over(column: str, by: Sequence[str] = ()) -> Column:
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     return F.sum(column).over(w)
 
-
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a global aggregate (exactly one row) to every row.
-
-    The one-row side is broadcast; its size is fixed by construction, so the
-    join neither shuffles nor multiplies rows.
-    """
-    return df.join(F.broadcast(one_row), how="cross")

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.documents import has_cnpj_shape, has_cpf_shape
 from sentinela.functions.text import title_runs
-from sentinela.operators.ranking import attach_one_row, number_rows, top_k, total_over
+from sentinela.operators.ranking import number_rows, top_k, total_over
 
 TOTAL_TYPE = "decimal(28,2)"
 UNASSESSED = "Sem avaliação feita"
@@ -107,18 +107,24 @@ def fines_by_type(df: DataFrame, k: int = 10, by: Sequence[str] = (), amount: st
 
 
 def fine_share_by_type(prepared: DataFrame, k: int = 10) -> DataFrame:
-    """Top k types by positive fines, as shares of the grand total of all types."""
+    """Top k types by positive fines, as shares of the grand total of all types.
+
+    The grand total and the type count come from a window over the per-type
+    sums, an aggregate over a categorical column.
+    """
     kept = prepared.where(
         F.col("infraction_type").isNotNull() & (F.col("infraction_type") != "") & (F.col("amount") > 0)
     )
     sums = kept.groupBy("infraction_type").agg(_sum_amount().alias("total_amount"))
-    totals = sums.agg(
-        F.sum("total_amount").cast(TOTAL_TYPE).alias("grand_total"),
-        F.count(F.lit(1)).alias("type_count"),
+    with_totals = sums.select(
+        "infraction_type",
+        "total_amount",
+        total_over("total_amount").cast(TOTAL_TYPE).alias("grand_total"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("type_count"),
     )
-    ranked = top_k(sums, k, [F.desc("total_amount"), F.asc("infraction_type")])
+    ranked = top_k(with_totals, k, [F.desc("total_amount"), F.asc("infraction_type")])
     share = F.lit(100.0) * F.col("total_amount").cast("double") / F.col("grand_total").cast("double")
-    return attach_one_row(ranked, totals).select(
+    return ranked.select(
         "rank",
         "infraction_type",
         title_runs("infraction_type").alias("label"),

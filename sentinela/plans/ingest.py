@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import schema
-from sentinela.operators.ranking import attach_one_row
 from sentinela.sources import archives, snapshot
 from sentinela.sources.tables import fresh_dir, read_table, session_settings
 
@@ -82,13 +81,11 @@ def tolerant_dropped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.where(F.col("kind") == "member").select("member_id", "member_status", "encoding", "overlong")
 
 
-def _target_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table's load columns, as one array in ordinal order."""
-    targets = read_table(spark, data_dir, schema.TARGET_COLUMNS).where(
-        ~F.col("column_name").isin(list(schema.MANAGED_COLUMNS))
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("ordinal", "column_name")))
-    return targets.agg(F.transform(ordered, lambda s: s["column_name"]).alias("targets"))
+def target_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stored table's load columns in ordinal order (a column list:
+    metadata, read to the driver)."""
+    targets = read_table(spark, data_dir, schema.TARGET_COLUMNS).orderBy("ordinal").select("column_name").collect()
+    return [r.column_name for r in targets if r.column_name not in schema.MANAGED_COLUMNS]
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +99,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("kind") == "member") & (F.col("member_status") == "parsed"))
         .select("member_id", "header")
     )
-    both = attach_one_row(headers, _target_names(spark, data_dir))
-    extra = both.select("member_id", F.explode(F.array_except("header", "targets")).alias("column_name"), F.lit("extra").alias("status"))
-    missing = both.select("member_id", F.explode(F.array_except("targets", "header")).alias("column_name"), F.lit("missing").alias("status"))
+    targets = F.array(*[F.lit(c) for c in target_names(spark, data_dir)]).cast("array<string>")
+    extra = headers.select("member_id", F.explode(F.array_except("header", targets)).alias("column_name"), F.lit("extra").alias("status"))
+    missing = headers.select("member_id", F.explode(F.array_except(targets, "header")).alias("column_name"), F.lit("missing").alias("status"))
     return extra.unionByName(missing)
 
 
