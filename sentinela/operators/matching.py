@@ -211,10 +211,10 @@ def match_names_substring(terms: DataFrame, prepared: DataFrame, k: int = 5) ->
     matched = candidates.select("term_id", "offender_name", "first_seen")
     order = [F.asc("first_seen"), F.asc("offender_name")]
     ranked = top_k(matched, k, order, by=["term_id"]).select("term_id", "rank", "offender_name")
-    # An empty term matches every name: it gets the first k names overall
-    # (a k-row head, joined on the empty text).
+    # An empty term matches every name: it gets the first k names overall,
+    # a k-row head keyed by the empty prefix that every name has.
     first_names = top_k(names.select("offender_name", "first_seen"), k, order).select(
-        F.lit("").alias("lt"), "rank", "offender_name"
+        F.substring("offender_name", 1, 0).alias("lt"), "rank", "offender_name"
     )
     empty_terms = term_rows.where(F.length("lt") == 0)
     for_empty = empty_terms.join(F.broadcast(first_names), "lt").select("term_id", "rank", "offender_name")
