@@ -40,3 +40,39 @@ def total_over(column: str, by: Sequence[str] = ()) -> Column:
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     return F.sum(column).over(w)
 
+
+
+def running_offsets(df: DataFrame, order: Sequence[str], value: str, name: str = "offset", parts: int | None = None) -> DataFrame:
+    """Add, per row, the sum of ``value`` over all rows before it in
+    ``order`` (an exclusive prefix sum), without moving the rows to one task.
+
+    The rows are range-partitioned on ``order`` and checkpointed, so the
+    partition of every row is fixed; the per-partition totals (one number
+    per partition) give each partition's starting offset, and a running sum
+    inside each partition does the rest. ``order`` must identify rows
+    uniquely.
+    """
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = sorted((r["_part"], r["s"] or 0) for r in ranged.groupBy("_part").agg(F.sum(value).alias("s")).collect())
+    starts, running = [], 0
+    for part, total in totals:
+        starts.append((part, running))
+        running += total
+    base = spark.createDataFrame(starts, "_part int, _base long") if starts else None
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_within", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    if base is None:
+        return within.withColumn(name, F.lit(0).cast("long")).drop("_part", "_within")
+    joined = within.join(F.broadcast(base), "_part")
+    return joined.withColumn(name, (F.col("_base") + F.col("_within")).cast("long")).drop("_part", "_within", "_base")
+
+
+def global_positions(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` (which must identify rows), for
+    results of any size."""
+    ones = df.withColumn("_one", F.lit(1))
+    return running_offsets(ones, order, "_one", "_before").withColumn(
+        name, (F.col("_before") + 1).cast("int")
+    ).drop("_one", "_before")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.documents import has_cnpj_shape, has_cpf_shape
 from sentinela.functions.text import title_runs
-from sentinela.operators.ranking import number_rows, top_k, total_over
+from sentinela.operators.ranking import global_positions, number_rows, top_k, total_over
 
 TOTAL_TYPE = "decimal(28,2)"
 UNASSESSED = "Sem avaliação feita"
@@ -202,7 +202,7 @@ def distinct_values(df: DataFrame, column: str, drop_blank: bool = True) -> Data
     if drop_blank:
         kept = kept.where(F.regexp_replace(c.cast("string"), r"(?U)\s", "") != "")
     values = kept.select(c.alias("value")).distinct()
-    return number_rows(values, [F.asc("value")]).select("position", "value")
+    return global_positions(values, ["value"]).select("position", "value")
 
 
 def state_year_matrix(curated: DataFrame) -> DataFrame:

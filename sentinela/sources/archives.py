@@ -10,8 +10,8 @@ lost executor re-reads the checkpoint instead of re-parsing.
 
 Arrival order is made explicit: ``ingest_seq`` numbers all kept records in
 (archive, member position, record number) order. It is computed from
-per-member counts (one row per member) turned into offsets, so no step ever
-orders the records themselves on one task.
+per-member counts (one row per member) turned into offsets by a distributed
+prefix sum, so no step orders the records, or the members, on one task.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentinela.operators.ranking import running_offsets
 from sentinela.schema import EXTRACT_COLUMNS, LEGACY_EXTRA_COLUMNS
 from sentinela.sources import csv_members
 
@@ -189,11 +190,8 @@ def extract(parsed: DataFrame, members: DataFrame, columns: Sequence[str] = EXTR
         counts = parsed.where(F.col("kind") == csv_members.MEMBER).select(
             "member_id", "archive_name", "member_index", F.coalesce("records", F.lit(0)).alias("_n")
         )
-        order = Window.orderBy("archive_name", "member_index", "member_id").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        offsets = counts.select("member_id", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
-        records = records.join(offsets, "member_id").withColumn(
+        offsets = running_offsets(counts, ["archive_name", "member_index", "member_id"], "_n", "_offset")
+        records = records.join(offsets.select("member_id", "_offset"), "member_id").withColumn(
             "ingest_seq", (F.col("_offset") + F.col("kept_no")).cast("bigint")
         )
         meta.append("ingest_seq")

@@ -54,3 +54,24 @@ def test_hotspots_by_name_merge_codes(spark):
     assert [(r.label, r.notices) for r in by_name] == [("Alto (PA)", 2), ("Baixo (PA)", 1)]
     by_code = municipality_hotspots(df).collect()
     assert [r.notices for r in by_code] == [1, 1, 1]
+
+
+def test_running_offsets_match_python_prefix_sums(spark):
+    import random
+
+    from sentinela.operators.ranking import global_positions, running_offsets
+
+    rng = random.Random(7)
+    rows = [(f"a{rng.randrange(20):02d}", i, rng.randrange(0, 50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "archive string, idx int, n int")
+    got = {(r.archive, r.idx): r.offset for r in running_offsets(df, ["archive", "idx"], "n", parts=7).collect()}
+    total = 0
+    for archive, idx, n in sorted(rows):
+        assert got[(archive, idx)] == total
+        total += n
+    few = running_offsets(df.limit(3), ["archive", "idx"], "n", parts=16).collect()
+    assert sorted(r.offset for r in few)[0] == 0
+    empty = running_offsets(df.where("n < 0"), ["archive", "idx"], "n")
+    assert empty.count() == 0
+    positions = [r.position for r in global_positions(df.select("archive", "idx"), ["archive", "idx"]).orderBy("archive", "idx").collect()]
+    assert positions == list(range(1, 501))
