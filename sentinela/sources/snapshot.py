@@ -2,13 +2,15 @@
 
 A Parquet overwrite is not atomic, so a refresh never writes over the table
 readers use. It writes a new versioned folder, checks it, and only then
-moves a small pointer file to name the new version. A failed or empty load
-leaves the previous snapshot in place.
+publishes a small pointer file naming the new version; readers follow the
+newest pointer. A failed or empty load leaves the previous snapshot in
+place, and nothing written earlier is ever removed.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -114,11 +116,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _pointers(spark: SparkSession, root: str) -> list[str]:
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().startswith(POINTER + "-"))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The version folder readers use now, or None before the first load."""
-    fs, pointer = _fs(spark, f"{root}/{POINTER}")
-    if not fs.exists(pointer):
+    """The version folder readers use now (named by the newest pointer
+    file), or None before the first load."""
+    names = _pointers(spark, root)
+    if not names:
         return None
+    fs, pointer = _fs(spark, f"{root}/{names[-1]}")
     stream = fs.open(pointer)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -137,18 +148,20 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _switch(spark: SparkSession, root: str, version: str) -> None:
-    """Point readers at ``version``: write the pointer under a new name, then
-    rename it over the old one (a rename is atomic on HDFS-like stores)."""
-    fs, pointer = _fs(spark, f"{root}/{POINTER}")
-    _, staged = _fs(spark, f"{root}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
+    """Point readers at ``version``: write a new pointer file under a hidden
+    name, then rename it to a time-ordered name that sorts after every
+    earlier pointer. A rename to a new name is atomic on HDFS-like stores,
+    and no earlier file is touched."""
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    fs, final = _fs(spark, f"{root}/{POINTER}-{stamp}")
+    _, staged = _fs(spark, f"{root}/.{POINTER}-{stamp}.tmp")
+    out = fs.create(staged, False)
     try:
         out.write(bytearray(json.dumps({"version": version}).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(staged, pointer)
+    if not fs.rename(staged, final):
+        raise LoadError(f"could not publish pointer {final}")
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, expected_rows: int | None = None) -> tuple[str, int]:

@@ -5,13 +5,17 @@ The stream keeps, in Spark's state store, the winning change of every notice
 not depend on arrival order, late changes are never dropped and never
 overwrite newer ones, and no watermark is needed: the state is one row per
 notice, the size of the table itself. Each micro-batch emits the notices
-whose winner changed; they are written under the batch id, overwriting on a
-replay, so a restart after a failure applies nothing twice. The merged
-table is the curated notices upserted with the latest winner per notice.
+whose winner changed and writes them to a new attempt folder under its
+batch id; a batch that already has a committed attempt is not written
+again, and readers take one committed attempt per batch, so a restart after
+a failure applies nothing twice and nothing written is overwritten. The
+merged table is the curated notices upserted with the latest winner per
+notice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +34,39 @@ class UpdateStream:
     winners_path: str
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_attempts(spark: SparkSession, winners_path: str) -> list[str]:
+    """One committed attempt folder per batch (the first by name that holds
+    a _SUCCESS marker)."""
+    fs, base = _fs(spark, winners_path)
+    if not fs.exists(base):
+        return []
+    chosen = []
+    for batch in sorted(st.getPath().toString() for st in fs.listStatus(base) if st.isDirectory()):
+        _, bpath = _fs(spark, batch)
+        attempts = sorted(st.getPath().toString() for st in fs.listStatus(bpath) if st.isDirectory())
+        done = [a for a in attempts if fs.exists(_fs(spark, f"{a}/_SUCCESS")[1])]
+        if done:
+            chosen.append(done[0])
+    return chosen
+
+
 def _write_batch(winners_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = f"{winners_path}/batch_id={batch_id:012d}"
+        fs, fpath = _fs(spark, folder)
+        if fs.exists(fpath):
+            for st in fs.listStatus(fpath):
+                if fs.exists(_fs(spark, f"{st.getPath().toString()}/_SUCCESS")[1]):
+                    return
         flat = batch.select("notice_no", "w.*").select(*WINNER_COLUMNS)
-        flat.write.mode("overwrite").parquet(f"{winners_path}/batch_id={batch_id}")
+        flat.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
 
     return write
 
@@ -69,8 +102,12 @@ def start(spark: SparkSession, data_dir: str, work: UpdateStream, available_now:
 
 
 def latest_winners(spark: SparkSession, work: UpdateStream) -> DataFrame:
-    """The newest winner per notice over all written batches."""
-    logged = spark.read.parquet(work.winners_path).drop("batch_id")
+    """The newest winner per notice over all committed batches."""
+    paths = committed_attempts(spark, work.winners_path)
+    if not paths:
+        empty = "notice_no string, last_changed_at timestamp_ntz, last_change_id bigint, deleted boolean, status string, amount decimal(18,2), severity string, cancelled string"
+        return spark.createDataFrame([], empty)
+    logged = spark.read.parquet(*paths)
     best = logged.groupBy("notice_no").agg(
         F.max(F.struct(*WINNER_COLUMNS[1:])).alias("w")
     )
