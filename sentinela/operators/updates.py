@@ -74,6 +74,45 @@ def combine_winners(a: DataFrame, b: DataFrame) -> DataFrame:
     return best.select("notice_no", "w.*")
 
 
+STATE_COLUMNS = MERGED_COLUMNS + ("deleted",)
+
+
+def base_from_curated(curated: DataFrame) -> DataFrame:
+    """The merged-table form of curated notices: no change applied yet."""
+    return curated.select(
+        "notice_no", "status", "amount", "severity", "cancelled",
+        F.lit(None).cast("bigint").alias("last_change_id"),
+        F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+        F.lit(False).alias("deleted"),
+    )
+
+
+def upsert(state: DataFrame, won: DataFrame) -> DataFrame:
+    """Apply winning changes to a merged table that keeps tombstones.
+
+    A change replaces a row only when it is newer, by (changed_at,
+    change_id), than the change the row already carries; so applying a feed
+    twice, or an older feed after a newer one, changes nothing. Deletions
+    stay as rows with ``deleted`` set.
+    """
+    cur = state.select(*[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS])
+    new = won.select(*[F.col(c).alias(f"w_{c}") for c in STATE_COLUMNS])
+    joined = cur.join(new, F.col("s_notice_no") == F.col("w_notice_no"), "full_outer")
+    held = F.struct(F.col("s_last_changed_at"), F.col("s_last_change_id"))
+    incoming = F.struct(F.col("w_last_changed_at"), F.col("w_last_change_id"))
+    newer = F.col("w_notice_no").isNotNull() & (
+        F.col("s_notice_no").isNull() | F.col("s_last_change_id").isNull() | (incoming > held)
+    )
+    return joined.select(*[
+        F.when(newer, F.col(f"w_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in STATE_COLUMNS
+    ])
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The merged notices readers see: tombstones left out."""
+    return state.where(~F.coalesce(F.col("deleted"), F.lit(False))).select(*MERGED_COLUMNS)
+
+
 def merge_notice_updates(curated: DataFrame, won: DataFrame) -> DataFrame:
     """Upsert the winners into the curated notices.
 
@@ -81,26 +120,4 @@ def merge_notice_updates(curated: DataFrame, won: DataFrame) -> DataFrame:
     null); deleted notices disappear; winners for unknown notices add rows;
     notices without changes keep their curated values.
     """
-    base = curated.select("notice_no", "status", "amount", "severity", "cancelled")
-    w = won.select(
-        "notice_no",
-        F.col("status").alias("w_status"),
-        F.col("amount").alias("w_amount"),
-        F.col("severity").alias("w_severity"),
-        F.col("cancelled").alias("w_cancelled"),
-        "last_change_id",
-        "last_changed_at",
-        "deleted",
-    )
-    joined = base.join(w, "notice_no", "full_outer")
-    has_change = F.col("last_change_id").isNotNull()
-    merged = joined.where(~F.coalesce(F.col("deleted"), F.lit(False))).select(
-        "notice_no",
-        F.when(has_change, F.col("w_status")).otherwise(F.col("status")).alias("status"),
-        F.when(has_change, F.col("w_amount")).otherwise(F.col("amount")).alias("amount"),
-        F.when(has_change, F.col("w_severity")).otherwise(F.col("severity")).alias("severity"),
-        F.when(has_change, F.col("w_cancelled")).otherwise(F.col("cancelled")).alias("cancelled"),
-        "last_change_id",
-        "last_changed_at",
-    )
-    return merged.select(*MERGED_COLUMNS)
+    return visible(upsert(base_from_curated(curated), won))

@@ -7,19 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from sentinela import schema
 from sentinela.operators import updates
 from sentinela.plans.common import curated
-from sentinela.sources import archives
+from sentinela.sources import archives, snapshot
 from sentinela.sources.tables import fresh_dir, read_table, session_settings
 from sentinela.streaming import archive_ingest, notice_updates
 
 
+def apply_updates(spark: SparkSession, root: str, curated_notices: DataFrame, feed: DataFrame) -> str:
+    """Upsert a change feed into the merged notice table kept under ``root``
+    (started from the curated notices on first use) and publish the result
+    as its new version. Returns the version name."""
+    if snapshot.current_version(spark, root) is None:
+        state = updates.base_from_curated(curated_notices)
+    else:
+        state = snapshot.read_current(spark, root)
+    merged = updates.upsert(state, updates.winners(updates.change_rows(feed)))
+    version, _ = snapshot.publish_snapshot(spark, merged, root)
+    return version
+
+
+def merged_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The merged notices readers see (deletions left out)."""
+    return updates.visible(snapshot.read_current(spark, root))
+
+
 def merge_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated notices with the whole change feed applied, written as the
-    merged notice table."""
-    won = updates.winners(updates.change_rows(read_table(spark, data_dir, schema.UPDATES)))
-    merged = updates.merge_notice_updates(curated(spark, data_dir), won)
-    path = fresh_dir(spark, "merged-notices")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    """The curated notices with the whole change feed upserted into a merged
+    notice table, as readers see it."""
+    root = fresh_dir(spark, "merged-notices")
+    apply_updates(spark, root, curated(spark, data_dir), read_table(spark, data_dir, schema.UPDATES))
+    return merged_notices(spark, root)
 
 
 def stream_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:

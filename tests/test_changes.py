@@ -130,3 +130,27 @@ def test_archive_stream_restarts_without_repeats(spark, scratch):
     assert len(keys) == len(set(keys)) == first + 3
     # Every CSV member is taken, whatever its year: the 2023 member too.
     assert (2, 1) in keys and (11, 1) in keys
+
+
+def test_upsert_is_idempotent_and_never_regresses(spark, scratch):
+    curated = curate_notices(notices_frame(spark))
+    feed = spark.createDataFrame(feed_rows(), UPDATE_SCHEMA)
+    root = os.path.join(scratch, "merged")
+    changes.apply_updates(spark, root, curated, feed)
+    first = sorted(map(tuple, changes.merged_notices(spark, root).collect()), key=repr)
+    changes.apply_updates(spark, root, curated, feed)
+    assert sorted(map(tuple, changes.merged_notices(spark, root).collect()), key=repr) == first
+    # An older revision of A1 and a late re-insert of the deleted A3 change nothing.
+    stale = spark.createDataFrame(
+        [
+            (30, "A1", "ALTERACAO", t(2), t(25), "QUITADO", "3,00", "Alta", "N", None),
+            (31, "A3", "ALTERACAO", t(2), t(25), "LAVRADO", "1", "Baixa", "N", None),
+        ],
+        UPDATE_SCHEMA,
+    )
+    changes.apply_updates(spark, root, curated, stale)
+    assert sorted(map(tuple, changes.merged_notices(spark, root).collect()), key=repr) == first
+    newer = spark.createDataFrame([(40, "A1", "ALTERACAO", t(28), t(28), "BAIXADO", None, None, "S", None)], UPDATE_SCHEMA)
+    changes.apply_updates(spark, root, curated, newer)
+    a1 = [r for r in changes.merged_notices(spark, root).collect() if r.notice_no == "A1"][0]
+    assert (a1.status, a1.amount, a1.cancelled, a1.last_change_id) == ("BAIXADO", None, "S", 40)
