@@ -159,3 +159,19 @@ def late_arrival_report(raw: DataFrame, late_days: int = 365) -> DataFrame:
         F.avg("delay").alias("mean_delay_days"),
         F.max("delay").alias("max_delay_days"),
     )
+
+
+def update_latency_report(updates: DataFrame, late_days: int = 1) -> DataFrame:
+    """Per arrival day of the change feed: events received, distinct events,
+    repeated deliveries, and distinct events that arrived more than
+    ``late_days`` after the change was made."""
+    late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    per_event = updates.groupBy(F.to_date("received_at").alias("received_on"), "change_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(late.cast("int")).alias("is_late")
+    )
+    return per_event.groupBy("received_on").agg(
+        F.sum("copies").cast("bigint").alias("events"),
+        F.count(F.lit(1)).alias("distinct_events"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
+        F.coalesce(F.sum("is_late"), F.lit(0)).cast("bigint").alias("late_events"),
+    )

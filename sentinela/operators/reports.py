@@ -215,3 +215,24 @@ def state_year_matrix(curated: DataFrame) -> DataFrame:
     )
     share = F.lit(100.0) * F.col("notices") / total_over("notices", ["year"])
     return cells.select("state", "year", "notices", "total_amount", share.alias("year_share"))
+
+
+def municipality_trend(curated: DataFrame) -> DataFrame:
+    """Notices and fines per municipality code and issue month, with the
+    change in notices from the code's previous month with notices.
+
+    Aggregated per (code, month) first, so the per-code window sees at most
+    one row per month even for the busiest municipality.
+    """
+    kept = curated.where(F.col("municipality_code").isNotNull() & F.col("issued_at").isNotNull())
+    monthly = kept.groupBy("municipality_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(_sum_amount(), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
+    )
+    w = Window.partitionBy("municipality_code").orderBy("year", "month")
+    previous = F.lag("notices").over(w)
+    return monthly.select(
+        "municipality_code", "year", "month", "notices", "total_amount",
+        previous.alias("previous_notices"),
+        (F.col("notices") - previous).alias("change"),
+    )

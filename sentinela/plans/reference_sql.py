@@ -677,6 +677,25 @@ WITH r AS (
 SELECT load_month, count(*) AS loaded, count(delay) AS dated, count(*) FILTER (WHERE delay > 365) AS late,
   avg(delay) AS mean_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days FROM r GROUP BY load_month"""
 
+MUNICIPALITY_TREND_SQL = _with_curated(
+    ", g AS (SELECT municipality_code, year, month, count(*) AS notices, "
+    "CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount FROM curated "
+    "WHERE municipality_code IS NOT NULL AND issued_at IS NOT NULL GROUP BY ALL)\n"
+    "SELECT municipality_code, year, month, notices, total_amount, "
+    "lag(notices) OVER (PARTITION BY municipality_code ORDER BY year, month) AS previous_notices, "
+    "notices - lag(notices) OVER (PARTITION BY municipality_code ORDER BY year, month) AS change FROM g"
+)
+
+UPDATE_LATENCY_REPORT_SQL = """
+WITH e AS (
+  SELECT CAST(received_at AS DATE) AS received_on, change_id, count(*) AS copies,
+    max(CASE WHEN received_at > changed_at + INTERVAL 1 DAY THEN 1 ELSE 0 END) AS is_late
+  FROM notice_updates GROUP BY ALL
+)
+SELECT received_on, CAST(sum(copies) AS BIGINT) AS events, count(*) AS distinct_events,
+  CAST(sum(copies) - count(*) AS BIGINT) AS repeated, CAST(sum(is_late) AS BIGINT) AS late_events
+FROM e GROUP BY received_on"""
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -734,4 +753,6 @@ REFERENCE_SQL = {
     "offender_history": OFFENDER_HISTORY_SQL,
     "state_year_matrix": STATE_YEAR_MATRIX_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "municipality_trend": MUNICIPALITY_TREND_SQL,
+    "update_latency_report": UPDATE_LATENCY_REPORT_SQL,
 }

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators import offenders, quality, reports
+from sentinela import schema
 from sentinela.plans.common import curated, raw_notices
+from sentinela.sources.tables import read_table
 
 
 def offender_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +23,13 @@ def state_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load month, how many stored rows arrived over a year late."""
     return quality.late_arrival_report(raw_notices(spark, data_dir), late_days=365)
+
+
+def municipality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly notices and fines per municipality, with month-on-month change."""
+    return reports.municipality_trend(curated(spark, data_dir))
+
+
+def update_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the change feed per arrival day."""
+    return quality.update_latency_report(read_table(spark, data_dir, schema.UPDATES), late_days=1)
