@@ -181,3 +181,35 @@ def offender_history(curated: DataFrame, min_years: int = 2) -> DataFrame:
         "total_amount",
         "years_active",
     )
+
+
+def offender_recidivism(curated: DataFrame, within_days: int = 365) -> DataFrame:
+    """Per offender with two or more dated notices: notices, first and last
+    issue day, the mean gap in days between consecutive notices, and the
+    share of notices issued within ``within_days`` of the previous one.
+
+    Notices are first reduced to (offender, issue day) counts, so the
+    per-offender window over days sees at most one row per day even for the
+    largest offender. Notices on the same day follow each other with gap 0.
+    """
+    kept = curated.where(F.col("offender_name").isNotNull() & F.col("offender_doc").isNotNull() & F.col("issued_at").isNotNull())
+    days = kept.groupBy(*OFFENDER, F.to_date("issued_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*OFFENDER).orderBy("day")
+    gap = F.datediff("day", F.lag("day").over(w))
+    follow = (F.col("n") - 1) + F.when(gap <= within_days, 1).otherwise(0)
+    per_day = days.select(*OFFENDER, "day", "n", follow.alias("follow"))
+    per_offender = per_day.groupBy(*OFFENDER).agg(
+        F.sum("n").cast("bigint").alias("notices"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("follow").alias("within"),
+    ).where(F.col("notices") >= 2)
+    return per_offender.select(
+        "offender_name",
+        mask_document("offender_doc", by_shape=True).alias("document"),
+        "notices",
+        "first_day",
+        "last_day",
+        (F.datediff("last_day", "first_day") / (F.col("notices") - 1)).alias("mean_gap_days"),
+        (F.col("within") / (F.col("notices") - 1)).alias("repeat_share"),
+    )

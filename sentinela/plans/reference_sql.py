@@ -696,6 +696,18 @@ SELECT received_on, CAST(sum(copies) AS BIGINT) AS events, count(*) AS distinct_
   CAST(sum(copies) - count(*) AS BIGINT) AS repeated, CAST(sum(is_late) AS BIGINT) AS late_events
 FROM e GROUP BY received_on"""
 
+OFFENDER_RECIDIVISM_SQL = _with_curated(
+    ", n AS (SELECT offender_name, offender_doc, CAST(issued_at AS DATE) AS day FROM curated "
+    "WHERE offender_name IS NOT NULL AND offender_doc IS NOT NULL AND issued_at IS NOT NULL),\n"
+    "g AS (SELECT *, day - lag(day) OVER (PARTITION BY offender_name, offender_doc ORDER BY day) AS gap FROM n),\n"
+    "o AS (SELECT offender_name, offender_doc, count(*) AS notices, min(day) AS first_day, max(day) AS last_day, "
+    "count(*) FILTER (WHERE gap <= 365) AS within FROM g GROUP BY offender_name, offender_doc HAVING count(*) >= 2)\n"
+    f"SELECT offender_name, CASE WHEN {_personal(_strip('offender_doc'))} OR {_cpf_shape('offender_doc')} "
+    "THEN offender_doc[1:3] || '.***.***-' || offender_doc[-2:] ELSE offender_doc END AS document, notices, "
+    "first_day, last_day, (last_day - first_day) / (notices - 1) AS mean_gap_days, within / (notices - 1) AS repeat_share "
+    "FROM o"
+)
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -755,4 +767,5 @@ REFERENCE_SQL = {
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "municipality_trend": MUNICIPALITY_TREND_SQL,
     "update_latency_report": UPDATE_LATENCY_REPORT_SQL,
+    "offender_recidivism": OFFENDER_RECIDIVISM_SQL,
 }

@@ -33,3 +33,8 @@ def municipality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of the change feed per arrival day."""
     return quality.update_latency_report(read_table(spark, data_dir, schema.UPDATES), late_days=1)
+
+
+def offender_recidivism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly offenders are fined again."""
+    return offenders.offender_recidivism(curated(spark, data_dir), within_days=365)
