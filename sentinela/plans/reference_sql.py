@@ -708,6 +708,16 @@ OFFENDER_RECIDIVISM_SQL = _with_curated(
     "FROM o"
 )
 
+OFFENDER_PROFILE_SQL = _with_prepared(
+    f", fm AS ({MATCH_NAMES_FUZZY_SQL}),\n"
+    "j AS (SELECT fm.term_id, p.infraction_type, p.amount FROM (SELECT DISTINCT term_id, offender_name FROM fm) fm "
+    "JOIN prepared p ON p.offender_name = fm.offender_name),\n"
+    "t AS (SELECT term_id, infraction_type, count(*) AS notices, sum(amount) AS amt FROM j GROUP BY ALL),\n"
+    "w AS (SELECT term_id, infraction_type, notices, sum(notices) OVER (PARTITION BY term_id) AS term_notices, "
+    "CAST(coalesce(sum(amt) OVER (PARTITION BY term_id), 0) AS DECIMAL(28,2)) AS term_amount FROM t)\n"
+    "SELECT * FROM w WHERE infraction_type IS NOT NULL"
+)
+
 # Every reference statement, by job name.
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
@@ -768,4 +778,7 @@ REFERENCE_SQL = {
     "municipality_trend": MUNICIPALITY_TREND_SQL,
     "update_latency_report": UPDATE_LATENCY_REPORT_SQL,
     "offender_recidivism": OFFENDER_RECIDIVISM_SQL,
+    "offender_profile": OFFENDER_PROFILE_SQL,
+    # The stream's final table is, by definition, the batch upsert's.
+    "stream_notice_updates": MERGE_NOTICE_UPDATES_SQL,
 }
