@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sentinela.operators import reports
 from sentinela.operators.reports import TOTAL_TYPE
+from sentinela.sources.tables import reliable_checkpoint
 
 CELL = ("state", "year", "month")
 
@@ -163,7 +164,7 @@ def panels_batch(curated: DataFrame, requests: DataFrame) -> DataFrame:
     # The per-cell aggregate is small and read by ten join branches; a
     # reliable checkpoint computes it once (and survives executor loss)
     # instead of letting each branch re-scan the notices.
-    cells = panel_cells(curated).checkpoint(eager=True)
+    cells = reliable_checkpoint(panel_cells(curated))
     filters = request_filters(requests)
     joined = cells_join(filter_cells(filters), cells)
     by = ["filter_id"]

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.text import fold_for_search
 from sentinela.operators.ranking import top_k
+from sentinela.sources.tables import reliable_checkpoint
 
 Q = 3
 MIN_SCORE = 90.0
@@ -167,10 +168,9 @@ def match_names_fuzzy(terms: DataFrame, names: DataFrame, min_score: float = MIN
     # The distinct names feed the gram index, the gram frequencies and the
     # scoring; a reliable checkpoint computes them (one pass over the
     # notices) once.
-    folded_names = (
+    folded_names = reliable_checkpoint(
         distinct_names.select(F.col("offender_name").alias("name_key"), fold_for_search("offender_name").alias("n"))
         .where(F.col("n") != "")
-        .checkpoint(eager=True)
     )
     pairs = fuzzy_candidates(folded_terms, folded_names)
     scored = (

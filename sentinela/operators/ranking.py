@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.sources.tables import reliable_checkpoint
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (per ``by`` group), numbered from 1.
@@ -54,7 +56,7 @@ def running_offsets(df: DataFrame, order: Sequence[str], value: str, name: str =
     """
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = reliable_checkpoint(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     totals = sorted((r["_part"], r["s"] or 0) for r in ranged.groupBy("_part").agg(F.sum(value).alias("s")).collect())
     starts, running = [], 0
     for part, total in totals:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sentinela import schema
 from sentinela.sources import archives, snapshot
-from sentinela.sources.tables import fresh_dir, read_table, session_settings
+from sentinela.sources.tables import fresh_dir, read_table, reliable_checkpoint, session_settings
 
 LOAD_YEARS = (2024, 2025)
 EXTRACT_OUTPUT = ("member_id", "record_no", "ingest_seq", "archive_name", "member_name") + schema.EXTRACT_COLUMNS
@@ -44,9 +44,9 @@ def run_extraction(
     members = read_table(spark, data_dir, schema.ARCHIVES)
     stage = archives.parse_members(archives.chosen_content(members, years), split_bytes=split_bytes)
     with session_settings(spark, archives.PARSE_SETTINGS):
-        parsed = stage.checkpoint(eager=True)
+        parsed = reliable_checkpoint(stage)
         if archives.has_chunks(parsed):
-            parsed = archives.parse_large_members(parsed).checkpoint(eager=True)
+            parsed = reliable_checkpoint(archives.parse_large_members(parsed))
     ext = archives.extract(parsed, members)
     root = fresh_dir(spark, "extract")
     ext.records.write.parquet(f"{root}/raw_notices")

@@ -137,3 +137,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage
+    (a lost executor re-reads the files instead of recomputing)."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
