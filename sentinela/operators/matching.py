@@ -221,17 +221,18 @@ def match_names_substring(terms: DataFrame, prepared: DataFrame, k: int = 5) ->
     return ranked.unionByName(for_empty)
 
 
-def offender_profile(matches: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Per term, notices of its matched names counted per infraction type,
-    with the term's total notices and total fines on every row.
-
-    The notices are first reduced to one row per (name, type), so a
-    dominant offender costs one partial row per map task before the join.
-    """
-    per_name = prepared.groupBy("offender_name", "infraction_type").agg(
+def name_type_counts(prepared: DataFrame) -> DataFrame:
+    """Notices and fines per (offender name, infraction type): the only
+    detail an offender profile needs, much smaller than the notices."""
+    return prepared.groupBy("offender_name", "infraction_type").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
     )
-    joined = matches.select("term_id", "offender_name").distinct().join(per_name, "offender_name")
+
+
+def profile_from_counts(matches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per term, the notices of its matched names per infraction type, with
+    the term's total notices and total fines on every row."""
+    joined = matches.select("term_id", "offender_name").distinct().join(counts, "offender_name")
     per_type = joined.groupBy("term_id", "infraction_type").agg(F.sum("n").alias("notices"), F.sum("amt").alias("amt"))
     w = Window.partitionBy("term_id")
     with_totals = per_type.select(
@@ -242,3 +243,13 @@ def offender_profile(matches: DataFrame, prepared: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amt").over(w), F.lit(0)).cast("decimal(28,2)").alias("term_amount"),
     )
     return with_totals.where(F.col("infraction_type").isNotNull())
+
+
+def offender_profile(matches: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Per term, notices of its matched names counted per infraction type,
+    with the term's total notices and total fines on every row.
+
+    The notices are first reduced to one row per (name, type), so a
+    dominant offender costs one partial row per map task before the join.
+    """
+    return profile_from_counts(matches, name_type_counts(prepared))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentinela import schema
 from sentinela.operators import matching
 from sentinela.plans.common import prepared
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_table, reliable_checkpoint
 
 
 def match_names_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,9 @@ def match_names_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    notices = prepared(spark, data_dir)
-    matches = matching.match_names_fuzzy(read_table(spark, data_dir, schema.SEARCH_TERMS), notices.select("offender_name"))
-    return matching.offender_profile(matches, notices)
+    """Profiles of the fuzzy matches of every search term. The notices are
+    reduced once to per-(name, type) counts, which feed both the name
+    search and the profile."""
+    counts = reliable_checkpoint(matching.name_type_counts(prepared(spark, data_dir)))
+    matches = matching.match_names_fuzzy(read_table(spark, data_dir, schema.SEARCH_TERMS), counts.select("offender_name"))
+    return matching.profile_from_counts(matches, counts)
