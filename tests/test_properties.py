@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.dates import parse_issue_time
 from sentinela.functions.documents import doc_type_by_digits, mask_document
 from sentinela.functions.numbers import parse_decimal_comma, repair_amount
+from sentinela.functions.text import title_runs
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 amount_text = st.one_of(
@@ -113,3 +114,12 @@ def test_masking_never_leaves_a_personal_id(spark, values):
     assert again == masked
     kinds = run(spark, masked, doc_type_by_digits)
     assert all(k != "CPF" for k in kinds)
+
+
+words = st.text(alphabet="abcçãéíóúâêôàüñAÁÉÇÃÕ'-. 0123456789", max_size=24)
+
+
+@SETTINGS
+@given(st.lists(words, min_size=1, max_size=40))
+def test_title_runs_equals_python_title(spark, values):
+    assert run(spark, values, title_runs) == [v.title() for v in values]
