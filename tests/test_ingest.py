@@ -147,3 +147,30 @@ def test_split_parse_on_landed_archives(spark):
     whole = ingest.run_extraction(spark, folder, split_bytes=1 << 40).records
     split = ingest.run_extraction(spark, folder, split_bytes=2000).records
     assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+@pytest.mark.parametrize("encoding, sep", [("utf-8", ";"), ("iso-8859-1", ","), ("utf-8", "\t")])
+def test_round_trip_of_stored_notices_through_an_archive(spark, scratch, encoding, sep):
+    import csv
+    import io
+
+
+    columns = ["NUM_AUTO_INFRACAO", "UF", "TIPO_INFRACAO", "VAL_AUTO_INFRACAO", "NOME_INFRATOR", "DES_AUTO_INFRACAO", "MUNICIPIO"]
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/infraction_notices.parquet").orderBy("id").select(*columns).collect()
+    buf = io.StringIO(newline="")
+    writer = csv.writer(buf, delimiter=sep, quotechar='"', lineterminator="\r\n")
+    writer.writerow(columns)
+    for row in source:
+        writer.writerow(["" if v is None else v for v in row])
+    content = buf.getvalue().encode(encoding, errors="replace")
+    folder = write_archive_folder(spark, scratch, members=[(1, "z.zip", "notices_2024.csv", 0, content)])
+    got = ingest.run_extraction(spark, folder).records.orderBy("record_no").select(*columns).collect()
+
+    def expect(v):
+        if v is None or v in ("", "N/A"):
+            return None
+        return v.encode(encoding, errors="replace").decode(encoding)
+
+    assert len(got) == len(source)
+    for g, s in zip(got, source):
+        assert tuple(g) == tuple(expect(v) for v in s)
