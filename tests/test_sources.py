@@ -75,3 +75,16 @@ def test_running_offsets_match_python_prefix_sums(spark):
     assert empty.count() == 0
     positions = [r.position for r in global_positions(df.select("archive", "idx"), ["archive", "idx"]).orderBy("archive", "idx").collect()]
     assert positions == list(range(1, 501))
+
+
+def test_replace_table_publishes_new_versions(spark, scratch):
+    root = f"{scratch}/table"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    second = spark.createDataFrame([(3, "c")], "id bigint, v string")
+    assert snapshot.replace_table(spark, first, root) == 2
+    v1 = snapshot.current_version(spark, root)
+    assert snapshot.replace_table(spark, second, root) == 1
+    v2 = snapshot.current_version(spark, root)
+    assert v1 != v2
+    assert [tuple(r) for r in snapshot.read_current(spark, root).collect()] == [(3, "c")]
+    assert spark.read.parquet(f"{root}/{v1}").count() == 2
