@@ -10,7 +10,6 @@ place, and nothing written earlier is ever removed.
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -149,19 +148,21 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 def _switch(spark: SparkSession, root: str, version: str) -> None:
     """Point readers at ``version``: write a new pointer file under a hidden
-    name, then rename it to a time-ordered name that sorts after every
-    earlier pointer. A rename to a new name is atomic on HDFS-like stores,
-    and no earlier file is touched."""
-    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
-    fs, final = _fs(spark, f"{root}/{POINTER}-{stamp}")
-    _, staged = _fs(spark, f"{root}/.{POINTER}-{stamp}.tmp")
+    name, then rename it to the next sequence number after the newest
+    pointer. A rename to a new name is atomic on HDFS-like stores and fails
+    if another publisher took that number first; no earlier file is
+    touched."""
+    names = _pointers(spark, root)
+    seq = int(names[-1].split("-")[1]) + 1 if names else 1
+    fs, final = _fs(spark, f"{root}/{POINTER}-{seq:012d}")
+    _, staged = _fs(spark, f"{root}/.{POINTER}-{seq:012d}-{uuid.uuid4().hex}.tmp")
     out = fs.create(staged, False)
     try:
         out.write(bytearray(json.dumps({"version": version}).encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(staged, final):
-        raise LoadError(f"could not publish pointer {final}")
+    if fs.exists(final) or not fs.rename(staged, final):
+        raise LoadError(f"another publisher took pointer {final}; version {version} was not switched in")
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, expected_rows: int | None = None) -> tuple[str, int]:
