@@ -1,0 +1,16 @@
+"""Cutting lineage between the steps of a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sentinela.sources.tables import fresh_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the cluster's shared checkpoint folder
+    and read it back, so that later steps, and tasks run anew after an
+    executor is lost, read files instead of repeating the work."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
