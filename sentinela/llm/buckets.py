@@ -10,11 +10,13 @@ comparisons.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.llm.bitmaps import bit_of, bitmap, is_set
 from sentinela.llm.components import connected_components
 from sentinela.llm.storage import stored
 
@@ -32,8 +34,21 @@ def group_similar(
     the second step new entries in smaller buckets. Returns (id, component) of
     items with a link."""
     entry = F.struct("rank", "size", "id")
-    shared = entries.groupBy("bucket").agg(F.min(entry).alias("first"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "bucket").select("bucket", "first", entry.alias("entry")), "entries")
+    # Most buckets hold one item only. A bit map of the others keeps their
+    # entries from being shuffled.
+    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("bucket")
+    shared = stored(shared, "buckets")
+    bits = bitmap(shared.select(bit_of(F.col("bucket"), is_hash=True).alias("bit")))
+
+    def in_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_set(bits, batch.column(4).to_numpy()))).select(["bucket", "rank", "size", "id"])
+
+    rows = entries.select("bucket", F.col("rank").cast("int"), F.col("size").cast("int"), "id", bit_of(F.col("bucket"), is_hash=True).alias("bit"))
+    rows = rows.mapInArrow(in_shared, "bucket long, rank int, size int, id long").join(shared, "bucket", "left_semi")
+    rows = stored(rows.distinct(), "entries")
+    first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
+    entries = rows.select("bucket", entry.alias("entry")).join(first, "bucket")
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
         rows = rows.where((F.col(a)["id"] != F.col(b)["id"]) & may_link(F.col(a), F.col(b)))

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.llm.bitmaps import bit_of, bitmap, is_set
 from sentinela.llm.buckets import group_similar
 from sentinela.llm.storage import stored
 from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_column, shingles, signed, slices
 
 FREQUENT = 1 << 20  # entries of the table of frequent shingles; only their order depends on it
-FILTER_BITS = 1 << 25
+BINS = 128  # shingles are counted by this many ranges of their hashes
 
 
 def _sets(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +49,8 @@ def _frequent(source: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: the size of its set, a digest of the whole set, and its
-    prefix with a hash of it."""
+    """Per document: the size of its set, a digest of the whole set, its
+    prefix with a hash of it, and how many shingles fall in each bin."""
     keys, counts = _frequent(source, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,34 +69,23 @@ def _signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
                 whole.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest() if b > a else None)
                 heads.append(int.from_bytes(hashlib.blake2b(prefix.tobytes(), digest_size=8).digest(), "little", signed=True))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
+            bins = np.bincount(np.repeat(np.arange(len(n)), n) * BINS + (values >> np.uint64(57)).astype(np.int64), minlength=len(n) * BINS)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(n.astype(np.int64)), pa.array(whole, pa.binary()), pa.array(heads, pa.int64()),
-                list_column(signed(np.concatenate(prefixes)), ends),
-            ], ["doc_id", "n", "whole", "head", "prefix"])
+                list_column(signed(np.concatenate(prefixes)), ends), list_column(bins.astype(np.int32), np.arange(len(n) + 1) * BINS),
+            ], ["doc_id", "n", "whole", "head", "prefix", "bins"])
 
-    return stored(source.mapInArrow(sign, "doc_id long, n long, whole binary, head long, prefix array<long>"), "signatures")
-
-
-def id_filter(ids: DataFrame, by_value: bool = False) -> np.ndarray:
-    """A bit map of fixed size in which the ids' hashes are set (or the ids
-    themselves, if they are hashes), so that a scan can pass over most other
-    rows without a join."""
-    bit = F.pmod(F.col("id") if by_value else F.xxhash64("id"), F.lit(FILTER_BITS))
-    words = ids.groupBy(F.floor(bit / 32).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return out
+    return stored(source.mapInArrow(sign, "doc_id long, n long, whole binary, head long, prefix array<long>, bins array<int>"), "signatures")
 
 
 def _sets_of(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """(id, shingles) of the documents in ``ids``, and of a few others."""
-    wanted = id_filter(ids)
-    marked = source.withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+    wanted = bitmap(ids.select(bit_of(F.col("id")).alias("bit")))
+    marked = source.withColumn("bit", bit_of(F.col("doc_id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            chosen = batch.filter(pa.array((wanted[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 == 1))
+            chosen = batch.filter(pa.array(is_set(wanted, batch.column(2).to_numpy())))
             for part in slices(iter([chosen]), "text"):
                 values, rows = _sets(part, size)
                 yield pa.RecordBatch.from_arrays([part.column(0), list_column(signed(values), rows)], ["id", "shingles"])
@@ -148,6 +138,13 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, percent: int =
     entries = prefixes.select("id", F.col("n").alias("size"), F.posexplode("prefix").alias("rank", "bucket"))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        # Two sets share no more than the smaller count in each bin, which
+        # rules out most pairs before whole sets are compared.
+        one, two = (signed_rows.select(F.col("doc_id").alias(c), F.col("bins").alias(f"_{c}")) for c in "ab")
+        most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
+        shared = most(F.zip_with("_a", "_b", lambda x, y: F.least(x, y)))
+        near = pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (most("_a") + most("_b") - shared))
+        pairs = stored(near.select("a", "b"), "near-pairs")
         sets = stored(_sets_of(source, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle_words), "sets")
         one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
         two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b"))

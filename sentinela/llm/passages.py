@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.llm.bitmaps import BITS, bit_of, bitmap, is_set
 from sentinela.llm.buckets import group_similar
 from sentinela.llm.components import connected_components
-from sentinela.llm.jaccard_join import FILTER_BITS, id_filter, may_meet, prefix_entries
+from sentinela.llm.jaccard_join import may_meet, prefix_entries
 from sentinela.llm.storage import stored
 from sentinela.llm.words import SPACED, Words, hash_words, list_column, mix, signed, slices
 
@@ -100,19 +101,17 @@ def _all_paragraphs(source: DataFrame, keys: int) -> DataFrame:
 
 def _shingles_of(source: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, shingles) of the ``wanted`` paragraphs (id, doc_id)."""
-    bits = id_filter(wanted.select(F.col("doc_id").alias("id")))
-    marked = source.withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    ids = id_filter(wanted.select("id"), by_value=True)
+    texts = bitmap(wanted.select(bit_of(F.col("doc_id")).alias("bit")))
+    ids = bitmap(wanted.select(bit_of(F.col("id"), is_hash=True).alias("bit")))
+    marked = source.withColumn("bit", bit_of(F.col("doc_id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            chosen = batch.filter(pa.array((bits[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 == 1))
+            chosen = batch.filter(pa.array(is_set(texts, batch.column(2).to_numpy())))
             for part in slices(iter([chosen]), "text"):
                 words = hash_words(part.column(1), SPACED)
                 begin, whole, _, shingle = _paragraphs(words, 1)
-                bit = (whole % np.uint64(FILTER_BITS)).astype(np.int64)
-                take = np.flatnonzero((ids[bit // 32] >> (bit % 32).astype(np.uint32)) & 1)
+                take = np.flatnonzero(is_set(ids, (whole % np.uint64(BITS)).astype(np.int64)))
                 ends = np.append(begin[1:], len(words.hashes))
                 found = [np.unique(shingle[begin[i]: ends[i]]) for i in take]
                 found = [f[f != _TOP] for f in found]
@@ -144,9 +143,9 @@ def remove_repeats(
     paragraphs = _all_paragraphs(source, keys)
     # Equal paragraphs are one from here on.
     distinct = stored(paragraphs.groupBy("id").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("n").alias("size"), F.min("keys").alias("keys")
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     ), "distinct")
-    entries = distinct.select("id", "size", F.lit(0).alias("rank"), F.posexplode("keys").alias("band", "key"))
+    entries = paragraphs.select("id", F.col("n").alias("size"), F.lit(0).alias("rank"), F.posexplode("keys").alias("band", "key"))
     entries = entries.select(F.xxhash64("band", "key").alias("bucket"), "rank", "size", "id")
 
     def sets_of(ids: DataFrame) -> DataFrame:
