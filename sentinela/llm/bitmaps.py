@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 25
+BITS = 1 << 23
 
 
 def bit_of(value: Column, is_hash: bool = False) -> Column:
@@ -21,9 +21,9 @@ def bit_of(value: Column, is_hash: bool = False) -> Column:
 def bitmap(bits: DataFrame) -> np.ndarray:
     """A map with the bits in column ``bit`` set."""
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 32).cast("int"))
-    words = bits.groupBy(F.floor(F.col("bit") / 32).alias("at")).agg(F.bit_or(one).alias("word")).toPandas()
+    words = bits.groupBy(F.floor(F.col("bit") / 32).alias("at")).agg(F.bit_or(one).alias("word")).toArrow()
     out = np.zeros(BITS // 32, np.uint32)
-    out[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64).astype(np.uint32)
+    out[words["at"].to_numpy()] = words["word"].to_numpy().astype(np.uint32)
     return out
 
 

@@ -23,7 +23,7 @@ from sentinela.llm.buckets import group_similar
 from sentinela.llm.storage import stored
 from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_column, shingles, signed, slices
 
-FREQUENT = 1 << 20  # entries of the table of frequent shingles; only their order depends on it
+FREQUENT = 1 << 18  # entries of the table of frequent shingles; only their order depends on it
 BINS = 128  # shingles are counted by this many ranges of their hashes
 
 
@@ -42,10 +42,10 @@ def _frequent(source: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(signed(found[n > 2])), pa.array(n[n > 2].astype(np.int64))], ["shingle", "n"])
 
     counts = source.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    keys = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    keys = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy(np.int64)[order]
+    return keys[order], top["n"].to_numpy()[order]
 
 
 def _signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
