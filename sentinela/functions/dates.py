@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.text import col_of, strip_ws
 
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss'.
-ISSUE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISSUE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_issue_time(c: Column | str, strip: bool = True) -> Column:

@@ -10,9 +10,9 @@ from sentinela.functions.text import col_of, strip_ws
 AMOUNT_TYPE = "decimal(18,2)"
 
 # An optional minus, digits, and optionally a point followed by digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An optional minus and digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_decimal_comma(c: Column | str, dtype: str = AMOUNT_TYPE, strip: bool = False) -> Column:
@@ -38,7 +38,7 @@ def parse_integer_code(c: Column | str, dtype: str = "bigint") -> Column:
 def digits_only_code(c: Column | str) -> Column:
     """A code column as bigint when it holds digits only."""
     s = col_of(c)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def repair_amount(c: Column | str) -> Column:

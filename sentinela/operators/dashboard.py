@@ -32,7 +32,9 @@ def request_filters(requests: DataFrame) -> DataFrame:
     each listed year in advanced mode, nothing for other modes. Months
     outside 1-12 can match no notice and are dropped.
     """
-    states = F.array_sort(F.array_distinct(F.array_compact("states")))
+    named = F.array_sort(F.array_distinct(F.array_compact("states")))
+    # A list of nulls names no state; the blank one stands for that, since no notice has it.
+    states = F.when((F.size("states") > 0) & (F.size(named) == 0), F.array(F.lit(""))).otherwise(named)
     whole_years = F.flatten(
         F.transform(F.array_compact("years"), lambda y: F.sequence(y * 100 + 1, y * 100 + 12))
     )

@@ -104,9 +104,6 @@ def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
     folded ``n`` (both non-empty).
     """
     names = names.withColumn("_sorted", sorted_words(F.col("n")))
-    keys = _name_keys(names, "n", with_sorted=True)
-    freq = keys.groupBy("form", "gram").agg(F.count(F.lit(1)).alias("freq"))
-
     t = F.col("t")
     st = sorted_words(t)
     length = F.length(t)
@@ -127,13 +124,7 @@ def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
         (F.col("ks") * Q + 1).alias("need"), F.size(grams(F.col("st"), Q)).alias("have"),
     )
     enough = (F.col("have") >= F.col("need"))
-    picked = _rarest(
-        contain.unionByName(edit.where(enough).drop("have"), allowMissingColumns=False).unionByName(
-            sort_edit.where(enough).drop("have")
-        ),
-        freq,
-        "need",
-    )
+    term_grams = contain.unionByName(edit.where(enough).drop("have")).unionByName(sort_edit.where(enough).drop("have"))
     short_of_grams = edit.where(~enough).select("term_id").unionByName(sort_edit.where(~enough).select("term_id")).distinct()
     # Names whose length allows 10 x edits <= longer length, in integers.
     lo = F.floor((F.col("len") * 9 + 9) / 10).cast("int")
@@ -143,7 +134,11 @@ def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
         F.lit("len").alias("form"),
         F.explode(F.transform(F.sequence(lo, hi), lambda x: x.cast("string"))).alias("gram"),
     )
-    wanted = picked.unionByName(band)
+    # Grams that no term has are dropped before anything is counted or shuffled.
+    used = term_grams.select("form", "gram").unionByName(band.select("form", "gram")).distinct()
+    keys = _name_keys(names, "n", with_sorted=True).join(used, ["form", "gram"], "left_semi")
+    freq = keys.groupBy("form", "gram").agg(F.count(F.lit(1)).alias("freq"))
+    wanted = _rarest(term_grams, freq, "need").unionByName(band)
     return wanted.join(keys, ["form", "gram"]).select("term_id", "name_key").distinct()
 
 
@@ -198,15 +193,18 @@ def match_names_substring(terms: DataFrame, prepared: DataFrame, k: int = 5) ->
     )
     t = F.lower(F.col("term"))
     term_rows = terms.where(F.col("term").isNotNull()).select("term_id", t.alias("lt"))
-    name_keys = gram_rows(names, "offender_name", {"n": ("low", (1, 2, Q))}).select("offender_name", "gram")
-    freq = name_keys.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     term_grams = term_rows.where(F.length("lt") > 0).select(
         "term_id", F.explode(F.when(F.length("lt") >= Q, grams(F.col("lt"), Q)).otherwise(F.array(F.col("lt")))).alias("gram")
     )
+    # Grams that no term has are dropped before anything is counted or shuffled.
+    name_keys = gram_rows(names, "offender_name", {"n": ("low", (1, 2, Q))}).select("offender_name", "gram")
+    name_keys = name_keys.join(term_grams.select("gram").distinct(), "gram", "left_semi")
+    freq = name_keys.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     rated = term_grams.join(freq, "gram", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     w = Window.partitionBy("term_id").orderBy("freq", "gram")
     rarest = rated.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("term_id", "gram")
-    by_gram = rarest.join(name_keys, "gram").select("term_id", "offender_name")
+    # A name may hold the gram more than once.
+    by_gram = rarest.join(name_keys, "gram").select("term_id", "offender_name").distinct()
     candidates = by_gram.join(term_rows, "term_id").join(names, "offender_name").where(F.instr(F.col("low"), F.col("lt")) > 0)
     matched = candidates.select("term_id", "offender_name", "first_seen")
     order = [F.asc("first_seen"), F.asc("offender_name")]

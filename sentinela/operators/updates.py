@@ -87,6 +87,17 @@ def base_from_curated(curated: DataFrame) -> DataFrame:
     )
 
 
+def take_loaded(state: DataFrame, curated: DataFrame) -> DataFrame:
+    """A merged table brought up to date with newly loaded notices: those it
+    lacks are added, and notices without a change take their loaded values.
+    Changed and deleted notices stay as the change feed left them."""
+    changed = state.where(F.col("last_change_id").isNotNull()).select(*STATE_COLUMNS)
+    loaded = base_from_curated(curated).select(*STATE_COLUMNS)
+    known = loaded.select("notice_no").unionByName(changed.select("notice_no")).distinct()
+    gone = state.select(*STATE_COLUMNS).join(known, "notice_no", "left_anti").select(*STATE_COLUMNS)
+    return changed.unionByName(loaded.join(changed.select("notice_no"), "notice_no", "left_anti").select(*STATE_COLUMNS)).unionByName(gone)
+
+
 def upsert(state: DataFrame, won: DataFrame) -> DataFrame:
     """Apply winning changes to a merged table that keeps tombstones.
 

@@ -14,12 +14,13 @@ from sentinela.streaming import archive_ingest, notice_updates
 
 def apply_updates(spark: SparkSession, root: str, curated_notices: DataFrame, feed: DataFrame) -> str:
     """Upsert a change feed into the merged notice table kept under ``root``
-    (started from the curated notices on first use) and publish the result
-    as its new version. Returns the version name."""
+    and publish the result as its new version. The table starts from the
+    curated notices and takes in newly loaded ones on every run. Returns the
+    version name."""
     if snapshot.current_version(spark, root) is None:
         state = updates.base_from_curated(curated_notices)
     else:
-        state = snapshot.read_current(spark, root)
+        state = updates.take_loaded(snapshot.read_current(spark, root), curated_notices)
     merged = updates.upsert(state, updates.winners(updates.change_rows(feed)))
     version, _ = snapshot.publish_snapshot(spark, merged, root)
     return version

@@ -33,21 +33,24 @@ class LoadRun:
 
 
 def run_extraction(
-    spark: SparkSession, data_dir: str, years=LOAD_YEARS, split_bytes: int = archives.SPLIT_BYTES
+    spark: SparkSession, data_dir: str, years=LOAD_YEARS, split_bytes: int = archives.SPLIT_BYTES,
+    more_columns: tuple[str, ...] = (),
 ) -> LoadRun:
     """Parse the chosen members once and write the raw notice table, the
     quarantine of overlong records and the member and archive reports.
 
     Members above ``split_bytes`` are cut into record-aligned pieces that
     are parsed in parallel; each stage is checkpointed so it runs once.
+    ``more_columns`` are read besides the usual ones.
     """
+    parsed_columns = tuple(dict.fromkeys((*archives.ALL_EXTRACT_COLUMNS, *more_columns)))
     members = read_table(spark, data_dir, schema.ARCHIVES)
-    stage = archives.parse_members(archives.chosen_content(members, years), split_bytes=split_bytes)
+    stage = archives.parse_members(archives.chosen_content(members, years), parsed_columns, split_bytes=split_bytes)
     with session_settings(spark, archives.PARSE_SETTINGS):
         parsed = reliable_checkpoint(stage)
         if archives.has_chunks(parsed):
-            parsed = reliable_checkpoint(archives.parse_large_members(parsed))
-    ext = archives.extract(parsed, members)
+            parsed = reliable_checkpoint(archives.parse_large_members(parsed, parsed_columns))
+    ext = archives.extract(parsed, members, tuple(dict.fromkeys((*schema.EXTRACT_COLUMNS, *more_columns))))
     root = fresh_dir(spark, "extract")
     ext.records.write.parquet(f"{root}/raw_notices")
     ext.quarantine.write.parquet(f"{root}/quarantine")
@@ -125,23 +128,19 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str | None = None
     stays and the refresh reports 0 rows loaded.
     """
     root = root or fresh_dir(spark, "snapshots")
-    run = run_extraction(spark, data_dir)
+    load_targets = target_names(spark, data_dir)
+    run = run_extraction(spark, data_dir, more_columns=tuple(load_targets))
     offered = run.records.count()
     # Metadata only: the distinct header names and the target column list.
     seen = run.members.where(F.col("member_status") == "parsed").select(F.explode("header").alias("c")).distinct()
     present = {r.c for r in seen.collect()}
-    carried = [c for c in schema.EXTRACT_COLUMNS if c in present]
-    targets = [
-        r.column_name
-        for r in read_table(spark, data_dir, schema.TARGET_COLUMNS).orderBy("ordinal").select("column_name").collect()
-    ]
-    load_targets = [c for c in targets if c not in schema.MANAGED_COLUMNS]
+    carried = [c for c in load_targets if c in present]
     extra = sorted(present - set(load_targets))
     missing = [c for c in load_targets if c not in present]
     try:
         if offered == 0:
             raise snapshot.LoadError("no record was read; the current snapshot is kept")
-        conformed = snapshot.conform_schema(run.records.select("ingest_seq", *schema.EXTRACT_COLUMNS), targets, present=carried)
+        conformed = snapshot.conform_schema(run.records.select("ingest_seq", *load_targets), load_targets, present=carried)
         clean = snapshot.coerce_codes(snapshot.normalize_cells(conformed.frame, conformed.kept))
         version, loaded = snapshot.publish_snapshot(spark, clean, root, expected_rows=offered)
         return Refresh(root, version, offered, loaded, snapshot.read_current(spark, root), extra, missing)

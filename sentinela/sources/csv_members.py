@@ -40,7 +40,13 @@ def decode(content: bytes) -> tuple[str, str]:
         return content.decode("iso-8859-1"), "ISO-8859-1"
 
 
+# Polygons and free text exceed the csv module's limit of 131,072 characters a
+# cell. The limit belongs to the process, so each parse sets it in its worker.
+CELL_LIMIT = 2**31 - 1
+
+
 def reader(text: str, sep: str) -> Iterator[list[str]]:
+    csv.field_size_limit(CELL_LIMIT)
     return csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=False)
 
 
@@ -109,6 +115,7 @@ def split_member(content: bytes, encoding: str, sep: str, split_bytes: int):
     (first byte, end byte, first record number, records kept before it),
     and the member's kept and overlong record counts.
     """
+    csv.field_size_limit(CELL_LIMIT)
     lines = content.splitlines(keepends=True)
     ends = [0]
     for line in lines:
@@ -179,10 +186,11 @@ def parse_wide(
                 del text
                 header, pieces, kept, overlong = split_member(content, encoding, sep, split_bytes)
                 for idx, (lo, hi, first_record, kept_before) in enumerate(pieces):
-                    out.append(dict(
+                    # A frame of its own, so that no more than one piece waits.
+                    yield pd.DataFrame([dict(
                         meta, kind=CHUNK, chunk_idx=idx, record_no=first_record, kept_no=kept_before,
                         encoding=encoding, separator=sep, header=list(header), body=content[lo:hi],
-                    ))
+                    )])
                 out.append(_member_row(
                     meta, PARSED, encoding=encoding, separator=sep, header=list(header), records=kept, overlong=overlong,
                 ))

@@ -16,27 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 VIEW = "notices"
 _SELECT = re.compile(r"^\s*select\b", re.IGNORECASE)
-_COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
+# Literals and quoted names first, so that comment marks inside them stay text.
+_QUOTED_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 
 class RefusedStatement(ValueError):
     """A statement other than a single SELECT."""
 
 
-def check_select(query: str) -> str:
-    text = _COMMENT.sub(" ", query).strip().rstrip(";").strip()
+def check_select(query: str) -> None:
+    """Refuse anything but one SELECT. The check reads a copy without
+    comments and literals; the statement itself is never changed."""
+    text = _QUOTED_OR_COMMENT.sub(lambda m: "''" if m[1] else " ", query).strip().rstrip(";").strip()
     if not _SELECT.match(text):
         raise RefusedStatement("only SELECT statements are accepted")
-    if ";" in re.sub(r"'(?:[^']|'')*'", "''", text):
+    if ";" in text:
         raise RefusedStatement("only one statement is accepted")
-    return text
 
 
 def run_sql(spark: SparkSession, notices: DataFrame, query: str, view: str = VIEW) -> DataFrame:
     """Run one SELECT against ``notices`` registered as the view ``view``."""
-    text = check_select(query)
+    check_select(query)
     notices.createOrReplaceTempView(view)
-    return spark.sql(text)
+    return spark.sql(query)
 
 
 def describe_view(notices: DataFrame) -> DataFrame:
