@@ -236,3 +236,53 @@ def municipality_trend(curated: DataFrame) -> DataFrame:
         previous.alias("previous_notices"),
         (F.col("notices") - previous).alias("change"),
     )
+
+
+def heat_map_grid(curated: DataFrame, cells_per_degree: int = 4) -> DataFrame:
+    """Notices and fines per map cell, named by its south-west corner.
+    Notices without coordinates on the globe are left out."""
+    kept = curated.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    corner = lambda c: (F.floor(F.col(c) * cells_per_degree) / cells_per_degree).cast("decimal(5,2)").alias(f"cell_{c}")
+    return kept.groupBy(corner("lat"), corner("lon")).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(_sum_amount(), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
+    )
+
+
+def enforcement_cube(curated: DataFrame) -> DataFrame:
+    """Notices, fines and yearly growth in fines per year, split by state, by
+    infraction type, by both and by neither. ``by_state`` and ``by_type`` tell
+    a subtotal from the group of a null state or type."""
+    keys = ["state", "infraction_type"]
+    groups = curated.where(F.col("year").isNotNull()).groupingSets(
+        [["year"], ["year", "state"], ["year", "infraction_type"], ["year", *keys]], "year", *keys
+    ).agg(
+        (F.grouping("state") == 0).alias("by_state"),
+        (F.grouping("infraction_type") == 0).alias("by_type"),
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(_sum_amount(), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
+    )
+    # At most one row per year and group reaches this window.
+    w = Window.partitionBy("by_state", "by_type", *keys).orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("total_amount").over(w))
+    growth = F.lit(100.0) * (F.col("total_amount") - previous).cast("double") / previous.cast("double")
+    return groups.select(
+        "year", "by_state", "state", "by_type", "infraction_type", "notices", "total_amount",
+        F.when(previous > 0, growth).alias("amount_growth"),
+    )
+
+
+def type_mix_by_state(curated: DataFrame) -> DataFrame:
+    """Each infraction type's share of its state's notices and positive fines."""
+    kept = curated.where(F.col("state").isNotNull() & F.col("infraction_type").isNotNull())
+    fines = F.sum(F.when(F.col("amount") > 0, F.col("amount"))).cast(TOTAL_TYPE)
+    mix = kept.groupBy("state", "infraction_type").agg(
+        F.count(F.lit(1)).alias("notices"), F.coalesce(fines, F.lit(0).cast(TOTAL_TYPE)).alias("total_amount")
+    )
+    all_fines = total_over("total_amount", ["state"]).cast("double")
+    return mix.select(
+        "state", "infraction_type", "notices",
+        (F.lit(100.0) * F.col("notices") / total_over("notices", ["state"])).alias("notice_share"),
+        "total_amount",
+        F.when(all_fines > 0, F.lit(100.0) * F.col("total_amount").cast("double") / all_fines).alias("fine_share"),
+    )

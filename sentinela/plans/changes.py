@@ -39,6 +39,12 @@ def merge_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_notices(spark, root)
 
 
+def notice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every notice, to report as of any past date."""
+    feed = read_table(spark, data_dir, schema.UPDATES)
+    return updates.notice_versions(curated(spark, data_dir), updates.change_rows(feed))
+
+
 def stream_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change-feed stream over everything available, then read the
     merged notice table it keeps."""

@@ -469,14 +469,15 @@ DASHBOARD_PANELS_BATCH_SQL = _with_curated(
 
 # ------------------------------------------------------------ change feed
 
-MERGE_NOTICE_UPDATES_SQL = _with_curated(
-    f""",
-ch AS (
+_CHANGES = f"""ch AS (
   SELECT {_blank_null('NUM_AUTO_INFRACAO')} AS notice_no, change_id, changed_at, TP_ULT_ALTERACAO AS change_type,
     {_blank_null('DES_STATUS_FORMULARIO')} AS status, {_decimal(_blank_null('VAL_AUTO_INFRACAO'))} AS amount,
     {_blank_null('GRAVIDADE_INFRACAO')} AS severity, {_blank_null('SIT_CANCELADO')} AS cancelled
   FROM notice_updates
-),
+)"""
+MERGE_NOTICE_UPDATES_SQL = _with_curated(
+    f""",
+{_CHANGES},
 w AS (
   SELECT * FROM ch WHERE notice_no IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY notice_no ORDER BY changed_at DESC, change_id DESC) = 1
@@ -719,6 +720,68 @@ OFFENDER_PROFILE_SQL = _with_prepared(
 )
 
 # Every reference statement, by job name.
+HEAT_MAP_GRID_SQL = _with_curated(
+    "SELECT CAST(floor(lat * 4) / 4 AS DECIMAL(5,2)) AS cell_lat, CAST(floor(lon * 4) / 4 AS DECIMAL(5,2)) AS cell_lon, "
+    "count(*) AS notices, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount "
+    "FROM curated WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY 1, 2"
+)
+
+ENFORCEMENT_CUBE_SQL = _with_curated(
+    """,
+g AS (
+  SELECT year, grouping(state) = 0 AS by_state, state, grouping(infraction_type) = 0 AS by_type, infraction_type,
+    count(*) AS notices, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+  FROM curated WHERE year IS NOT NULL
+  GROUP BY GROUPING SETS ((year), (year, state), (year, infraction_type), (year, state, infraction_type))
+)
+SELECT g.*, CASE WHEN p.total_amount > 0 THEN
+    CAST(100 AS DOUBLE) * CAST(g.total_amount - p.total_amount AS DOUBLE) / CAST(p.total_amount AS DOUBLE) END AS amount_growth
+FROM g LEFT JOIN g p ON p.year = g.year - 1 AND p.by_state = g.by_state AND p.by_type = g.by_type
+  AND p.state IS NOT DISTINCT FROM g.state AND p.infraction_type IS NOT DISTINCT FROM g.infraction_type"""
+)
+
+TYPE_MIX_BY_STATE_SQL = _with_curated(
+    """,
+g AS (
+  SELECT state, infraction_type, count(*) AS notices,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS total_amount
+  FROM curated WHERE state IS NOT NULL AND infraction_type IS NOT NULL GROUP BY ALL
+),
+s AS (SELECT state, sum(notices) AS n, CAST(sum(total_amount) AS DOUBLE) AS fines FROM g GROUP BY state)
+SELECT state, infraction_type, notices, CAST(100 AS DOUBLE) * notices / n AS notice_share, total_amount,
+  CASE WHEN fines > 0 THEN CAST(100 AS DOUBLE) * CAST(total_amount AS DOUBLE) / fines END AS fine_share
+FROM g JOIN s USING (state)"""
+)
+
+NOTICE_VERSIONS_SQL = _with_curated(
+    f""",
+{_CHANGES},
+one AS (
+  SELECT * FROM ch WHERE notice_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY notice_no, changed_at ORDER BY change_id DESC) = 1
+),
+v AS (
+  SELECT notice_no, 0 AS step, CAST(NULL AS TIMESTAMP) AS valid_from, CAST(NULL AS BIGINT) AS change_id, '' AS change_type,
+    status, amount, severity, cancelled FROM curated
+  UNION ALL
+  SELECT notice_no, 1, CAST(changed_at AS TIMESTAMP), change_id, coalesce(change_type, ''), status, amount, severity, cancelled FROM one
+),
+t AS (SELECT *, lead(valid_from) OVER (PARTITION BY notice_no ORDER BY step, valid_from NULLS FIRST) AS valid_to FROM v)
+SELECT notice_no, CAST(row_number() OVER (PARTITION BY notice_no ORDER BY step, valid_from NULLS FIRST) AS INTEGER) AS version,
+  valid_from, valid_to, change_id, status, amount, severity, cancelled
+FROM t WHERE change_type <> 'EXCLUSAO'"""
+)
+
+_VIEW_TYPES = (
+    "notice_no string", "source_id bigint", "issued_at timestamp_ntz", "year int", "month int", "amount decimal(18,2)",
+    "state string", "municipality_code bigint", "municipality string", "infraction_type string", "severity string",
+    "status string", "offender_name string", "offender_doc string", "doc_type string", "lat double", "lon double",
+)
+DESCRIBE_NOTICE_VIEW_SQL = _with_curated("\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c.split()[0]}' AS column_name, '{c.split()[1]}' AS data_type, count({c.split()[0]}) AS filled FROM curated"
+    for i, c in enumerate(_VIEW_TYPES, 1)
+))
+
 REFERENCE_SQL = {
     "curate_notices": CURATE_NOTICES_SQL,
     "prepare_notices": PREPARE_NOTICES_SQL,
@@ -781,4 +844,9 @@ REFERENCE_SQL = {
     "offender_profile": OFFENDER_PROFILE_SQL,
     # The stream's final table is, by definition, the batch upsert's.
     "stream_notice_updates": MERGE_NOTICE_UPDATES_SQL,
+    "notice_versions": NOTICE_VERSIONS_SQL,
+    "heat_map_grid": HEAT_MAP_GRID_SQL,
+    "enforcement_cube": ENFORCEMENT_CUBE_SQL,
+    "type_mix_by_state": TYPE_MIX_BY_STATE_SQL,
+    "describe_notice_view": DESCRIBE_NOTICE_VIEW_SQL,
 }

@@ -31,6 +31,11 @@ def run_sql(spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY) -> D
     return sql.run_sql(spark, curated(spark, data_dir, extra=False), query)
 
 
+def describe_notice_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a SELECT over the curated notices can use."""
+    return sql.describe_view(curated(spark, data_dir, extra=False))
+
+
 def offender_report(notices: DataFrame, k: int = 10) -> DataFrame:
     """The top offenders by positive fines, ready to publish: names
     title-cased and cut, personal tax ids masked, totals as text."""

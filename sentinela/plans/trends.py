@@ -38,3 +38,18 @@ def update_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def offender_recidivism(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly offenders are fined again."""
     return offenders.offender_recidivism(curated(spark, data_dir), within_days=365)
+
+
+def heat_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices and fines per quarter-degree map cell."""
+    return reports.heat_map_grid(curated(spark, data_dir), cells_per_degree=4)
+
+
+def enforcement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices, fines and growth per year, state and type, with subtotals."""
+    return reports.enforcement_cube(curated(spark, data_dir))
+
+
+def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each state's notices and fines divide over infraction types."""
+    return reports.type_mix_by_state(curated(spark, data_dir))

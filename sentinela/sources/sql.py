@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VIEW = "notices"
 _SELECT = re.compile(r"^\s*select\b", re.IGNORECASE)
@@ -42,7 +43,15 @@ def run_sql(spark: SparkSession, notices: DataFrame, query: str, view: str = VIE
 
 
 def describe_view(notices: DataFrame) -> DataFrame:
-    """Column names and types of the view, for users writing queries."""
-    spark = notices.sparkSession
-    rows = [(f.name, f.dataType.simpleString()) for f in notices.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    """One row per column of the view, for users writing queries: its place
+    from 1, name, type, and how many notices have a value in it."""
+    fields = notices.schema.fields
+    counts = notices.agg(*[F.count(F.col(f.name)).alias(f.name) for f in fields])
+    rows = [
+        F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f.name).alias("filled"),
+        )
+        for i, f in enumerate(fields, 1)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
