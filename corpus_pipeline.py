@@ -28,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of nearly equal ones: that of smallest id.
-    Rows of one id are one document; those without an id all stay."""
-    copies = link_documents(docs).where("doc_id <> component_id").select("doc_id")
+    """One document of each group of nearly equal ones, which share at least 80%
+    of their runs of five words: that of smallest id. Rows of one id are one
+    document; those without an id all stay."""
+    copies = link_documents(docs, shingle_words=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -22,3 +22,11 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
     assert cut.columns == docs.columns and {(r["doc_id"], r["text"]) for r in cut.collect()} == want
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_a_copy_with_text_added_is_a_near_duplicate(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(5000)}" for _ in range(95)]
+    rows = [(1, " ".join(words[:80])), (2, " ".join(words)), (3, " ".join(words[40:] + words[:20]))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
