@@ -5,8 +5,9 @@ only: line ends, sentence ends and, in text without either, words with a
 certain hash. A passage copied into other surroundings is therefore cut the
 same way there. Paragraphs that collide in a MinHash band are compared by the
 exact Jaccard similarity of their five-word shingles and clustered by
-components. The document with the smallest id keeps its copy; in the others,
-runs of repeated paragraphs of some length go.
+components. Passages copied word for word are found to their true ends,
+wherever they stand in a paragraph. The document with the smallest id keeps its
+copy; in the others, runs of repeated text of some length go.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sentinela.llm.bitmaps import BITS, bit_of, bitmap, is_set
 from sentinela.llm.buckets import group_similar
 from sentinela.llm.components import connected_components
 from sentinela.llm.jaccard_join import may_meet, prefix_entries
+from sentinela.llm.shared_runs import shared_runs
 from sentinela.llm.storage import stored
 from sentinela.llm.words import SPACED, Words, hash_words, list_column, mix, signed, slices
 
@@ -134,9 +136,9 @@ def remove_repeats(
     it shares removed passages with, directly or through others (its own, if
     it shares none).
 
-    A passage is a run of repeated paragraphs with at least
-    ``shortest_passage`` words in all. Repeats inside one document stay. Null
-    and empty texts stay as they are.
+    A passage is a run of at least ``shortest_passage`` words made up of
+    repeated paragraphs and of words copied exactly. Repeats inside one
+    document stay. Null and empty texts stay as they are.
     """
     source = documents.select("doc_id", "text")
     keys = bands(similarity, recall)
@@ -166,10 +168,10 @@ def remove_repeats(
     repeated = places.join(owners.select("component", "owner"), "component").select("id", "owner")
     found = paragraphs.drop("keys").join(repeated, "id").where("doc_id <> owner")
 
-    part = F.struct("word", "n", "start", "end", "owner")
-    cuts = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
-    cuts = stored(cuts.select("doc_id", _long_runs(F.col("parts"), shortest_passage).alias("cuts")).where(F.size("cuts") > 0), "cuts")
-    shared = cuts.select(F.col("doc_id").alias("a"), F.explode("cuts.owner").alias("b"))
+    columns = ["doc_id", "word", "n", "start", "end", "owner"]
+    parts = found.select(columns).unionByName(shared_runs(source, shortest_passage))
+    cuts = stored(_long_runs(parts, shortest_passage), "cuts")
+    shared = cuts.select(F.col("doc_id").alias("a"), F.explode("owners").alias("b"))
     classes = connected_components(shared).select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"))
     edits = cuts.join(classes, "doc_id", "full")
     return documents.select("doc_id", "text", *keep).join(edits, "doc_id", "left").select(
@@ -179,16 +181,36 @@ def remove_repeats(
     )
 
 
-def _long_runs(parts: Column, shortest: int) -> Column:
-    """Join paragraphs that follow each other; keep runs of enough words."""
-    empty = F.slice(parts, 1, 0)
+def _long_runs(parts: DataFrame, shortest: int) -> DataFrame:
+    """Join the parts of each document that touch or overlap and keep runs of
+    enough words: (doc_id, cuts, owners), the latter of the parts in each run
+    that are long enough by themselves or, without such, of all."""
 
-    def add(done: Column, p: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["word"].alias("word"), (last["n"] + p["n"]).alias("n"), last["start"].alias("start"), p["end"].alias("end"), F.least(last["owner"], p["owner"]).alias("owner"))
-        return F.when(last["word"] + last["n"] == p["word"], F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(done, F.array(p)))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+            word, n, start, end, owner = (a.to_numpy().astype(np.int64) for a in batch.column(1).flatten().flatten())
+            order = np.lexsort((word, row))
+            word, n, start, end, owner = (a[order] for a in (word, n, start, end, owner))
+            stop = (row << 32) + word + n
+            begin = np.flatnonzero(np.append(True, (row[1:] << 32) + word[1:] > np.maximum.accumulate(stop)[:-1]))
+            length = np.maximum.reduceat(word + n, begin) - word[begin]
+            take = length >= shortest
+            runs = pa.StructArray.from_arrays([
+                pa.array(a[take].astype(np.int32)) for a in (length, start[begin], np.maximum.reduceat(end, begin))
+            ], ["n", "start", "end"])
+            in_run = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(row)))
+            alone = n >= shortest
+            inside = take[in_run] & (alone | ~np.logical_or.reduceat(alone, begin)[in_run])
+            offsets = lambda rows: np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=batch.num_rows))))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.ListArray.from_arrays(pa.array(offsets(row[begin][take]).astype(np.int32)), runs), list_column(owner[inside], offsets(row[inside])),
+            ], ["doc_id", "cuts", "owners"])
 
-    return F.filter(F.aggregate(parts, empty, add), lambda run: run["n"] >= shortest)
+    rows = parts.groupBy("doc_id").agg(F.collect_list(F.struct("word", "n", "start", "end", "owner")).alias("parts"))
+    return rows.mapInArrow(join, "doc_id long, cuts array<struct<n:int,start:int,end:int>>, owners array<long>").where(F.size("cuts") > 0)
 
 
 def _without(text: Column, cuts: Column) -> Column:

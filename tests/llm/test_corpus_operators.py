@@ -132,6 +132,22 @@ def test_repeated_passages_stay_once(spark, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("between", [" ", "\n"])
+def test_short_exact_copies_go_to_their_true_ends(spark, between):
+    rng = random.Random(12)
+    plain = lambda n: " ".join(f"é{rng.randrange(10**6)}" for _ in range(n))
+    rows, want = [], {}
+    for i in range(0, 90, 3):
+        passage = plain(52)
+        before, after = plain(70), plain(rng.randrange(30, 60))
+        # The first document has a part of the passage only.
+        rows += [(i, f"{plain(30)} {' '.join(passage.split()[10:40])} {plain(30)}"), (i + 1, f"{plain(20)} {passage} {plain(9)}")]
+        rows.append((i + 2, f"{before}{between}{passage}{between}{after}"))
+        want |= {i: (rows[-3][1], 0, i), i + 1: (rows[-2][1], 0, i + 1), i + 2: (f"{before}{between}{after}", 52, i + 1)}
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), similarity=0.99).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_words"], r["class_id"]) for r in found} == want
+
+
 def test_mix_comes_near_its_targets(spark, documents, nothing):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randrange(1, 60), "abc"[min(2, i % 7)], None, None) for i in range(700)] + [(900, None, None, None, None), (901, "x y", None, None, None)]
