@@ -176,6 +176,23 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_blocks_reach_pages_through_links_to_unlisted_addresses(spark):
+    link = '<link rel="canonical" href="{}">'
+    move = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        ("https://example.org/a", link.format("/es/1"), "block"),
+        ("https://example.org/b/c", link.format("../es/2"), "block"),
+        ("https://other.net/d", move.format("//example.org/es/3?a=1&amp;b=2"), "block"),
+        ("https://other.net/e", move.format("https://example.org&#47;es&#x2F;4"), "block"),
+        ("https://other.net/f", link.format("/es/5"), "allow"),
+        ("https://other.net/g", link.format("mailto:x@example.org/es/6"), "allow"),
+        ("https://other.net/h", None, "allow"),
+    ]
+    pages = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(rows)], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("example.org", "/es/", "block")], "host string, path string, verdict string")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()} == {i: v for i, (_, _, v) in enumerate(rows)}
+
+
 def test_only_the_longest_conversations_are_rendered(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
