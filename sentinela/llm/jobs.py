@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.llm.centroids import cluster_vectors
 from sentinela.llm.chats import render_conversations
 from sentinela.llm.decontaminate import find_benchmark, is_contaminated, words_hit
 from sentinela.llm.html_text import extract_text
 from sentinela.llm.jaccard_join import link_documents
+from sentinela.llm.licences import find_licences
 from sentinela.llm.mixing import plan_mix
 from sentinela.llm.nearest import nearest
 from sentinela.llm.passages import remove_repeats
@@ -103,3 +105,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group around one of eight centroids."""
+    members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    named = clusters.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+    return members.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences and rights notices each document holds."""
+    starts, base = F.col("phrases.start"), F.array_sort(F.array_distinct("phrases.label"))
+    return find_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), F.col("certainty").alias("score"),
+    )
