@@ -1,15 +1,4 @@
-"""Applying the notice change feed to the curated notices (upsert).
-
-Per notice the winning change is the one with the greatest ``changed_at``,
-ties to the greatest ``change_id``. Picking it is an order-insensitive
-maximum, so it does not matter in which order or batch split changes
-arrive, and a delivery repeated as an identical row cannot change the
-winner. The maximum is a partial aggregate: a notice changed very often
-sends one partial row per map task, not all its changes, to one reducer.
-
-Deletions are kept as tombstones in the winners (``deleted``), so an older
-change that arrives late can never bring a deleted notice back.
-"""
+"""Reading the notice change feed: cleaned changes and the history they make."""
 
 from __future__ import annotations
 
@@ -20,7 +9,6 @@ from sentinela.functions.numbers import parse_decimal_comma
 from sentinela.functions.text import blank_to_null
 
 DELETE = "EXCLUSAO"
-MERGED_COLUMNS = ("notice_no", "status", "amount", "severity", "cancelled", "last_change_id", "last_changed_at")
 
 
 def change_rows(updates: DataFrame) -> DataFrame:
@@ -37,103 +25,6 @@ def change_rows(updates: DataFrame) -> DataFrame:
     ).where(F.col("notice_no").isNotNull())
 
 
-def _latest(prefix: str = "w") -> F.Column:
-    return F.max(
-        F.struct(
-            F.col("changed_at"), F.col("change_id"), F.col("change_type"), F.col("status"),
-            F.col("amount"), F.col("severity"), F.col("cancelled"),
-        )
-    ).alias(prefix)
-
-
-def winners(changes: DataFrame) -> DataFrame:
-    """The winning change per notice, with a deletion flag."""
-    best = changes.groupBy("notice_no").agg(_latest())
-    return best.select(
-        "notice_no",
-        F.col("w.changed_at").alias("last_changed_at"),
-        F.col("w.change_id").alias("last_change_id"),
-        (F.col("w.change_type") == DELETE).alias("deleted"),
-        F.col("w.status").alias("status"),
-        F.col("w.amount").alias("amount"),
-        F.col("w.severity").alias("severity"),
-        F.col("w.cancelled").alias("cancelled"),
-    )
-
-
-def combine_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The newer of two winner tables, per notice (used to fold batches)."""
-    both = a.unionByName(b)
-    best = both.groupBy("notice_no").agg(
-        F.max(
-            F.struct(
-                "last_changed_at", "last_change_id", "deleted", "status", "amount", "severity", "cancelled"
-            )
-        ).alias("w")
-    )
-    return best.select("notice_no", "w.*")
-
-
-STATE_COLUMNS = MERGED_COLUMNS + ("deleted",)
-
-
-def base_from_curated(curated: DataFrame) -> DataFrame:
-    """The merged-table form of curated notices: no change applied yet."""
-    return curated.select(
-        "notice_no", "status", "amount", "severity", "cancelled",
-        F.lit(None).cast("bigint").alias("last_change_id"),
-        F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-        F.lit(False).alias("deleted"),
-    )
-
-
-def take_loaded(state: DataFrame, curated: DataFrame) -> DataFrame:
-    """A merged table brought up to date with newly loaded notices: those it
-    lacks are added, and notices without a change take their loaded values.
-    Changed and deleted notices stay as the change feed left them."""
-    changed = state.where(F.col("last_change_id").isNotNull()).select(*STATE_COLUMNS)
-    loaded = base_from_curated(curated).select(*STATE_COLUMNS)
-    known = loaded.select("notice_no").unionByName(changed.select("notice_no")).distinct()
-    gone = state.select(*STATE_COLUMNS).join(known, "notice_no", "left_anti").select(*STATE_COLUMNS)
-    return changed.unionByName(loaded.join(changed.select("notice_no"), "notice_no", "left_anti").select(*STATE_COLUMNS)).unionByName(gone)
-
-
-def upsert(state: DataFrame, won: DataFrame) -> DataFrame:
-    """Apply winning changes to a merged table that keeps tombstones.
-
-    A change replaces a row only when it is newer, by (changed_at,
-    change_id), than the change the row already carries; so applying a feed
-    twice, or an older feed after a newer one, changes nothing. Deletions
-    stay as rows with ``deleted`` set.
-    """
-    cur = state.select(*[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS])
-    new = won.select(*[F.col(c).alias(f"w_{c}") for c in STATE_COLUMNS])
-    joined = cur.join(new, F.col("s_notice_no") == F.col("w_notice_no"), "full_outer")
-    held = F.struct(F.col("s_last_changed_at"), F.col("s_last_change_id"))
-    incoming = F.struct(F.col("w_last_changed_at"), F.col("w_last_change_id"))
-    newer = F.col("w_notice_no").isNotNull() & (
-        F.col("s_notice_no").isNull() | F.col("s_last_change_id").isNull() | (incoming > held)
-    )
-    return joined.select(*[
-        F.when(newer, F.col(f"w_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in STATE_COLUMNS
-    ])
-
-
-def visible(state: DataFrame) -> DataFrame:
-    """The merged notices readers see: tombstones left out."""
-    return state.where(~F.coalesce(F.col("deleted"), F.lit(False))).select(*MERGED_COLUMNS)
-
-
-def merge_notice_updates(curated: DataFrame, won: DataFrame) -> DataFrame:
-    """Upsert the winners into the curated notices.
-
-    Notices with a winning change take its values (a null new value sets
-    null); deleted notices disappear; winners for unknown notices add rows;
-    notices without changes keep their curated values.
-    """
-    return visible(upsert(base_from_curated(curated), won))
-
-
 def notice_versions(curated: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state a notice has been in, each with the time it holds for.
 

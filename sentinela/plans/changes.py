@@ -3,40 +3,64 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentinela import schema
-from sentinela.operators import updates
+from sentinela.operators import merged, updates
+from sentinela.operators.curate import curate_notices
 from sentinela.plans.common import curated
-from sentinela.sources import archives, snapshot
+from sentinela.plans.ingest import run_extraction
+from sentinela.sources import archives
 from sentinela.sources.tables import fresh_dir, read_table, session_settings
 from sentinela.streaming import archive_ingest, notice_updates
 
 
-def apply_updates(spark: SparkSession, root: str, curated_notices: DataFrame, feed: DataFrame) -> str:
-    """Upsert a change feed into the merged notice table kept under ``root``
-    and publish the result as its new version. The table starts from the
-    curated notices and takes in newly loaded ones on every run. Returns the
-    version name."""
-    if snapshot.current_version(spark, root) is None:
-        state = updates.base_from_curated(curated_notices)
-    else:
-        state = updates.take_loaded(snapshot.read_current(spark, root), curated_notices)
-    merged = updates.upsert(state, updates.winners(updates.change_rows(feed)))
-    version, _ = snapshot.publish_snapshot(spark, merged, root)
-    return version
+def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged.changed_rows(updates.change_rows(read_table(spark, data_dir, schema.UPDATES)))
 
 
-def merged_notices(spark: SparkSession, root: str) -> DataFrame:
-    """The merged notices readers see (deletions left out)."""
-    return updates.visible(snapshot.read_current(spark, root))
+def archived_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices of the standard archive load, each by its first record."""
+    records = run_extraction(spark, data_dir).records
+    return merged.archive_rows(curate_notices(records.withColumn("id", F.struct("archive_name", "member_index", "member_id", "record_no"))))
 
 
 def merge_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated notices with the whole change feed upserted into a merged
     notice table, as readers see it."""
     root = fresh_dir(spark, "merged-notices")
-    apply_updates(spark, root, curated(spark, data_dir), read_table(spark, data_dir, schema.UPDATES))
-    return merged_notices(spark, root)
+    merged.merge_into(spark, root, merged.stored_rows(curated(spark, data_dir)), feed_changes(spark, data_dir))
+    return merged.merged_notices(spark, root).select(*merged.MERGED_COLUMNS)
+
+
+def sync_merged_notices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The merged notice table under ``root`` (a new one by default), brought up
+    to date with the stored notices, the landed archives and the change feed."""
+    root = root or fresh_dir(spark, "merged-notices")
+    merged.merge_into(
+        spark, root, merged.stored_rows(curated(spark, data_dir)), archived_notices(spark, data_dir), feed_changes(spark, data_dir)
+    )
+    return merged.merged_notices(spark, root)
+
+
+def _streamed(spark: SparkSession, data_dir: str) -> str:
+    """Load the stored notices into a merged table, run the change feed into it
+    as a stream until everything available is read, and return its folder."""
+    work = notice_updates.new_work(spark)
+    merged.merge_into(spark, work.table, merged.stored_rows(curated(spark, data_dir)))
+    notice_updates.start(spark, data_dir, work).awaitTermination()
+    return work.table
+
+
+def stream_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged notice table that the streamed change feed keeps current."""
+    return merged.merged_notices(spark, _streamed(spark, data_dir)).select(*merged.MERGED_COLUMNS)
+
+
+def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices, fines and municipalities per state, kept current while the
+    change feed streams in."""
+    return merged.headline_metrics(spark, _streamed(spark, data_dir))
 
 
 def notice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +69,6 @@ def notice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.notice_versions(curated(spark, data_dir), updates.change_rows(feed))
 
 
-def stream_notice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the change-feed stream over everything available, then read the
-    merged notice table it keeps."""
-    work = notice_updates.new_work(spark)
-    query = notice_updates.start(spark, data_dir, work, available_now=True)
-    query.awaitTermination()
-    return notice_updates.merged_notices(spark, curated(spark, data_dir), work)
-
-
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive ingest stream over everything landed, then read the
     raw notice table it appended to."""

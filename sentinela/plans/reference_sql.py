@@ -492,6 +492,12 @@ FROM curated c FULL OUTER JOIN w ON c.notice_no = w.notice_no
 WHERE coalesce(w.change_type, '') <> 'EXCLUSAO'"""
 )
 
+STREAM_LIVE_METRICS_SQL = f"""
+WITH m AS ({MERGE_NOTICE_UPDATES_SQL}), c AS ({CURATE_NOTICES_SQL})
+SELECT c.state, count(*) AS notices, CAST(coalesce(sum(m.amount), 0) AS DECIMAL(28,2)) AS total_amount,
+  count(DISTINCT c.municipality_code) AS municipalities
+FROM m LEFT JOIN c ON m.notice_no = c.notice_no GROUP BY c.state"""
+
 # ---------------------------------------------------------- more stored rows
 
 _REPAIR = rf"regexp_replace({_strip('VAL_AUTO_INFRACAO')}, 'R\$|€|£|\s', '', 'g')"
@@ -844,6 +850,7 @@ REFERENCE_SQL = {
     "offender_profile": OFFENDER_PROFILE_SQL,
     # The stream's final table is, by definition, the batch upsert's.
     "stream_notice_updates": MERGE_NOTICE_UPDATES_SQL,
+    "stream_live_metrics": STREAM_LIVE_METRICS_SQL,
     "notice_versions": NOTICE_VERSIONS_SQL,
     "heat_map_grid": HEAT_MAP_GRID_SQL,
     "enforcement_cube": ENFORCEMENT_CUBE_SQL,

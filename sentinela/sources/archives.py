@@ -195,7 +195,7 @@ def extract(parsed: DataFrame, members: DataFrame, columns: Sequence[str] = EXTR
             "ingest_seq", (F.col("_offset") + F.col("kept_no")).cast("bigint")
         )
         meta.append("ingest_seq")
-    records = records.select(*meta, "archive_name", "member_name", *columns)
+    records = records.select(*meta, "archive_name", "member_name", "member_index", *columns)
     quarantine = parsed.where(F.col("kind") == csv_members.OVERLONG).select(
         "member_id", "archive_name", "member_name", "record_no", "fields"
     )

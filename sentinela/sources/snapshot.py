@@ -122,9 +122,8 @@ def _pointers(spark: SparkSession, root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().startswith(POINTER + "-"))
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The version folder readers use now (named by the newest pointer
-    file), or None before the first load."""
+def newest_pointer(spark: SparkSession, root: str) -> dict | None:
+    """What the newest pointer file says, or None before the first load."""
     names = _pointers(spark, root)
     if not names:
         return None
@@ -134,11 +133,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
         )
-        return json.loads(reader.readLine())["version"]
+        return json.loads(reader.readLine())
     finally:
         stream.close()
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The version folder readers use now, or None before the first load."""
+    content = newest_pointer(spark, root)
+    return content["version"] if content else None
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
@@ -146,8 +151,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{version}")
 
 
-def _switch(spark: SparkSession, root: str, version: str) -> None:
-    """Point readers at ``version``: write a new pointer file under a hidden
+def publish_pointer(spark: SparkSession, root: str, content: dict) -> None:
+    """Point readers at a new version: write a new pointer file under a hidden
     name, then rename it to the next sequence number after the newest
     pointer. A rename to a new name is atomic on HDFS-like stores and fails
     if another publisher took that number first; no earlier file is
@@ -158,11 +163,11 @@ def _switch(spark: SparkSession, root: str, version: str) -> None:
     _, staged = _fs(spark, f"{root}/.{POINTER}-{seq:012d}-{uuid.uuid4().hex}.tmp")
     out = fs.create(staged, False)
     try:
-        out.write(bytearray(json.dumps({"version": version}).encode("utf-8")))
+        out.write(bytearray(json.dumps(content).encode("utf-8")))
     finally:
         out.close()
     if fs.exists(final) or not fs.rename(staged, final):
-        raise LoadError(f"another publisher took pointer {final}; version {version} was not switched in")
+        raise LoadError(f"another publisher took pointer {final}; nothing was switched in")
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, expected_rows: int | None = None) -> tuple[str, int]:
@@ -178,7 +183,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, expected_row
     written = spark.read.parquet(path).count()
     if expected_rows is not None and written != expected_rows:
         raise LoadError(f"snapshot {version} holds {written} rows, expected {expected_rows}")
-    _switch(spark, root, version)
+    publish_pointer(spark, root, {"version": version})
     return version, written
 
 

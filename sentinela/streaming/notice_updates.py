@@ -1,123 +1,44 @@
 """Keeping the merged notice table current from the change feed, as a stream.
 
-The stream keeps, in Spark's state store, the winning change of every notice
-(a streaming ``max`` over (changed_at, change_id)). Because the maximum does
-not depend on arrival order, late changes are never dropped and never
-overwrite newer ones, and no watermark is needed: the state is one row per
-notice, the size of the table itself. Each micro-batch emits the notices
-whose winner changed and writes them to a new attempt folder under its
-batch id; a batch that already has a committed attempt is not written
-again, and readers take one committed attempt per batch, so a restart after
-a failure applies nothing twice and nothing written is overwritten. The
-merged table is the curated notices upserted with the latest winner per
-notice.
+Each micro-batch is merged into the stored table. The table itself knows the
+newest change of every notice, so no state grows in the stream, late changes
+are never dropped and never overwrite newer ones, and a batch that runs again
+after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sentinela import schema
-from sentinela.operators import updates
+from sentinela.operators.merged import changed_rows, merge_into
+from sentinela.operators.updates import change_rows
 from sentinela.sources.tables import fresh_dir, stream_table
 
-WINNER_COLUMNS = ("notice_no", "last_changed_at", "last_change_id", "deleted", "status", "amount", "severity", "cancelled")
-
 
 @dataclass
 class UpdateStream:
-    checkpoint: str
-    winners_path: str
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    """Where a stream keeps its progress and the table it merges into."""
 
+    checkpoint: str
+    table: str
 
-def committed_attempts(spark: SparkSession, winners_path: str) -> list[str]:
-    """One committed attempt folder per batch (the first by name that holds
-    a _SUCCESS marker)."""
-    fs, base = _fs(spark, winners_path)
-    if not fs.exists(base):
-        return []
-    chosen = []
-    for batch in sorted(st.getPath().toString() for st in fs.listStatus(base) if st.isDirectory()):
-        _, bpath = _fs(spark, batch)
-        attempts = sorted(st.getPath().toString() for st in fs.listStatus(bpath) if st.isDirectory())
-        done = [a for a in attempts if fs.exists(_fs(spark, f"{a}/_SUCCESS")[1])]
-        if done:
-            chosen.append(done[0])
-    return chosen
 
+def new_work(spark: SparkSession) -> UpdateStream:
+    root = fresh_dir(spark, "notice-updates")
+    return UpdateStream(f"{root}/checkpoint", f"{root}/table")
 
-def _write_batch(winners_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = f"{winners_path}/batch_id={batch_id:012d}"
-        fs, fpath = _fs(spark, folder)
-        if fs.exists(fpath):
-            for st in fs.listStatus(fpath):
-                if fs.exists(_fs(spark, f"{st.getPath().toString()}/_SUCCESS")[1]):
-                    return
-        flat = batch.select("notice_no", "w.*").select(*WINNER_COLUMNS)
-        flat.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
 
-    return write
+def start(spark: SparkSession, data_dir: str, work: UpdateStream, available_now: bool = True, max_files_per_trigger=None) -> StreamingQuery:
+    """Start (or resume) the change-feed stream; returns the running query."""
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into(batch.sparkSession, work.table, changed_rows(change_rows(batch)))
 
-def start(spark: SparkSession, data_dir: str, work: UpdateStream, available_now: bool = True, max_files_per_trigger=None):
-    """Start (or resume) the change-feed stream; returns the running query."""
     feed = stream_table(spark, data_dir, schema.UPDATES, max_files_per_trigger)
-    changes = updates.change_rows(feed).withColumn("deleted", F.col("change_type") == updates.DELETE)
-    latest = changes.groupBy("notice_no").agg(
-        F.max(
-            F.struct("changed_at", "change_id", "deleted", "status", "amount", "severity", "cancelled")
-        ).alias("w")
-    )
-    renamed = latest.select(
-        "notice_no",
-        F.struct(
-            F.col("w.changed_at").alias("last_changed_at"),
-            F.col("w.change_id").alias("last_change_id"),
-            F.col("w.deleted").alias("deleted"),
-            F.col("w.status").alias("status"),
-            F.col("w.amount").alias("amount"),
-            F.col("w.severity").alias("severity"),
-            F.col("w.cancelled").alias("cancelled"),
-        ).alias("w"),
-    )
-    writer = (
-        renamed.writeStream.outputMode("update")
-        .option("checkpointLocation", work.checkpoint)
-        .foreachBatch(_write_batch(work.winners_path))
-    )
+    writer = feed.writeStream.option("checkpointLocation", work.checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def latest_winners(spark: SparkSession, work: UpdateStream) -> DataFrame:
-    """The newest winner per notice over all committed batches."""
-    paths = committed_attempts(spark, work.winners_path)
-    if not paths:
-        empty = "notice_no string, last_changed_at timestamp_ntz, last_change_id bigint, deleted boolean, status string, amount decimal(18,2), severity string, cancelled string"
-        return spark.createDataFrame([], empty)
-    logged = spark.read.parquet(*paths)
-    best = logged.groupBy("notice_no").agg(
-        F.max(F.struct(*WINNER_COLUMNS[1:])).alias("w")
-    )
-    return best.select("notice_no", "w.*")
-
-
-def merged_notices(spark: SparkSession, curated: DataFrame, work: UpdateStream) -> DataFrame:
-    return updates.merge_notice_updates(curated, latest_winners(spark, work))
-
-
-def new_work(spark: SparkSession) -> UpdateStream:
-    root = fresh_dir(spark, "notice-updates")
-    return UpdateStream(f"{root}/checkpoint", f"{root}/winners")

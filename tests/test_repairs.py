@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentinela.functions.numbers import parse_decimal_comma
-from sentinela.operators import updates
 from sentinela.operators.dashboard import request_filters
 from sentinela.operators.matching import match_names_substring
 from sentinela.plans import ingest
@@ -74,15 +73,3 @@ def test_a_state_list_of_nulls_names_no_state(spark):
     rows = spark.createDataFrame([(1, [None], "simple", [2024], []), (2, [], "simple", [2024], []), (3, ["PA", None], "simple", [2024], [])], kind)
     found = {r["request_id"]: r["states"] for r in request_filters(rows).collect()}
     assert found == {1: [""], 2: [], 3: ["PA"]}
-
-
-def test_merged_table_takes_in_later_loads(spark):
-    kind = "notice_no string, status string, amount decimal(18,2), severity string, cancelled string"
-    first = spark.createDataFrame([("a", "old", None, None, None), ("b", "old", None, None, None), ("d", "old", None, None, None)], kind)
-    won = spark.createDataFrame([("b", 1, "ALTERACAO"), ("d", 2, "EXCLUSAO")], "notice_no string, change_id long, change_type string")
-    won = won.select("notice_no", "change_id", F.lit("2025-01-01").cast("timestamp_ntz").alias("changed_at"), "change_type", F.lit("changed").alias("status"),
-                     F.lit(None).cast("decimal(18,2)").alias("amount"), F.lit(None).cast("string").alias("severity"), F.lit(None).cast("string").alias("cancelled"))
-    state = updates.upsert(updates.base_from_curated(first), updates.winners(won))
-    second = spark.createDataFrame([(n, "new", None, None, None) for n in "abcd"], kind)
-    rows = updates.visible(updates.take_loaded(state, second)).select("notice_no", "status").collect()
-    assert sorted(map(tuple, rows)) == [("a", "new"), ("b", "changed"), ("c", "new")]
