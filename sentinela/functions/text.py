@@ -90,3 +90,9 @@ def fold_for_search(c: Column | str) -> Column:
     bare = F.regexp_replace(F.translate(lowered, _ACCENTED, _BASES), r"\p{M}+", "")
     spaced = F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " ")
     return F.regexp_replace(spaced, r"^ +| +$", "")
+
+
+def fold_name(c: Column | str) -> Column:
+    """A name without case, accents and repeated white space."""
+    bare = F.regexp_replace(F.translate(F.lower(col_of(c)), _ACCENTED, _BASES), r"\p{M}+", "")
+    return F.regexp_replace(bare, rf"(?U){_WS}+", " ")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import schema
-from sentinela.sources import archives, snapshot
+from sentinela.operators.table_diff import diff_tables
+from sentinela.sources import archives, csv_members, snapshot
 from sentinela.sources.tables import fresh_dir, read_table, reliable_checkpoint, session_settings
 
 LOAD_YEARS = (2024, 2025)
@@ -70,18 +71,36 @@ def load_archive_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_extraction(spark, data_dir).records.select(*EXTRACT_OUTPUT)
 
 
-def read_csv_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV member read with a fixed ';' separator, as long-form cells."""
+@dataclass
+class TolerantRead:
+    """Cells of the members, and per member how many records were dropped."""
+
+    cells: DataFrame
+    dropped: DataFrame
+
+
+def read_members_tolerant(spark: SparkSession, data_dir: str) -> TolerantRead:
+    """Read every CSV member with a fixed ';' separator. One parse writes both
+    the cells and the count of over-long records that it dropped."""
     members = read_table(spark, data_dir, schema.ARCHIVES).where(archives.is_csv_name())
-    cells = archives.parse_members_long(members, ";")
-    return cells.where(F.col("kind") == "record").select("member_id", "record_no", "col_pos", "column_name", "value")
+    path = f"{fresh_dir(spark, 'tolerant-read')}/cells"
+    with session_settings(spark, archives.PARSE_SETTINGS):
+        archives.parse_members_long(members, ";").write.partitionBy("kind").parquet(path)
+    parsed = spark.read.schema(archives.LONG_SCHEMA).parquet(path)
+    return TolerantRead(
+        parsed.where("kind = 'record'").select("member_id", "record_no", "col_pos", "column_name", "value"),
+        parsed.where("kind = 'member'").select("member_id", "member_status", "encoding", "overlong"),
+    )
+
+
+def read_csv_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every CSV member, in long form."""
+    return read_members_tolerant(spark, data_dir).cells
 
 
 def tolerant_dropped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlong records the tolerant read dropped, per member."""
-    members = read_table(spark, data_dir, schema.ARCHIVES).where(archives.is_csv_name())
-    cells = archives.parse_members_long(members, ";")
-    return cells.where(F.col("kind") == "member").select("member_id", "member_status", "encoding", "overlong")
+    return read_members_tolerant(spark, data_dir).dropped
 
 
 def target_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -156,6 +175,20 @@ def refresh_notice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.snapshot
 
 
+def stored_as_loaded(stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The stored rows with their cells read, cleaned and typed like a load's."""
+    cell = lambda c: F.when(~F.col(c).isin(*csv_members.NULL_TOKENS), F.col(c)).alias(c)
+    return snapshot.coerce_codes(snapshot.normalize_cells(stored.select("id", *map(cell, columns)), columns))
+
+
+def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh changes against the stored table, cell by cell."""
+    new = refresh_notice_snapshot(spark, data_dir)
+    columns = [c for c in new.columns if c != "ingest_seq"]
+    old = stored_as_loaded(read_table(spark, data_dir, schema.NOTICES), columns)
+    return diff_tables(old, new, schema.KEY, "id", "ingest_seq", columns).withColumnRenamed("key", "notice_no")
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records offered, rows loaded and failed, success rate and band."""
     result = refresh_snapshot(spark, data_dir)

@@ -498,6 +498,31 @@ SELECT c.state, count(*) AS notices, CAST(coalesce(sum(m.amount), 0) AS DECIMAL(
   count(DISTINCT c.municipality_code) AS municipalities
 FROM m LEFT JOIN c ON m.notice_no = c.notice_no GROUP BY c.state"""
 
+_DIGITS = "regexp_replace(offender_doc, '[^0-9]', '', 'g')"
+RESOLVE_OFFENDERS_SQL = _with_curated(
+    f""",
+n AS (
+  SELECT *, lower(strip_accents(regexp_replace(offender_name, '\\s+', ' ', 'g'))) AS match,
+    CASE WHEN length({_DIGITS}) IN (11, 14) THEN 'a' || {_DIGITS}
+         WHEN offender_doc IS NOT NULL THEN 'b' || offender_doc || chr(10) || coalesce(match, chr(11)) END AS own
+  FROM curated WHERE offender_name IS NOT NULL OR offender_doc IS NOT NULL
+),
+b AS (SELECT match, min(own) AS bearer FROM n WHERE own IS NOT NULL GROUP BY match HAVING count(DISTINCT own) = 1),
+r AS (
+  SELECT n.*, coalesce(own, bearer, 'c' || n.match) AS who FROM n LEFT JOIN b ON n.match = b.match
+),
+s AS (SELECT who, offender_name, count(*) AS uses FROM r WHERE offender_name IS NOT NULL GROUP BY ALL),
+t AS (SELECT who, offender_name FROM s QUALIFY row_number() OVER (PARTITION BY who ORDER BY uses DESC, offender_name) = 1),
+g AS (
+  SELECT who, min(source_id) AS offender_id, count(DISTINCT offender_name) AS spellings, count(*) AS notices,
+    CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount,
+    min(CASE WHEN who[1] = 'a' THEN {_DIGITS} ELSE offender_doc END) AS document
+  FROM r GROUP BY who
+)
+SELECT offender_id, t.offender_name AS name, {_mask('document')} AS document, spellings, notices, total_amount
+FROM g LEFT JOIN t ON g.who = t.who"""
+)
+
 # ---------------------------------------------------------- more stored rows
 
 _REPAIR = rf"regexp_replace({_strip('VAL_AUTO_INFRACAO')}, 'R\$|€|£|\s', '', 'g')"
@@ -850,6 +875,7 @@ REFERENCE_SQL = {
     "offender_profile": OFFENDER_PROFILE_SQL,
     # The stream's final table is, by definition, the batch upsert's.
     "stream_notice_updates": MERGE_NOTICE_UPDATES_SQL,
+    "resolve_offenders": RESOLVE_OFFENDERS_SQL,
     "stream_live_metrics": STREAM_LIVE_METRICS_SQL,
     "notice_versions": NOTICE_VERSIONS_SQL,
     "heat_map_grid": HEAT_MAP_GRID_SQL,

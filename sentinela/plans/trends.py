@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import offenders, quality, reports
+from sentinela.operators import offenders, quality, register, reports
 from sentinela import schema
 from sentinela.plans.common import curated, raw_notices
 from sentinela.sources.tables import read_table
@@ -53,3 +53,8 @@ def enforcement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's notices and fines divide over infraction types."""
     return reports.type_mix_by_state(curated(spark, data_dir))
+
+
+def resolve_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of offenders over all notices."""
+    return register.resolve_offenders(curated(spark, data_dir))
