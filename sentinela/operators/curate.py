@@ -52,8 +52,10 @@ def keep_first(df: DataFrame, key: str | Column, order_by: str | Column, drop_nu
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
-def curate_notices(raw: DataFrame, extra: bool = True) -> DataFrame:
-    """The typed analysis table, one row per stripped notice number."""
+def curate_notices(raw: DataFrame, extra: bool = True, also: dict[str, str] | None = None) -> DataFrame:
+    """The typed analysis table, one row per stripped notice number. ``also``
+    names further source columns to take along as text, by their new names."""
+    also = also or {}
     clean = raw.select(
         F.col("id").alias("source_id"),
         blank_to_null("NUM_AUTO_INFRACAO").alias("notice_no"),
@@ -70,6 +72,7 @@ def curate_notices(raw: DataFrame, extra: bool = True) -> DataFrame:
         blank_to_null("NUM_LATITUDE_AUTO").alias("_lat_text"),
         blank_to_null("NUM_LONGITUDE_AUTO").alias("_lon_text"),
         blank_to_null("SIT_CANCELADO").alias("cancelled"),
+        *[blank_to_null(source).alias(name) for name, source in also.items()],
     )
     first = keep_first(clean, "notice_no", "source_id", drop_null_key=True)
     issued = parse_issue_time("_issued_text", strip=False)
@@ -93,8 +96,9 @@ def curate_notices(raw: DataFrame, extra: bool = True) -> DataFrame:
         parse_decimal_comma("_lon_text", "double").alias("lon"),
         "cancelled",
         (F.col("_lat_text").isNotNull() & F.col("_lon_text").isNotNull()).alias("has_coordinates"),
+        *also,
     )
-    cols = CURATED_COLUMNS + (CURATED_EXTRA_COLUMNS if extra else ())
+    cols = (*CURATED_COLUMNS, *(CURATED_EXTRA_COLUMNS if extra else ()), *also)
     return typed.select(*cols)
 
 

@@ -175,3 +175,24 @@ def update_latency_report(updates: DataFrame, late_days: int = 1) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
         F.coalesce(F.sum("is_late"), F.lit(0)).cast("bigint").alias("late_events"),
     )
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], percent: int = 1, buckets: int = 4096) -> DataFrame:
+    """Every value that fills at least ``percent`` of the rows of its column.
+
+    Values compare exactly, null being one of them. A first pass counts hash
+    buckets, a fixed number a column. A frequent value makes its bucket frequent,
+    and at most 100 / ``percent`` buckets of a column can be, so the second pass
+    counts the few values in those and the mass of rare ones never moves.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+    cell = lambda i, c, *more: F.struct(F.lit(i).alias("at"), bucket(c).alias("bucket"), *more)
+    total = rows.count()
+    cells = rows.select(F.inline(F.array(*[cell(i, c) for i, c in enumerate(columns)]))).groupBy("at", "bucket").count()
+    full: list[list[int]] = [[] for _ in columns]
+    for r in cells.where(F.col("count") * 100 >= percent * total).collect():
+        full[r["at"]].append(r["bucket"])
+    candidates = F.array(*[F.when(bucket(c).isin(full[i]), cell(i, c, F.col(c).alias("value"))) for i, c in enumerate(columns) if full[i]] or [F.lit(None).cast("struct<at:int,bucket:int,value:string>")])
+    found = rows.select(F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("c")).groupBy("c.at", "c.value").agg(F.count("*").alias("occurrences"))
+    name = F.get(F.array(*[F.lit(c) for c in columns]), F.col("at")).alias("column_name")
+    return found.where(F.col("occurrences") * 100 >= percent * total).select(name, "value", "occurrences", (F.col("occurrences") * 100.0 / total).alias("share"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import schema
-from sentinela.operators import merged, updates
+from sentinela.operators import merged, timeline, updates
 from sentinela.operators.curate import curate_notices
 from sentinela.plans.common import curated
 from sentinela.plans.ingest import run_extraction
@@ -14,6 +16,9 @@ from sentinela.sources import archives
 from sentinela.sources.tables import fresh_dir, read_table, session_settings
 from sentinela.streaming import archive_ingest, notice_updates
 
+# The first and the last day of the status timeline.
+TIMELINE = (dt.date(2025, 1, 1), dt.date(2026, 1, 31))
+
 
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.changed_rows(updates.change_rows(read_table(spark, data_dir, schema.UPDATES)))
@@ -69,6 +74,11 @@ def notice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.notice_versions(curated(spark, data_dir), updates.change_rows(feed))
 
 
+def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog per processing status at the end of each day."""
+    return timeline.status_timeline(notice_versions(spark, data_dir), curated(spark, data_dir), *TIMELINE)
+
+
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive ingest stream over everything landed, then read the
     raw notice table it appended to."""

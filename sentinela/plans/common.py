@@ -17,8 +17,8 @@ def raw_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schema.NOTICES)
 
 
-def curated(spark: SparkSession, data_dir: str, extra: bool = True) -> DataFrame:
-    return curate_notices(raw_notices(spark, data_dir), extra=extra)
+def curated(spark: SparkSession, data_dir: str, extra: bool = True, also: dict[str, str] | None = None) -> DataFrame:
+    return curate_notices(raw_notices(spark, data_dir), extra=extra, also=also)
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:

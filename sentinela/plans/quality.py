@@ -44,3 +44,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(raw_notices(spark, data_dir), n=1000, columns=("id",) + SOURCE_COLUMNS)
+
+
+def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that fills at least 1% of the stored rows in its column."""
+    return quality.frequent_values(raw_notices(spark, data_dir), SOURCE_COLUMNS, percent=1)

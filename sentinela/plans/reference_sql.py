@@ -8,6 +8,8 @@ compute anything in production.
 
 from __future__ import annotations
 
+from sentinela.schema import SOURCE_COLUMNS
+
 # ---------------------------------------------------------------- fragments
 
 
@@ -813,7 +815,69 @@ DESCRIBE_NOTICE_VIEW_SQL = _with_curated("\nUNION ALL\n".join(
     for i, c in enumerate(_VIEW_TYPES, 1)
 ))
 
+STATUS_TIMELINE_SQL = f"""
+WITH v AS ({NOTICE_VERSIONS_SQL}), c AS ({CURATE_NOTICES_SQL}),
+d AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-01-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, v.status, count(*) AS notices, CAST(coalesce(sum(v.amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM v LEFT JOIN c ON v.notice_no = c.notice_no
+JOIN d ON (v.valid_from IS NULL OR CAST(v.valid_from AS DATE) <= d.day) AND (v.valid_to IS NULL OR CAST(v.valid_to AS DATE) > d.day)
+  AND (c.issued_at IS NULL OR CAST(c.issued_at AS DATE) <= d.day)
+GROUP BY ALL"""
+
+REPAIR_STATES_SQL = _with_curated(
+    f""",
+r AS (
+  SELECT notice_no, CASE WHEN upper(state) IN ({_STATES}) THEN upper(state) END AS own, municipality_code AS code,
+    lower(regexp_replace(municipality, '\\s+', ' ', 'g')) AS name FROM curated
+),
+pc AS (SELECT code, own, count(*) AS n FROM r WHERE own IS NOT NULL AND code IS NOT NULL GROUP BY ALL),
+c AS (SELECT code, own FROM pc QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, own) = 1),
+n AS (SELECT name, min(own) AS own FROM r WHERE own IS NOT NULL AND name IS NOT NULL GROUP BY name HAVING count(DISTINCT own) = 1)
+SELECT notice_no, coalesce(r.own, c.own, n.own) AS state,
+  CASE WHEN r.own IS NOT NULL THEN 'given' WHEN c.own IS NOT NULL THEN 'code' WHEN n.own IS NOT NULL THEN 'name' ELSE 'none' END AS source
+FROM r LEFT JOIN c ON r.code = c.code LEFT JOIN n ON r.name = n.name"""
+)
+
+_MENTIONS = "\nUNION ALL\n".join(
+    f"SELECT notice_no, '{plural}' AS unit, regexp_extract(text, '(?i)(?:^|[^0-9.,])((?:[0-9]{{1,3}}(?:\\.[0-9]{{3}})+|[0-9]+)(?:,[0-9]{{1,2}})?)"
+    f"\\s+(?:{plural}|{singular})(?:[^\\pL\\pN_]|$)', 1) AS number FROM said"
+    for plural, singular in (
+        ("hectares", "hectare"), ("metros cúbicos", "metro cúbico"), ("quilos", "quilo"), ("litros", "litro"), ("espécimes", "espécime"),
+    )
+)
+DAMAGE_BY_STATE_SQL = _with_curated(
+    f""",
+said AS (SELECT notice_no, DES_AUTO_INFRACAO AS text FROM kept JOIN infraction_notices ON source_id = id),
+m AS ({_MENTIONS})
+SELECT c.year, c.state, m.unit, count(*) AS notices,
+  CAST(sum(CAST(replace(replace(m.number, '.', ''), ',', '.') AS DECIMAL(28,2))) AS DECIMAL(28,2)) AS quantity
+FROM m JOIN curated c ON m.notice_no = c.notice_no WHERE m.number <> '' GROUP BY ALL"""
+)
+
+FREQUENT_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS value, count(*) AS occurrences, 100.0 * count(*) / (SELECT count(*) FROM infraction_notices) AS share "
+    f"FROM infraction_notices GROUP BY \"{c}\" HAVING 100 * count(*) >= (SELECT count(*) FROM infraction_notices)"
+    for c in SOURCE_COLUMNS
+)
+
+# Exact counts; the job's own are estimates.
+OFFENDER_REACH_EXACT_SQL = _with_curated(
+    """,
+i AS (SELECT *, date_trunc('month', issued_at) AS m FROM curated WHERE issued_at IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(m) FROM i), (SELECT max(m) FROM i), INTERVAL 1 MONTH)) AS DATE) AS month),
+w AS (SELECT d.month, i.* EXCLUDE (month) FROM i JOIN d ON i.m <= d.month AND i.m > d.month - INTERVAL 12 MONTH),
+e AS (SELECT * FROM w WHERE state IS NOT NULL UNION ALL SELECT * REPLACE (NULL AS state) FROM w)
+SELECT state, month, count(*) AS notices,
+  count(DISTINCT CASE WHEN offender_name IS NOT NULL AND offender_doc IS NOT NULL THEN {'n': offender_name, 'd': offender_doc} END) AS offenders,
+  count(DISTINCT municipality_code) AS municipalities
+FROM e GROUP BY state, month"""
+)
+
 REFERENCE_SQL = {
+    "status_timeline": STATUS_TIMELINE_SQL,
+    "repair_states": REPAIR_STATES_SQL,
+    "damage_by_state": DAMAGE_BY_STATE_SQL,
+    "frequent_values": FREQUENT_VALUES_SQL,
     "curate_notices": CURATE_NOTICES_SQL,
     "prepare_notices": PREPARE_NOTICES_SQL,
     "overview_metrics": OVERVIEW_METRICS_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import offenders, quality, register, reports
+from sentinela.operators import evidence, offenders, quality, register, reports, timeline
 from sentinela import schema
 from sentinela.plans.common import curated, raw_notices
 from sentinela.sources.tables import read_table
@@ -58,3 +58,18 @@ def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of offenders over all notices."""
     return register.resolve_offenders(curated(spark, data_dir))
+
+
+def offender_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different offenders and municipalities over every trailing twelve months."""
+    return timeline.offender_reach(curated(spark, data_dir))
+
+
+def repair_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States of all notices, filled in from their municipalities."""
+    return evidence.repair_states(curated(spark, data_dir))
+
+
+def damage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hectares, timber and other damage that descriptions state."""
+    return evidence.damage_by_state(curated(spark, data_dir, also={"description": "DES_AUTO_INFRACAO"}))
