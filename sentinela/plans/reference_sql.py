@@ -860,6 +860,36 @@ FREQUENT_VALUES_SQL = "\nUNION ALL\n".join(
     for c in SOURCE_COLUMNS
 )
 
+REPEAT_AREAS_SQL = _with_curated(
+    r""",
+a AS (
+  SELECT notice_no, issued_at, offender_doc, regexp_extract(DS_WKT, '(?is)^\s*polygon\s*\(\s*\((.*)\)\s*\)\s*$', 1) AS body
+  FROM curated JOIN infraction_notices ON source_id = id WHERE issued_at IS NOT NULL AND DS_WKT ILIKE '%polygon%'
+),
+r AS (SELECT * EXCLUDE (body), unnest(regexp_split_to_array(body, '\)\s*,\s*\(')) AS ring FROM a),
+q AS (SELECT * EXCLUDE (ring), list_transform(string_split(ring, ','), lambda p: string_split(trim(regexp_replace(p, '\s+', ' ', 'g')), ' ')) AS ps FROM r),
+e AS (
+  SELECT notice_no, issued_at, offender_doc, unnest(list_zip(ps[:-2], ps[2:])) AS s FROM q
+),
+s AS (
+  SELECT notice_no, issued_at, offender_doc, CAST(s[1][1] AS DOUBLE) AS x, CAST(s[1][2] AS DOUBLE) AS y,
+    CAST(s[2][1] AS DOUBLE) AS u, CAST(s[2][2] AS DOUBLE) AS v FROM e
+),
+b AS (SELECT notice_no, min(least(x, u)) AS x1, max(greatest(x, u)) AS x2, min(least(y, v)) AS y1, max(greatest(y, v)) AS y2 FROM s GROUP BY notice_no),
+n AS (
+  SELECT b.notice_no, p.notice_no AS other, p.lon, p.lat, p.issued_at AS later, p.offender_doc AS later_doc
+  FROM b JOIN curated p ON p.lon BETWEEN x1 AND x2 AND p.lat BETWEEN y1 AND y2 WHERE p.issued_at IS NOT NULL
+),
+i AS (
+  SELECT n.notice_no, n.other, any_value(n.later) AS later, any_value(n.later_doc) AS later_doc, any_value(s.offender_doc) AS doc
+  FROM n JOIN s ON n.notice_no = s.notice_no AND n.later > s.issued_at
+  GROUP BY n.notice_no, n.other
+  HAVING count(*) FILTER (WHERE (y > lat) <> (v > lat) AND lon < (u - x) * (lat - y) / nullif(v - y, 0) + x) % 2 = 1
+)
+SELECT notice_no, count(*) AS later_notices, count(*) FILTER (WHERE doc = later_doc) AS same_offender, min(later) AS first_return
+FROM i GROUP BY notice_no"""
+)
+
 # Exact counts; the job's own are estimates.
 OFFENDER_REACH_EXACT_SQL = _with_curated(
     """,
@@ -874,6 +904,7 @@ FROM e GROUP BY state, month"""
 )
 
 REFERENCE_SQL = {
+    "repeat_areas": REPEAT_AREAS_SQL,
     "status_timeline": STATUS_TIMELINE_SQL,
     "repair_states": REPAIR_STATES_SQL,
     "damage_by_state": DAMAGE_BY_STATE_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import evidence, offenders, quality, register, reports, timeline
+from sentinela.operators import evidence, offenders, places, quality, register, reports, timeline
 from sentinela import schema
 from sentinela.plans.common import curated, raw_notices
 from sentinela.sources.tables import read_table
@@ -73,3 +73,13 @@ def repair_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hectares, timber and other damage that descriptions state."""
     return evidence.damage_by_state(curated(spark, data_dir, also={"description": "DES_AUTO_INFRACAO"}))
+
+
+def enforcement_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices linked by place and time, 5 km and 7 days at most."""
+    return places.enforcement_operations(curated(spark, data_dir), km=5.0, days=7)
+
+
+def repeat_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped areas inside which later notices were issued."""
+    return places.repeat_areas(curated(spark, data_dir, also={"area": "DS_WKT"}))

@@ -144,3 +144,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     (a lost executor re-reads the files instead of recomputing)."""
     shared_work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and read it back, so
+    that later steps, and tasks run anew after an executor is lost, read files
+    instead of repeating the work."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
