@@ -15,9 +15,8 @@ from sentinela.llm.jaccard_join import link_documents
 from sentinela.llm.jobs import TOXIC_FROM
 from sentinela.llm.mixing import mix_sources
 from sentinela.llm.passages import remove_repeats
-from sentinela.llm.storage import stored
 from sentinela.llm.toxicity import fit_toxicity, score_toxicity
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
