@@ -97,13 +97,10 @@ def _rarest(term_grams: DataFrame, gram_freq: DataFrame, how_many: str) -> DataF
     return rated.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col(how_many)).select("term_id", "form", "gram")
 
 
-def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
-    """(term_id, name_key) pairs that may score at least 90.
-
-    ``terms`` has term_id and folded ``t``; ``names`` has name_key and
-    folded ``n`` (both non-empty).
-    """
-    names = names.withColumn("_sorted", sorted_words(F.col("n")))
+def term_keys(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a name within reach of a term must share with it: one of any
+    ``need`` of the term's grams a purpose, (term_id, purpose, form, gram,
+    need), or for terms with too few grams its length, (term_id, form, gram)."""
     t = F.col("t")
     st = sorted_words(t)
     length = F.length(t)
@@ -134,6 +131,17 @@ def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
         F.lit("len").alias("form"),
         F.explode(F.transform(F.sequence(lo, hi), lambda x: x.cast("string"))).alias("gram"),
     )
+    return term_grams, band
+
+
+def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
+    """(term_id, name_key) pairs that may score at least 90.
+
+    ``terms`` has term_id and folded ``t``; ``names`` has name_key and
+    folded ``n`` (both non-empty).
+    """
+    names = names.withColumn("_sorted", sorted_words(F.col("n")))
+    term_grams, band = term_keys(terms)
     # Grams that no term has are dropped before anything is counted or shuffled.
     used = term_grams.select("form", "gram").unionByName(band.select("form", "gram")).distinct()
     keys = _name_keys(names, "n", with_sorted=True).join(used, ["form", "gram"], "left_semi")
@@ -142,6 +150,31 @@ def fuzzy_candidates(terms: DataFrame, names: DataFrame) -> DataFrame:
     return wanted.join(keys, ["form", "gram"]).select("term_id", "name_key").distinct()
 
 
+def watch_list(terms: DataFrame) -> DataFrame:
+    """(term_id, t, form, gram): a name that scores at least 90 for a term has
+    one of its keys. Made from the terms alone, so it fits names that are yet to
+    come; grams within a word are taken before those across two."""
+    folded = terms.select("term_id", fold_for_search("term").alias("t")).where(F.col("t") != "")
+    term_grams, band = term_keys(folded)
+    blanks = F.length("gram") - F.length(F.translate("gram", " ", ""))
+    first = Window.partitionBy("term_id", "purpose").orderBy(blanks, "gram")
+    chosen = term_grams.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= F.col("need")).select("term_id", "form", "gram")
+    return chosen.unionByName(band).distinct().join(folded, "term_id")
+
+
+def watched_names(rows: DataFrame, watched: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows whose ``offender_name`` scores at least ``min_score`` for a
+    watched term, with ``term_id`` and ``score``, at times repeated. Needs
+    neither sorting nor grouping, so ``rows`` may be a stream."""
+    n = F.col("n")
+    texts = rows.withColumn("n", fold_for_search("offender_name")).where(n != "")
+    parts = lambda text, q, form: F.transform(grams(text, q), lambda g: F.struct(F.lit(form).alias("form"), g.alias("gram")))
+    size = F.array(F.struct(F.lit("len").alias("form"), F.length(n).cast("string").alias("gram")))
+    keyed = texts.select("*", F.inline(F.array_union(F.concat(*[parts(n, q, "n") for q in (1, 2, Q)], parts(sorted_words(n), Q, "s")), size)))
+    scored = keyed.join(F.broadcast(watched), ["form", "gram"]).withColumn("score", score(F.col("t"), n))
+    return scored.where(F.col("score") >= min_score).select("term_id", *rows.columns, "score")
+
+
 def score(t: Column, n: Column) -> Column:
     """Greatest of 100 x edit similarity, 95 x sorted-word similarity and 90
     when the name contains the term."""

@@ -14,7 +14,7 @@ from sentinela.plans.common import curated
 from sentinela.plans.ingest import run_extraction
 from sentinela.sources import archives
 from sentinela.sources.tables import fresh_dir, read_table, session_settings
-from sentinela.streaming import archive_ingest, notice_updates
+from sentinela.streaming import archive_ingest, notice_updates, offender_alerts
 
 # The first and the last day of the status timeline.
 TIMELINE = (dt.date(2025, 1, 1), dt.date(2026, 1, 31))
@@ -87,3 +87,11 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         query = archive_ingest.start(spark, data_dir, work, available_now=True)
         query.awaitTermination()
     return archive_ingest.ingested_records(spark, work)
+
+
+def stream_offender_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the watch over everything landed, then read the alerts it gave."""
+    work = offender_alerts.new_work(spark)
+    with session_settings(spark, archives.PARSE_SETTINGS):
+        offender_alerts.start(spark, data_dir, work).awaitTermination()
+    return offender_alerts.alerts(spark, work)
