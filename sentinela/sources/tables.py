@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,10 +148,32 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Tables stored while a ``settled`` step of this thread runs.
+_open_step = threading.local()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back, so
     that later steps, and tasks run anew after an executor is lost, read files
     instead of repeating the work."""
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    if getattr(_open_step, "made", None) is not None:
+        _open_step.made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of a step and delete the tables that the step itself
+    stored on its way, which nothing needs any more."""
+    outer, _open_step.made = getattr(_open_step, "made", None), []
+    try:
+        result = step()
+        made, _open_step.made = _open_step.made, outer
+        result = stored(result, purpose)
+    finally:
+        _open_step.made = outer
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
