@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentinela.llm.bitmaps import bit_of, bitmap, is_set
 from sentinela.llm.buckets import group_similar
 from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_column, shingles, signed, slices
-from sentinela.sources.tables import stored
+from sentinela.sources.tables import settled, stored
 
 FREQUENT = 1 << 18  # entries of the table of frequent shingles; only their order depends on it
 BINS = 128  # shingles are counted by this many ranges of their hashes
@@ -126,7 +126,10 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, percent: int =
     blank text has none and links with nothing. Words are split at white space
     and A-Z are read as a-z.
     """
-    source = documents.select("doc_id", "text")
+    return settled(documents.sparkSession, lambda: _linked(documents.select("doc_id", "text"), shingle_words, percent), "linked")
+
+
+def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     signed_rows = _signatures(source, shingle_words, percent)
     texts = stored(
         signed_rows.where("n > 0").groupBy("whole").agg(F.min("doc_id").alias("id"), F.min("n").alias("n"), F.min("head").alias("head")), "texts"
@@ -151,7 +154,11 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, percent: int =
         common = F.size(F.array_intersect("_a", "_b"))
         return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
-    linked = group_similar(entries, similar, may_meet(percent))
+    # Documents still apart in one bucket have a common passage in it. Their
+    # shingles are put in order anew, by how many of them have each, which moves
+    # such passages out of the prefixes.
+    finer = lambda ids: prefix_entries(stored(_sets_of(source, ids, shingle_words), "sets"), percent)
+    linked = group_similar(entries, similar, may_meet(percent), finer)
     places = texts.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return signed_rows.join(places, "whole", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

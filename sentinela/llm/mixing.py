@@ -41,39 +41,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int = MOST)
     return rows.select("number", "source", "source_size", target.alias("target"))
 
 
-def _digit(level: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(100 + level)), F.lit(BLOCKS)).cast("int")
+def _hash() -> Column:
+    """Rows of one id and text are taken together; all others stand alone."""
+    return F.xxhash64("doc_id", "text")
 
 
-def _part_of_pass(documents: DataFrame, rest: DataFrame) -> DataFrame:
-    """Ids of the documents (doc_id, number, size) taken in one more pass,
-    whose sizes come to about ``rest`` (number, rest) in each source.
+def _order(h: Column) -> list[Column]:
+    """The order in which a source's documents are taken: by block, by block
+    within that, and by the whole hash."""
+    return [F.pmod(h, F.lit(BLOCKS)), F.pmod(F.shiftright(h, 8), F.lit(BLOCKS)), h]
 
-    Blocks are taken in turn while they fit. The first that doesn't is cut
-    into blocks again, and at last into documents, so nothing needs an order
-    over a whole source. The document that fits the remaining gap best
-    closes it.
+
+def _cuts(documents: DataFrame, passes: DataFrame) -> DataFrame:
+    """How far a part of one more pass goes: (number, cut, fit). The documents
+    (number, h, size) before ``cut`` in order come to less than the ``rest``
+    (number, rest) by less than the next one, and ``fit`` is the hash of the one
+    that fits this gap best, if any does better than none.
+
+    Only the block in which the rest runs out is looked into, so nothing needs
+    an order over a whole source.
     """
-    taken = []
-    open_ = documents.join(rest.where("rest > 0"), "number")
-    for level in range(3):
-        block = _digit(level) if level < 2 else F.struct(F.xxhash64("doc_id", F.lit(99)).alias("h"), "doc_id")
-        rows = open_.withColumn("block", block)
-        sums = rows.groupBy("number", "block", "rest").agg(F.sum("size").alias("n"))
-        up_to = F.sum("n").over(Window.partitionBy("number").orderBy("block"))
-        sums = sums.withColumn("up_to", up_to).select("number", "block", (F.col("up_to") - F.col("n")).alias("before"), "up_to")
-        placed = stored(rows.join(sums, ["number", "block"]), "draws")
-        taken.append(placed.where("up_to <= rest").select("doc_id"))
-        left = placed.where("up_to > rest and before < rest")
-        if level < 2:
-            open_ = left.select("doc_id", "number", "size", (F.col("rest") - F.col("before")).alias("rest"))
-        else:
-            # Of the documents not taken here, the one nearest to the gap.
-            gap = left.select("number", (F.col("rest") - F.col("before")).alias("gap"))
-            used = taken[0].unionByName(taken[1]).unionByName(taken[2])
-            free = documents.join(used, "doc_id", "left_anti").join(gap, "number").where(F.abs(F.col("size") - F.col("gap")) < F.col("gap"))
-            fit = F.struct(F.abs(F.col("size") - F.col("gap")), "doc_id")
-            return used.unionByName(free.groupBy("number").agg(F.min(fit)["doc_id"].alias("doc_id")).select("doc_id"))
+    rows = documents.select("number", "size", "h", *[c.alias(f"at{i}") for i, c in enumerate(_order(F.col("h")))])
+    edge = passes.where("rest > 0").select("number", "rest")
+    for at in ("at0", "at1", "at2"):
+        known = [c for c in edge.columns if c != "rest"]
+        sums = rows.join(edge, known).groupBy(*known, "rest", at).agg(F.sum("size").alias("n"))
+        up_to = F.sum("n").over(Window.partitionBy("number").orderBy(at))
+        over = sums.withColumn("up_to", up_to).where("up_to > rest")
+        first = F.min(F.struct(at, (F.col("rest") - F.col("up_to") + F.col("n")).alias("rest")))
+        edge = stored(over.groupBy(*known).agg(first.alias("first")).select(*known, f"first.{at}", "first.rest"), "cuts")
+    cut = edge.select("number", F.struct("at0", "at1", "at2").alias("cut"), F.col("rest").alias("gap"))
+    miss = F.abs(F.col("size") - F.col("gap"))
+    free = rows.join(cut, "number").where((F.struct("at0", "at1", "at2") >= F.col("cut")) & (miss < F.col("gap")))
+    fits = free.groupBy("number").agg(F.min(F.struct(miss, "h"))["h"].alias("fit"))
+    return stored(cut.drop("gap").join(fits, "number", "left"), "cuts")
 
 
 def split_blocks(quotas: DataFrame, levels: int) -> DataFrame:
@@ -88,41 +89,59 @@ def split_blocks(quotas: DataFrame, levels: int) -> DataFrame:
     return seats
 
 
-def plan_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), levels: int = 4) -> DataFrame:
-    """One row per document (doc_id, text, source): ``doc_id``, ``size`` (words
-    between white space; 0 for null), ``source_size``, the source's
-    ``target``, and ``shards``, with one entry for every time that the mix
-    takes the document. Sources without words have the target 0."""
+def _dealt(documents: DataFrame, weights: tuple[int, ...], levels: int) -> DataFrame:
+    """``documents`` with a struct ``mix``: size, source_size, target, shards.
+
+    What a source takes is a point in its order, and shards belong to blocks.
+    Both are small tables, whatever the number of documents, so the documents
+    themselves are only scanned.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(documents.select("doc_id", "source", size.alias("size")), "sizes")
-    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
+    sized = stored(documents.select("source", _hash().alias("h"), size.alias("size")), "sizes")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0).cast("int")
-    passes = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    rows = stored(
-        sized.join(passes.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "number", "size", "source_size", "target", "whole", "rest", _digit(0).alias("block")), "rows"
-    )
-    extra = stored(_part_of_pass(rows.select("doc_id", "number", "size"), passes.select("number", "rest")).distinct(), "extra")
-    rows = rows.join(extra.withColumn("more", F.lit(1)), "doc_id", "left").withColumn("times", F.col("whole") + F.coalesce("more", F.lit(0)))
+    passes = stored(targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    numbers = passes.select(F.col("source").alias("_source"), "number")
+    numbered = sized.join(numbers, same_source).select("number", "h", "size")
+    rules = stored(passes.join(_cuts(numbered, passes), "number", "left"), "rules")
+
+    def times(h: Column) -> Column:
+        taken = F.col("cut").isNull() | (F.struct(*[c.alias(f"at{i}") for i, c in enumerate(_order(h))]) < F.col("cut")) | F.coalesce(h == F.col("fit"), F.lit(False))
+        return F.col("whole") + ((F.col("rest") > 0) & taken).cast("int")
 
     # Blocks taken in each pass get the source's seats in a random order.
-    draws = stored(rows.where("times > 0 and size > 0").groupBy("number", "block").agg(F.max("times").alias("times")), "blocks")
+    used = numbered.join(rules, "number").where("size > 0").select("number", _order(F.col("h"))[0].alias("block"), times(F.col("h")).alias("times"))
+    draws = stored(used.where("times > 0").groupBy("number", "block").agg(F.max("times").alias("times")), "blocks")
     draws = draws.select("number", "block", F.explode(F.sequence(F.lit(1), "times")).alias("pass"))
     draws = draws.withColumn("seat", F.row_number().over(Window.partitionBy("number").orderBy("pass", F.xxhash64("block", "pass", "number"))))
     seats = split_blocks(draws.groupBy("number").agg(F.count("*").alias("blocks")), levels)
-    dealt = draws.join(seats, ["number", "seat"]).groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard")))["shard"].alias("all"))
-    shards = F.when(F.col("size") > 0, F.slice("all", F.lit(1), F.col("times"))).otherwise(F.array().cast("array<int>"))
-    return rows.join(dealt, ["number", "block"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce(shards, F.array().cast("array<int>")).alias("shards")
-    )
+    dealt = stored(draws.join(seats, ["number", "seat"]).groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard")))["shard"].alias("all")), "shards")
+
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "source", _hash().alias("h"), size.alias("size"))
+    rules = rules.withColumnRenamed("source", "_source")
+    ruled = rows.join(rules, same_source).withColumn("block", _order(F.col("h"))[0])
+    shards = F.when(F.col("size") > 0, F.slice("all", F.lit(1), times(F.col("h"))))
+    none = F.array().cast("array<int>")
+    return ruled.join(dealt, ["number", "block"], "left").select("row", F.struct("size", "source_size", "target", F.coalesce(shards, none).alias("shards")).alias("mix"))
+
+
+def plan_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), levels: int = 4) -> DataFrame:
+    """One row per document (doc_id, text, source): ``doc_id``, ``size`` (words
+    between white space; 0 for null), ``source_size``, the source's
+    ``target``, and ``shards``, with one entry for every time that the mix
+    takes the document. Sources without words have the target 0. Repeated and
+    missing ids are allowed; rows equal in id and text are taken equally often."""
+    return _dealt(documents.select("doc_id", "text", "source"), weights, levels).select("row.doc_id", "mix.*")
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), levels: int = 4, pieces: int = 64) -> DataFrame:
-    """The mix itself: every column of ``documents``, with a row for each time
-    a document is taken, its ``shard`` and its place in the shard's random
-    order. A shard is written by up to ``pieces`` tasks, each shuffled."""
-    plan = plan_mix(documents, weights, levels).select("doc_id", F.posexplode("shards").alias("_time", "shard"))
-    names = [F.col(c) for c in documents.columns if c not in ("shard", "place")]
-    rows = documents.select(*names).join(plan, "doc_id").withColumn("place", F.xxhash64("doc_id", "_time"))
+    """The mix itself, as ``plan_mix`` plans it: every column of ``documents``,
+    with a row for each time a document is taken, its ``shard`` and its place in
+    the shard's random order. A shard is written by up to ``pieces`` tasks, each
+    shuffled."""
+    names = [F.col(f"row.{c}").alias(c) for c in documents.columns if c not in ("shard", "place")]
+    rows = _dealt(documents, weights, levels).select("row", F.posexplode("mix.shards").alias("_time", "shard"))
+    rows = rows.withColumn("place", F.xxhash64("row.doc_id", "row.text", "_time"))
     piece = F.pmod("place", F.lit(pieces))
     return rows.repartition(F.col("shard"), piece).sortWithinPartitions("shard", piece, "place").select(*names, "shard", "place")

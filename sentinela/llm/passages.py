@@ -26,7 +26,7 @@ from sentinela.llm.jaccard_join import may_meet, prefix_entries
 from sentinela.llm.shared_runs import shared_runs
 from sentinela.llm.words import SPACED, Words, hash_words, list_column, mix, signed, slices
 from sentinela.operators.components import connected_components
-from sentinela.sources.tables import stored
+from sentinela.sources.tables import settled, stored
 
 SHINGLE = 5
 SHORTEST = 8  # words; a shorter sentence belongs to the paragraph before it
@@ -141,6 +141,16 @@ def remove_repeats(
     document stay. Null and empty texts stay as they are.
     """
     source = documents.select("doc_id", "text")
+    edits = settled(documents.sparkSession, lambda: _edits(source, similarity, recall, shortest_passage), "edits")
+    return documents.select("doc_id", "text", *keep).join(edits, "doc_id", "left").select(
+        "doc_id", *keep, F.when(F.col("cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("cuts"))).alias("text"),
+        F.coalesce(F.aggregate("cuts", F.lit(0).cast("long"), lambda n, c: n + c["n"]), F.lit(0)).alias("removed_words"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+    )
+
+
+def _edits(source: DataFrame, similarity: float, recall: float, shortest_passage: int) -> DataFrame:
+    """(doc_id, cuts, owners, class_id) of the documents that share passages."""
     keys = bands(similarity, recall)
     paragraphs = _all_paragraphs(source, keys)
     # Equal paragraphs are one from here on.
@@ -162,7 +172,8 @@ def remove_repeats(
         return pairs.join(one, "a").join(two, "b").where(common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
     percent = round(100 * similarity)
-    groups = group_similar(entries, similar, may_meet(percent), lambda ids: prefix_entries(sets_of(ids), percent))
+    grouped = lambda: group_similar(entries, similar, may_meet(percent), lambda ids: prefix_entries(sets_of(ids), percent))
+    groups = settled(source.sparkSession, grouped, "groups")
     places = distinct.join(groups, "id", "left").select("id", "first", "last", F.coalesce("component", "id").alias("component"))
     owners = places.groupBy("component").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner <> last")
     repeated = places.join(owners.select("component", "owner"), "component").select("id", "owner")
@@ -173,12 +184,7 @@ def remove_repeats(
     cuts = stored(_long_runs(parts, shortest_passage), "cuts")
     shared = cuts.select(F.col("doc_id").alias("a"), F.explode("owners").alias("b"))
     classes = connected_components(shared).select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"))
-    edits = cuts.join(classes, "doc_id", "full")
-    return documents.select("doc_id", "text", *keep).join(edits, "doc_id", "left").select(
-        "doc_id", *keep, F.when(F.col("cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("cuts"))).alias("text"),
-        F.coalesce(F.aggregate("cuts", F.lit(0).cast("long"), lambda n, c: n + c["n"]), F.lit(0)).alias("removed_words"),
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-    )
+    return cuts.join(classes, "doc_id", "full")
 
 
 def _long_runs(parts: DataFrame, shortest: int) -> DataFrame:

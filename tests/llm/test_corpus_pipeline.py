@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from sentinela.llm.mixing import plan_mix
 
 KIND = "doc_id long, text string, source string, n_chars long, component_id long"  # the last clashes with a working column
 
@@ -30,3 +31,22 @@ def test_a_copy_with_text_added_is_a_near_duplicate(spark):
     rows = [(1, " ".join(words[:80])), (2, " ".join(words)), (3, " ".join(words[40:] + words[:20]))]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+def test_the_mix_holds_what_the_plan_says_for_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c", "x"), (1, "a b", "x"), (1, "a b c", "x"), (None, "d e f g", "y"), (None, "d e f g", "y"), (None, "h", "y"), (None, None, "y"), (2, "i j", None)]
+    docs = spark.createDataFrame([(*r, 0, "s") for r in rows], "doc_id long, text string, source string, place long, mix string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert set(mixed.columns) == {*docs.columns, "shard"}
+    taken = {}
+    for r in mixed.collect():
+        taken[r.doc_id, r.text] = taken.get((r.doc_id, r.text), 0) + 1
+    planned = {}
+    texts = {}
+    for doc_id, text, _ in rows:
+        texts.setdefault((doc_id, len((text or "").split())), text)
+    for r in plan_mix(docs).collect():
+        if r.shards:
+            key = (r.doc_id, texts[r.doc_id, r.size])
+            planned[key] = planned.get(key, 0) + len(r.shards)
+    assert taken == planned and sum(taken.values()) > 0
