@@ -10,6 +10,7 @@ words that are long enough for the shortest phrase; this loses no occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from sentinela.llm.words import ALPHANUMERIC, hash_words, slices
 
 WINDOW = 13
 SHARD_WORDS = 1 << 19  # words in one index
-BLOCK_CHARACTERS = 1 << 25  # benchmark text searched in one pass over the documents
+BLOCK_CHARACTERS = 1 << 22  # benchmark text searched in one pass over the documents
 FOUND = "n_words long, spans array<struct<first_word:long,end_word:long,start:long,end:long>>, items array<string>"
 
 
@@ -32,6 +33,8 @@ class Phrases:
         hashed = hash_words(pa.array(texts, pa.string()), ALPHANUMERIC)
         self.vocabulary, number = np.unique(hashed.hashes, return_inverse=True)
         number += 1
+        names = sorted({str(item) for item in ids if item is not None})
+        number_of = {name: i for i, name in enumerate(names)}
         rows, owners = [], []
         for item, a, b in zip(ids, hashed.rows[:-1], hashed.rows[1:], strict=True):
             if a < b:
@@ -39,14 +42,19 @@ class Phrases:
                 part = np.zeros((b - a - width + 1, window), np.int32)
                 part[:, :width] = np.lib.stride_tricks.sliding_window_view(number[a:b], width)
                 rows.append(part)
-                owners += [None if item is None else str(item)] * len(part)
+                owners.append(np.full(len(part), -1 if item is None else number_of[str(item)], np.int64))
         all_rows = np.concatenate(rows) if rows else np.zeros((0, window), np.int32)
         self.windows, place = np.unique(all_rows, axis=0, return_inverse=True)
         self.lengths = (self.windows > 0).sum(1)
-        self.items: list[set[str]] = [set() for _ in range(len(self.windows))]
-        for i, owner in zip(place.ravel().tolist(), owners, strict=True):
-            if owner is not None:
-                self.items[i].add(owner)
+        # Phrase and item of each occurrence in the benchmark, by phrase.
+        found = np.unique(np.stack([place.ravel(), np.concatenate([*owners, np.zeros(0, np.int64)])], 1), axis=0)
+        found = found[found[:, 1] >= 0]
+        self.names, self.owner = names, found[:, 1].astype(np.int32)
+        self.first_owner = np.searchsorted(found[:, 0], np.arange(len(self.windows) + 1))
+
+    def items(self, phrase: int) -> list[str]:
+        """The items that hold a phrase."""
+        return [self.names[i] for i in self.owner[self.first_owner[phrase] : self.first_owner[phrase + 1]]]
 
 
 class _Shard:
@@ -105,7 +113,7 @@ class _Shard:
             rows = np.repeat(low[found] - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum())
             at = index.locate(rows)
             for d, p in np.unique(np.stack([document[at], phrase], 1), axis=0).tolist() if len(at) else ():
-                items.setdefault(d, set()).update(self.phrases.items[p])
+                items.setdefault(d, set()).update(self.phrases.items(p))
             cover = np.zeros(self.size + 1, np.int64)
             np.add.at(cover, at, 1)
             np.add.at(cover, at + self.phrases.lengths[phrase], -1)
@@ -167,23 +175,23 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, block_characters:
     Items go to the tasks in blocks of at most ``block_characters`` (a longer
     item is a block of its own), one pass over the documents for each.
     """
-    source = documents.select(F.col("doc_id").alias("id"), "text")
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_characters) or 1
+    # Several passes meet again by id and text: ids may repeat or be missing.
+    row = F.col("doc_id") if blocks == 1 else F.struct("doc_id", F.xxhash64("text").alias("text"))
+    source = documents.select(row.alias("id"), "text")
     passes = []
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).collect()
         passes.append(_pass(source, Phrases([r[0] for r in rows], [r[1] for r in rows])))
-    found = passes[0]
-    if blocks > 1:
-        for more in passes[1:]:
-            found = found.unionByName(more)
-        found = found.groupBy("id").agg(
-            F.max("n_words").alias("n_words"), merged_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-    return found.withColumnRenamed("id", "doc_id")
+    if blocks == 1:
+        return passes[0].withColumnRenamed("id", "doc_id")
+    found = reduce(DataFrame.unionByName, passes).groupBy("id").agg(
+        F.max("n_words").alias("n_words"), merged_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"), (F.count("*") / blocks).cast("int").alias("copies"),
+    )
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(F.col("id.doc_id").alias("doc_id"), "n_words", "spans", "items")
 
 
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:

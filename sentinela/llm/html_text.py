@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*>", re.S)
-SILENT = frozenset("script style template noscript head title textarea select option svg math iframe object canvas audio video datalist".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input".split())
+SILENT = frozenset("script style template noscript head title textarea select option svg iframe object canvas audio video datalist".split())
+RAW_TEXT = frozenset("script style textarea title iframe".split())  # without an end tag they reach to the end of the page
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input math mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup munder mover munderover mstyle semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BLOCK_IN_P = frozenset("p div ul ol dl table article section aside nav header footer form h1 h2 h3 h4 h5 h6 pre blockquote hr main figure".split())
@@ -101,9 +102,12 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if tag in SILENT:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at) if not (token[3] or "").endswith("/") else None
-            if end is None and tag == "head":
+            if end:
+                at = end.end()
+            elif tag in RAW_TEXT and not (token[3] or "").endswith("/"):
+                at = len(page)
+            elif tag == "head":
                 continue
-            at = end.end() if end else (at if (token[3] or "").endswith("/") else len(page))
             if tag not in INLINE:
                 close_block()
             continue

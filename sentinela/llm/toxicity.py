@@ -100,23 +100,20 @@ def _counted(texts: DataFrame, words: np.ndarray | None, purpose: str) -> DataFr
     return stored(found.groupBy("key").agg(*(F.sum(c).alias(c) for c in COUNTS)), purpose)
 
 
-def _telling(counts: DataFrame, documents: tuple[int, int], share: float) -> DataFrame:
-    """The expressions in at least ``share`` of a class's documents whose
-    shares in the two classes differ by more than ``CHANCE`` standard errors."""
+def _telling(counts: DataFrame, documents: tuple[int, int]) -> DataFrame:
+    """The expressions whose shares in the two classes differ by more than
+    ``CHANCE`` standard errors, however rare they are."""
     ordinary, toxic = documents
-    least = [max(2, share * n) for n in documents]
     pooled = (F.col("docs0") + F.col("docs1")) / (ordinary + toxic)
     error = F.sqrt(pooled * (1 - pooled) * (1 / ordinary + 1 / toxic))
     gap = F.abs(F.col("docs1") / toxic - F.col("docs0") / ordinary)
-    return counts.where((F.col("docs0") >= least[0]) | (F.col("docs1") >= least[1])).where(gap > CHANCE * error)
+    return counts.where((F.greatest("docs0", "docs1") > 1) & (gap > CHANCE * error))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     learn_from: Column | None = None,
-    word_share: float = 0.01,
-    pair_share: float = 0.02,
     max_labels: int = 200_000,
 ) -> ToxicityModel:
     """Learn the models from ``documents`` (doc_id, text) that ``labels``
@@ -143,7 +140,7 @@ def fit_toxicity(
     # At most max_labels ids of 12 bytes: the side is bounded, so the texts stay where they are.
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
-    words = _telling(_counted(texts.where("part > 0"), None, "toxicity-words"), sizes, word_share).toPandas()
+    words = _telling(_counted(texts.where("part > 0"), None, "toxicity-words"), sizes).toPandas()
     hashes = words["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     hashes, words = hashes[order], words.iloc[order]
@@ -154,7 +151,7 @@ def fit_toxicity(
     before = F.floor(F.col("key") / size).alias("n")
     after_rows = pairs.groupBy(after_number.alias("n")).agg(F.count("*").alias("kinds"), F.sum("uses0").alias("uses0"), F.sum("uses1").alias("uses1")).toPandas()
     before_rows = pairs.groupBy(before).agg(F.count("*").alias("kinds"), F.sum("uses0").alias("uses0"), F.sum("uses1").alias("uses1")).toPandas()
-    kept = _telling(pairs.where(after_number > 0), sizes, pair_share).toPandas().sort_values("key")
+    kept = _telling(pairs.where(after_number > 0), sizes).toPandas().sort_values("key")
 
     def by_number(rows, column):
         out = np.zeros(size)

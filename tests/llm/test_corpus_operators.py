@@ -229,6 +229,34 @@ def test_nearest_vectors_recall(spark):
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_toxic_words_count_too(spark):
+    """Made-up words stand for insults; each group of them is in 0.8% of the
+    toxic documents."""
+    rng = random.Random(6)
+    insult = lambda i: f"insult{i // 10 % 125}a insult{i // 10 % 125}b " if i % 10 == 0 else ""
+    rows = [(i, f"{insult(i) * 3}{prose(rng, 25)}") for i in range(24_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(24_000)], "doc_id long, toxic int")
+    model = fit_toxicity(documents, labels, F.col("doc_id") < 18_000)
+    found = score_toxicity(documents.where("doc_id >= 18000"), model).select((F.col("doc_id") % 10 == 0).alias("toxic"), (F.col("score") >= 0.3).alias("flagged"))
+    flagged = {r.toxic: r.share for r in found.groupBy("toxic").agg(F.avg(F.col("flagged").cast("int")).alias("share")).collect()}
+    assert flagged[True] > 0.95 and flagged[False] < 0.05
+
+
+def test_repeated_and_missing_ids_meet_the_benchmark_in_any_number_of_passes(spark):
+    passage = " ".join(f"q{i}" for i in range(14))
+    docs = spark.createDataFrame([(1, passage), (1, "x y"), (1, "x y"), (None, passage), (None, "z"), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", passage), ("b", "other words"), ("c", "x")], "item_id string, text string")
+    one, many = (sorted(map(repr, find_benchmark(docs, benchmark, block).collect())) for block in (1000, 5))
+    assert one == many and len(one) == 6
+
+
+def test_unclosed_media_and_formulas_keep_the_article():
+    page = "<article><p>Before the film.<video src=x><p>After the film <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article>"
+    assert "".join(b.text for b in html_text.page_blocks(page)).replace(" ", "") == "Beforethefilm.Afterthefilmx=2holds."
+    assert [b.text for b in html_text.page_blocks("<p>Kept<script>lost<p>lost too")] == ["Kept"]
+
+
 def test_toxic_words_raise_the_score(spark, nothing):
     rng = random.Random(6)
     rows = [(i, prose(rng, 60) + (" dreadful nitwit" * 2 if i % 5 == 0 else "")) for i in range(600)] + [(900, None), (901, "")]
