@@ -26,12 +26,18 @@ def group_similar(
     similar: Callable[[DataFrame], DataFrame],
     may_link: Callable[[Column, Column], Column],
     finer: Callable[[DataFrame], DataFrame] | None = None,
+    crowded: int = 0,
+    outlines: DataFrame | None = None,
+    may_overlap: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``entries`` (bucket, rank, size, id): the items of each bucket, the most
     typical with the lowest rank. ``may_link`` tells from two entries, as
     structs, whether the items can be similar at all; ``similar`` keeps the
     similar ones of distinct pairs (a, b). ``finer`` may give the ids left for
-    the second step new entries in smaller buckets. Returns (id, component) of
+    the second step new entries in smaller buckets; buckets of up to ``crowded``
+    items stay as they are. ``outlines`` (id, outline) may give every item a short
+    summary from which ``may_overlap`` tells that two can't be similar, so that
+    chance meetings of the second step end there. Returns (id, component) of
     items with a link."""
     entry = F.struct("rank", "size", "id")
     # Most buckets hold one item only. A bit map of the others keeps their
@@ -62,13 +68,21 @@ def group_similar(
         entries.withColumn("id", F.col("entry.id")).join(groups, "id", "left")
         .select("bucket", "entry", F.coalesce("component", "id").alias("place"))
     )
-    mixed = placed.groupBy("bucket").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low <> high").select("bucket")
-    open_ = stored(placed.join(mixed, "bucket"), "open")
-    if finer is not None:
-        place = open_.select(F.col("entry.id").alias("id"), "place").distinct()
-        open_ = stored(finer(place.select("id")).join(place, "id").select("bucket", entry.alias("entry"), "place"), "open")
-    other = open_.select("bucket", F.col("entry").alias("_entry"), F.col("place").alias("_place"))
-    rest = pairs(open_.join(other, "bucket").where("place < _place"), "entry", "_entry").join(tried, ["a", "b"], "left_anti")
+    mixed = placed.groupBy("bucket").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n"))
+    open_ = stored(placed.join(mixed.where("low <> high").select("bucket", "n"), "bucket"), "open")
+    if finer is None:
+        open_ = open_.drop("n")
+    else:
+        place = open_.where(F.col("n") > crowded).select(F.col("entry.id").alias("id"), "place").distinct()
+        smaller = finer(place.select("id")).join(place, "id").select("bucket", entry.alias("entry"), "place")
+        open_ = stored(open_.where(F.col("n") <= crowded).select("bucket", "entry", "place").unionByName(smaller), "open")
+    if outlines is not None:
+        open_ = open_.withColumn("id", F.col("entry.id")).join(outlines, "id").drop("id")
+    other = open_.select("bucket", *[F.col(c).alias(f"_{c}") for c in open_.columns if c != "bucket"])
+    met = open_.join(other, "bucket").where("place < _place")
+    if outlines is not None:
+        met = met.where(may_overlap(F.col("outline"), F.col("_outline")))
+    rest = pairs(met, "entry", "_entry").join(tried, ["a", "b"], "left_anti")
     more = stored(similar(stored(rest, "pairs")), "links")
     if more.isEmpty():
         return groups

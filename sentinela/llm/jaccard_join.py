@@ -25,6 +25,8 @@ from sentinela.sources.tables import settled, stored
 
 FREQUENT = 1 << 18  # entries of the table of frequent shingles; only their order depends on it
 BINS = 128  # shingles are counted by this many ranges of their hashes
+COARSE = 4  # ranges taken together in short summaries
+CROWDED = 128  # in buckets of more documents these are put into smaller buckets first
 
 
 def _sets(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,11 +142,12 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     prefixes = signed_rows.select(F.col("doc_id").alias("id"), "n", "head", "prefix").join(member, "id")
     entries = prefixes.select("id", F.col("n").alias("size"), F.posexplode("prefix").alias("rank", "bucket"))
 
+    most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
+
     def similar(pairs: DataFrame) -> DataFrame:
         # Two sets share no more than the smaller count in each bin, which
         # rules out most pairs before whole sets are compared.
         one, two = (signed_rows.select(F.col("doc_id").alias(c), F.col("bins").alias(f"_{c}")) for c in "ab")
-        most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
         shared = most(F.zip_with("_a", "_b", lambda x, y: F.least(x, y)))
         near = pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (most("_a") + most("_b") - shared))
         pairs = stored(near.select("a", "b"), "near-pairs")
@@ -158,7 +161,15 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     # shingles are put in order anew, by how many of them have each, which moves
     # such passages out of the prefixes.
     finer = lambda ids: prefix_entries(stored(_sets_of(source, ids, shingle_words), "sets"), percent)
-    linked = group_similar(entries, similar, may_meet(percent), finer)
+    # Neighbouring bins taken together make a shorter summary.
+    coarse = F.transform(F.sequence(F.lit(0), F.lit(BINS // COARSE - 1)), lambda i: F.aggregate(F.slice("bins", i * COARSE + 1, COARSE), F.lit(0), lambda n, x: n + x))
+    outlines = signed_rows.where("n > 0").select(F.col("doc_id").alias("id"), coarse.alias("outline"))
+
+    def may_overlap(a: Column, b: Column) -> Column:
+        shared = most(F.zip_with(a, b, lambda x, y: F.least(x, y)))
+        return 100 * shared >= percent * (most(a) + most(b) - shared)
+
+    linked = group_similar(entries, similar, may_meet(percent), finer, CROWDED, outlines, may_overlap)
     places = texts.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return signed_rows.join(places, "whole", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
