@@ -24,6 +24,7 @@ from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_colum
 from sentinela.sources.tables import settled, stored
 
 FREQUENT = 1 << 18  # entries of the table of frequent shingles; only their order depends on it
+COUNT_BYTES = 1 << 22  # text in which frequent shingles are counted together
 BINS = 128  # shingles are counted by this many ranges of their hashes
 COARSE = 4  # ranges taken together in short summaries
 CROWDED = 128  # in buckets of more documents these are put into smaller buckets first
@@ -39,7 +40,7 @@ def _frequent(source: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     Any order gives the same links; a good one keeps prefixes apart."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", COUNT_BYTES):
             found, n = np.unique(_sets(part, size)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(signed(found[n > 2])), pa.array(n[n > 2].astype(np.int64))], ["shingle", "n"])
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 CHUNK = 1 << 18  # bytes hashed at a time: the arrays stay in the processor cache
 LONG_WORD = 1 << 16  # longer words are hashed by blake2b, in any position
-SLICE_BYTES = 1 << 22  # text handled at a time
+SLICE_BYTES = 1 << 21  # text handled at a time
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _MASK = (1 << 64) - 1
 _powers: list[np.ndarray] = []
