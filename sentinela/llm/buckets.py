@@ -26,64 +26,118 @@ def group_similar(
     similar: Callable[[DataFrame], DataFrame],
     may_link: Callable[[Column, Column], Column],
     finer: Callable[[DataFrame], DataFrame] | None = None,
-    crowded: int = 0,
-    outlines: DataFrame | None = None,
-    may_overlap: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``entries`` (bucket, rank, size, id): the items of each bucket, the most
     typical with the lowest rank. ``may_link`` tells from two entries, as
     structs, whether the items can be similar at all; ``similar`` keeps the
     similar ones of distinct pairs (a, b). ``finer`` may give the ids left for
-    the second step new entries in smaller buckets; buckets of up to ``crowded``
-    items stay as they are. ``outlines`` (id, outline) may give every item a short
-    summary from which ``may_overlap`` tells that two can't be similar, so that
-    chance meetings of the second step end there. Returns (id, component) of
+    the second step new entries in smaller buckets. Returns (id, component) of
     items with a link."""
     entry = F.struct("rank", "size", "id")
-    # Most buckets hold one item only. A bit map of the others keeps their
-    # entries from being shuffled.
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("bucket")
-    shared = stored(shared, "buckets")
-    bits = bitmap(shared.select(bit_of(F.col("bucket"), is_hash=True).alias("bit")))
-
-    def in_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(is_set(bits, batch.column(4).to_numpy()))).select(["bucket", "rank", "size", "id"])
-
-    rows = entries.select("bucket", F.col("rank").cast("int"), F.col("size").cast("int"), "id", bit_of(F.col("bucket"), is_hash=True).alias("bit"))
-    rows = rows.mapInArrow(in_shared, "bucket long, rank int, size int, id long").join(shared, "bucket", "left_semi")
-    rows = stored(rows.distinct(), "entries")
+    rows = _shared(entries, F.col("low") != F.col("high"))
     first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
     entries = rows.select("bucket", entry.alias("entry")).join(first, "bucket")
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
         rows = rows.where((F.col(a)["id"] != F.col(b)["id"]) & may_link(F.col(a), F.col(b)))
-        return rows.select(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).distinct()
+        return _distinct_pairs(rows, F.col(a)["id"], F.col(b)["id"])
 
     tried = stored(pairs(entries, "first", "entry"), "pairs")
-    links = stored(similar(tried), "links")
-    groups = connected_components(links)
+    groups = connected_components(stored(similar(tried), "links"))
 
     placed = (
         entries.withColumn("id", F.col("entry.id")).join(groups, "id", "left")
         .select("bucket", "entry", F.coalesce("component", "id").alias("place"))
     )
-    mixed = placed.groupBy("bucket").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n"))
-    open_ = stored(placed.join(mixed.where("low <> high").select("bucket", "n"), "bucket"), "open")
-    if finer is None:
-        open_ = open_.drop("n")
-    else:
-        place = open_.where(F.col("n") > crowded).select(F.col("entry.id").alias("id"), "place").distinct()
-        smaller = finer(place.select("id")).join(place, "id").select("bucket", entry.alias("entry"), "place")
-        open_ = stored(open_.where(F.col("n") <= crowded).select("bucket", "entry", "place").unionByName(smaller), "open")
-    if outlines is not None:
-        open_ = open_.withColumn("id", F.col("entry.id")).join(outlines, "id").drop("id")
-    other = open_.select("bucket", *[F.col(c).alias(f"_{c}") for c in open_.columns if c != "bucket"])
-    met = open_.join(other, "bucket").where("place < _place")
-    if outlines is not None:
-        met = met.where(may_overlap(F.col("outline"), F.col("_outline")))
-    rest = pairs(met, "entry", "_entry").join(tried, ["a", "b"], "left_anti")
-    more = stored(similar(stored(rest, "pairs")), "links")
+    mixed = placed.groupBy("bucket").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    open_ = stored(placed.join(mixed.where("low <> high").select("bucket"), "bucket"), "open")
+    if finer is not None:
+        place = open_.select(F.col("entry.id").alias("id"), "place").distinct()
+        open_ = stored(finer(place.select("id")).join(place, "id").select("bucket", entry.alias("entry"), "place"), "open")
+    other = open_.select("bucket", F.col("entry").alias("_entry"), F.col("place").alias("_place"))
+    rest = pairs(open_.join(other, "bucket").where("place < _place"), "entry", "_entry").join(tried, ["a", "b"], "left_anti")
+    return _with_links(groups, stored(similar(stored(rest, "pairs")), "links"))
+
+
+def group_similar_members(
+    entries: DataFrame,
+    members: DataFrame,
+    outlines: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[Column, Column], Column],
+    may_overlap: Callable[[Column, Column], Column],
+    finer: Callable[[DataFrame], DataFrame],
+    crowded: int,
+) -> DataFrame:
+    """The same for items that come in groups with equal entries.
+
+    ``members`` (lead, id) names every item's group, leads included, and only
+    leads have ``entries`` (bucket, rank, size, id, items), the last being the
+    number of items in the group. Pairs of groups are filtered by ``may_link``;
+    the items of those that remain are paired and verified. In the second step
+    ``may_overlap`` rules out pairs by short summaries, ``outlines`` (id, outline),
+    and the items of buckets with more than ``crowded`` of them get new
+    entries of their own from ``finer``."""
+    entry = F.struct("rank", "size", "id")
+    # The items of one group meet in the bucket of its first entry.
+    rows = _shared(entries, (F.col("low") != F.col("high")) | (F.col("items") > 1), F.max(F.when(F.col("rank") == 0, F.col("items"))).alias("items"))
+    first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
+    met = rows.select("bucket", entry.alias("entry")).join(first, "bucket").where("first.id <> entry.id")
+    met = met.where(may_link(F.col("first"), F.col("entry"))).select(F.col("first.id").alias("to"), F.col("entry.id").alias("lead")).distinct()
+    ends = met.join(members, "lead").select("to", "id").unionByName(members.where("lead <> id").select(F.col("lead").alias("to"), "id"))
+    tried = stored(_distinct_pairs(ends, F.col("to"), F.col("id")), "pairs")
+    groups = connected_components(stored(similar(tried), "links"))
+
+    placed = stored(members.join(groups, "id", "left").select("lead", "id", F.coalesce("component", "id").alias("place")), "places")
+    spans = placed.groupBy(F.col("lead").alias("id")).agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("items"))
+    here = rows.join(spans, "id").select("bucket", entry.alias("entry"), "low", "high", "items")
+    mixed = here.groupBy("bucket").agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.sum("items").alias("n"))
+    open_ = stored(here.join(mixed.where("_low <> _high").select("bucket", "n"), "bucket"), "open")
+
+    item = F.struct("id", "place", "outline")
+    many, few = open_.where(F.col("n") > crowded), open_.where(F.col("n") <= crowded)
+    leads = lambda rows: rows.select(F.col("entry.id").alias("lead")).distinct()
+    alone = stored(placed.join(leads(many), "lead").select("id", "place"), "crowd")
+    alone = finer(alone.select("id")).join(alone.join(outlines, "id"), "id")
+    alone = alone.select("bucket", entry.alias("entry"), F.col("place").alias("low"), F.col("place").alias("high"), F.array(item).alias("group"))
+    # These groups have no more items than their buckets, so their lists are short.
+    listed = placed.join(leads(few), "lead").join(outlines, "id").groupBy("lead").agg(F.collect_list(item).alias("group"))
+    few = few.withColumn("lead", F.col("entry.id")).join(listed, "lead").select("bucket", "entry", "low", "high", "group")
+
+    def rest(rows: DataFrame) -> DataFrame:
+        other = rows.select("bucket", *[F.col(c).alias(f"_{c}") for c in rows.columns if c != "bucket"])
+        pairs = rows.join(other, "bucket").where((F.col("low") < F.col("_high")) & may_link(F.col("entry"), F.col("_entry")))
+        pairs = pairs.select(F.explode("group").alias("one"), "_group").select("one", F.explode("_group").alias("two"))
+        pairs = pairs.where((F.col("one.place") < F.col("two.place")) & may_overlap(F.col("one.outline"), F.col("two.outline")))
+        return pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
+
+    left = _distinct_pairs(rest(few).unionByName(rest(alone)), F.col("a"), F.col("b")).join(tried, ["a", "b"], "left_anti")
+    return _with_links(groups, stored(similar(stored(left, "pairs")), "links"))
+
+
+def _distinct_pairs(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _shared(entries: DataFrame, is_shared: Column, *more: Column) -> DataFrame:
+    """The entries of buckets in which items can meet, by the lowest and highest
+    id of each bucket and ``more`` aggregates. Most buckets hold one item only. A
+    bit map of the others keeps their entries from being shuffled."""
+    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), *more).where(is_shared).select("bucket")
+    shared = stored(shared, "buckets")
+    bits = bitmap(shared.select(bit_of(F.col("bucket"), is_hash=True).alias("bit")))
+
+    def in_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_set(bits, batch.column(4).to_numpy()))).select(["bucket", "rank", "size", "id"])
+
+    rows = entries.select("bucket", F.col("rank").cast("int"), F.col("size").cast("int"), "id", bit_of(F.col("bucket"), is_hash=True).alias("bit"))
+    rows = rows.mapInArrow(in_shared, "bucket long, rank int, size int, id long").join(shared, "bucket", "left_semi")
+    return stored(rows.distinct(), "entries")
+
+
+def _with_links(groups: DataFrame, more: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after further links (a, b)."""
     if more.isEmpty():
         return groups
     # The new links join whole groups, so only those are connected anew.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.llm.bitmaps import bit_of, bitmap, is_set
-from sentinela.llm.buckets import group_similar
+from sentinela.llm.buckets import group_similar_members
 from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_column, shingles, signed, slices
 from sentinela.sources.tables import settled, stored
 
@@ -137,11 +137,12 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     texts = stored(
         signed_rows.where("n > 0").groupBy("whole").agg(F.min("doc_id").alias("id"), F.min("n").alias("n"), F.min("head").alias("head")), "texts"
     )
-    # Different sets with the same prefix and size: the first one stands for the group.
-    groups = texts.groupBy("n", "head").agg(F.min("id").alias("lead"), F.count("*").alias("texts"))
-    member = texts.join(groups, ["n", "head"]).select("id", "lead", "texts")
-    prefixes = signed_rows.select(F.col("doc_id").alias("id"), "n", "head", "prefix").join(member, "id")
-    entries = prefixes.select("id", F.col("n").alias("size"), F.posexplode("prefix").alias("rank", "bucket"))
+    # Different sets with the same prefix and size form a group. The first one
+    # stands for it: only its prefix is looked up.
+    groups = stored(texts.groupBy("n", "head").agg(F.min("id").alias("lead"), F.count("*").alias("items")), "groups")
+    members = texts.join(groups, ["n", "head"]).select("lead", "id")
+    prefixes = signed_rows.select(F.col("doc_id").alias("lead"), "n", "head", "prefix").join(groups, ["lead", "n", "head"])
+    entries = prefixes.select(F.col("lead").alias("id"), F.col("n").alias("size"), "items", F.posexplode("prefix").alias("rank", "bucket"))
 
     most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
 
@@ -170,7 +171,7 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         shared = most(F.zip_with(a, b, lambda x, y: F.least(x, y)))
         return 100 * shared >= percent * (most(a) + most(b) - shared)
 
-    linked = group_similar(entries, similar, may_meet(percent), finer, CROWDED, outlines, may_overlap)
+    linked = group_similar_members(entries, members, outlines, similar, may_meet(percent), may_overlap, finer, CROWDED)
     places = texts.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return signed_rows.join(places, "whole", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

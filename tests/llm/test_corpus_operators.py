@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sentinela.llm import html_text
+from sentinela.llm import html_text, jaccard_join
 from sentinela.llm.chats import render_conversations
 from sentinela.llm.decontaminate import find_benchmark, words_hit
 from sentinela.llm.jaccard_join import link_documents
@@ -103,7 +103,8 @@ def test_benchmark_passages_equal_a_scan(spark, documents, texts, nothing, block
     assert len(rows) == len(texts) and find_benchmark(nothing, benchmark).count() == 0
 
 
-def test_links_equal_all_pairs(documents, texts, nothing):
+def linked_by_all_pairs(texts):
+    """(size of the set, smallest number in reach) of every text."""
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(t))
@@ -113,11 +114,35 @@ def test_links_equal_all_pairs(documents, texts, nothing):
     for _ in texts:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+def test_links_equal_all_pairs(documents, texts, nothing):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(documents).collect()}
-    assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+    assert found == linked_by_all_pairs(texts)
     assert link_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [3, 128])
+def test_texts_with_equal_prefixes_are_told_apart(spark, monkeypatch, crowded):
+    # Texts of one base differ only in lines that very many texts have. They have
+    # equal prefixes and sizes, but only some are similar enough to link.
+    monkeypatch.setattr(jaccard_join, "CROWDED", crowded)
+    rng = random.Random(8)
+    lines = [" ".join(f"line{i}x{j}" for j in range(4)) for i in range(9)]
+    with_lines = lambda base, some: " the the ".join([base, *some, ""])
+    texts = [with_lines(prose(rng, 3), lines) for _ in range(40)]
+    for _ in range(3):
+        base = " ".join(f"b{rng.randrange(10**6)}" for _ in range(100))
+        texts += [with_lines(base, [lines[i] for i in sorted(rng.sample(range(9), 3))]) for _ in range(14)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signatures = jaccard_join._signatures(rows, 3, 90)
+    assert signatures.groupBy("n", "head").agg(F.countDistinct("whole").alias("sets")).where("sets > 2").count() > 2
+    expected = linked_by_all_pairs(texts)
+    assert 2 < len({g for _, g in expected.values()}) < len(texts)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(rows).collect()} == expected
+
+
 def test_repeated_passages_stay_once(spark, nothing):
     rng = random.Random(2)
     sentence = lambda n: prose(rng, n).capitalize() + "."
