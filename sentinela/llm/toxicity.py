@@ -7,9 +7,8 @@ fall back to the same continuation counts (after how many different words a
 word occurs, in either class), so expressions too rare to say anything about
 a class weigh the same in both and cancel out.
 
-Only expressions in a given share of a class's documents get counts of their
-own. The tables sent to the tasks are thereby bounded (documents' mean number
-of distinct expressions divided by the share) however many texts there are.
+Expressions get counts of their own if their shares in the two classes differ
+by more than chance explains, however rare they are; all others count together.
 """
 
 from __future__ import annotations
