@@ -34,7 +34,7 @@ def group_similar(
     the second step new entries in smaller buckets. Returns (id, component) of
     items with a link."""
     entry = F.struct("rank", "size", "id")
-    rows = _shared(entries, F.col("low") != F.col("high"))
+    rows = _shared(entries, entries.select("bucket", F.col("id").alias("key")))
     first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
     entries = rows.select("bucket", entry.alias("entry")).join(first, "bucket")
 
@@ -61,6 +61,7 @@ def group_similar(
 
 def group_similar_members(
     entries: DataFrame,
+    keys: DataFrame,
     members: DataFrame,
     outlines: DataFrame,
     similar: Callable[[DataFrame], DataFrame],
@@ -72,15 +73,14 @@ def group_similar_members(
     """The same for items that come in groups with equal entries.
 
     ``members`` (lead, id) names every item's group, leads included, and only
-    leads have ``entries`` (bucket, rank, size, id, items), the last being the
-    number of items in the group. Pairs of groups are filtered by ``may_link``;
+    leads have ``entries`` (bucket, rank, size, id). ``keys`` (bucket, key) tells
+    the items of all buckets apart. Pairs of groups are filtered by ``may_link``;
     the items of those that remain are paired and verified. In the second step
     ``may_overlap`` rules out pairs by short summaries, ``outlines`` (id, outline),
     and the items of buckets with more than ``crowded`` of them get new
     entries of their own from ``finer``."""
     entry = F.struct("rank", "size", "id")
-    # The items of one group meet in the bucket of its first entry.
-    rows = _shared(entries, (F.col("low") != F.col("high")) | (F.col("items") > 1), F.max(F.when(F.col("rank") == 0, F.col("items"))).alias("items"))
+    rows = _shared(entries, keys)
     first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
     met = rows.select("bucket", entry.alias("entry")).join(first, "bucket").where("first.id <> entry.id")
     met = met.where(may_link(F.col("first"), F.col("entry"))).select(F.col("first.id").alias("to"), F.col("entry.id").alias("lead")).distinct()
@@ -99,19 +99,25 @@ def group_similar_members(
     leads = lambda rows: rows.select(F.col("entry.id").alias("lead")).distinct()
     alone = stored(placed.join(leads(many), "lead").select("id", "place"), "crowd")
     alone = finer(alone.select("id")).join(alone.join(outlines, "id"), "id")
-    alone = alone.select("bucket", entry.alias("entry"), F.col("place").alias("low"), F.col("place").alias("high"), F.array(item).alias("group"))
-    # These groups have no more items than their buckets, so their lists are short.
-    listed = placed.join(leads(few), "lead").join(outlines, "id").groupBy("lead").agg(F.collect_list(item).alias("group"))
-    few = few.withColumn("lead", F.col("entry.id")).join(listed, "lead").select("bucket", "entry", "low", "high", "group")
-
-    def rest(rows: DataFrame) -> DataFrame:
-        other = rows.select("bucket", *[F.col(c).alias(f"_{c}") for c in rows.columns if c != "bucket"])
-        pairs = rows.join(other, "bucket").where((F.col("low") < F.col("_high")) & may_link(F.col("entry"), F.col("_entry")))
-        pairs = pairs.select(F.explode("group").alias("one"), "_group").select("one", F.explode("_group").alias("two"))
-        pairs = pairs.where((F.col("one.place") < F.col("two.place")) & may_overlap(F.col("one.outline"), F.col("two.outline")))
-        return pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
-
-    left = _distinct_pairs(rest(few).unionByName(rest(alone)), F.col("a"), F.col("b")).join(tried, ["a", "b"], "left_anti")
+    alone = alone.select("bucket", entry.alias("entry"), "place", "outline")
+
+    def met_again(rows: DataFrame, test: Column) -> DataFrame:
+        other = rows.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+        return rows.join(other, (F.col("bucket") == F.col("_bucket")) & may_link(F.col("entry"), F.col("_entry")) & test)
+
+    others = met_again(alone, (F.col("place") < F.col("_place")) & may_overlap(F.col("outline"), F.col("_outline")))
+    # Groups meet in many buckets, so their members join distinct pairs only.
+    # They have no more items than their buckets, which keeps the lists short.
+    apart = (F.col("low") < F.col("_high")) | (F.col("_low") < F.col("high"))
+    both = met_again(few.select("bucket", "entry", "low", "high"), (F.col("entry.id") <= F.col("_entry.id")) & apart)
+    both = both.select(F.col("entry.id").alias("a"), F.col("_entry.id").alias("b")).distinct()
+    listed = stored(placed.join(leads(few), "lead").join(outlines, "id").groupBy("lead").agg(F.collect_list(item).alias("group")), "groups")
+    one, two = (listed.select(F.col("lead").alias(c), F.col("group").alias(f"_{c}")) for c in "ab")
+    pairs = both.join(one, "a").join(two, "b").select(F.explode("_a").alias("one"), "_b").select("one", F.explode("_b").alias("two"))
+    pairs = pairs.where((F.col("one.place") != F.col("two.place")) & may_overlap(F.col("one.outline"), F.col("two.outline")))
+    pairs = pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
+    pairs = pairs.unionByName(others.select(F.col("entry.id").alias("a"), F.col("_entry.id").alias("b")))
+    left = _distinct_pairs(pairs, F.col("a"), F.col("b")).join(tried, ["a", "b"], "left_anti")
     return _with_links(groups, stored(similar(stored(left, "pairs")), "links"))
 
 
@@ -119,11 +125,11 @@ def _distinct_pairs(rows: DataFrame, a: Column, b: Column) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _shared(entries: DataFrame, is_shared: Column, *more: Column) -> DataFrame:
-    """The entries of buckets in which items can meet, by the lowest and highest
-    id of each bucket and ``more`` aggregates. Most buckets hold one item only. A
-    bit map of the others keeps their entries from being shuffled."""
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), *more).where(is_shared).select("bucket")
+def _shared(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries of buckets with more than one of the ``keys`` (bucket, key).
+    Most buckets hold one item only. A bit map of the others keeps their entries
+    from being shuffled."""
+    shared = keys.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("bucket")
     shared = stored(shared, "buckets")
     bits = bitmap(shared.select(bit_of(F.col("bucket"), is_hash=True).alias("bit")))
 

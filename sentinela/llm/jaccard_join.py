@@ -109,14 +109,15 @@ def may_meet(percent: int):
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """Buckets for sets (id, shingles): the shingles of each set's prefix,
-    ordered by how many of the sets have them."""
+    ordered by how many of the sets have them. Those of one set only come first
+    in it and get no bucket, since nobody meets there."""
     rows = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    counts = rows.groupBy("bucket").agg(F.count("*").alias("n"))
-    ordered = rows.join(counts.where("n > 1"), "bucket", "left").groupBy("id", "size").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "bucket"))).alias("all")
-    )
-    length = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    return ordered.select("id", "size", F.posexplode(F.slice("all", F.lit(1), length)).alias("rank", "one")).select("one.bucket", "rank", "size", "id")
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(counts, "bucket").groupBy("id", "size").agg(F.array_sort(F.collect_set(F.struct("n", "bucket"))).alias("shared"))
+    own = F.col("size") - F.size("shared")
+    length = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1 - own
+    places = shared.select("id", "size", own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), F.greatest(length, F.lit(0)))).alias("at", "one"))
+    return places.select("one.bucket", (F.col("own") + F.col("at")).alias("rank"), "size", "id")
 
 
 def link_documents(documents: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -139,10 +140,11 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
     # Different sets with the same prefix and size form a group. The first one
     # stands for it: only its prefix is looked up.
-    groups = stored(texts.groupBy("n", "head").agg(F.min("id").alias("lead"), F.count("*").alias("items")), "groups")
+    groups = stored(texts.groupBy("n", "head").agg(F.min("id").alias("lead")), "groups")
     members = texts.join(groups, ["n", "head"]).select("lead", "id")
     prefixes = signed_rows.select(F.col("doc_id").alias("lead"), "n", "head", "prefix").join(groups, ["lead", "n", "head"])
-    entries = prefixes.select(F.col("lead").alias("id"), F.col("n").alias("size"), "items", F.posexplode("prefix").alias("rank", "bucket"))
+    entries = prefixes.select(F.col("lead").alias("id"), F.col("n").alias("size"), F.posexplode("prefix").alias("rank", "bucket"))
+    keys = signed_rows.select(F.xxhash64("whole").alias("key"), F.explode("prefix").alias("bucket"))
 
     most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
 
@@ -171,7 +173,7 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         shared = most(F.zip_with(a, b, lambda x, y: F.least(x, y)))
         return 100 * shared >= percent * (most(a) + most(b) - shared)
 
-    linked = group_similar_members(entries, members, outlines, similar, may_meet(percent), may_overlap, finer, CROWDED)
+    linked = group_similar_members(entries, keys, members, outlines, similar, may_meet(percent), may_overlap, finer, CROWDED)
     places = texts.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return signed_rows.join(places, "whole", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
