@@ -25,7 +25,8 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, old_order: str, new_or
     both sides one ``changed`` row per cell that differs. Nulls equal each other.
 
     Only fingerprints of the rows are compared; whole rows are fetched for the
-    keys whose fingerprints differ.
+    keys whose fingerprints differ. Whole rows are never broadcast: stored tables
+    compress so well that Spark takes them for small ones.
     """
     left, right = _marked(old, key, old_order, columns), _marked(new, key, new_order, columns)
     left = left.select("key", F.col("at").alias("old_at"), F.col("mark").alias("old_mark"))
@@ -37,7 +38,7 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, old_order: str, new_or
     )
     text = lambda rows, at: rows.select(F.col(at).alias("at"), F.array(*[F.col(c).cast("string") for c in columns]).alias("cells"))
     olds, news = text(old, old_order).withColumnsRenamed({"at": "old_at", "cells": "old_cells"}), text(new, new_order).withColumnsRenamed({"at": "new_at", "cells": "new_cells"})
-    both = pairs.where("key is not null and new_key is not null").select("key", "old_at", "new_at").join(olds, "old_at").join(news, "new_at")
+    both = pairs.where("key is not null and new_key is not null").select("key", "old_at", "new_at").join(olds.hint("merge"), "old_at").join(news.hint("merge"), "new_at")
     names = F.array(*[F.lit(c) for c in columns])
     cells = both.select("key", F.explode(F.arrays_zip(names.alias("name"), F.col("old_cells").alias("old"), F.col("new_cells").alias("new"))).alias("c"))
     changed = cells.where(~F.col("c.old").eqNullSafe(F.col("c.new"))).select(

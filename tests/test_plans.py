@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from sentinela.operators import filters, reports
+from sentinela.operators.table_diff import diff_tables
 from sentinela.plans import chat, dashboard, notices, quality, search, transforms
 from sentinela.plans.common import curated
 from sentinela.sources.tables import read_by_year, write_by_year
@@ -73,3 +75,10 @@ def test_year_filters_prune_curated_partitions(spark, folder, scratch):
 def test_aggregates_are_partial_before_the_shuffle(spark, folder):
     plan = plan_of(quality.key_audit(spark, folder))
     assert "partial_count" in plan
+
+
+def test_comparing_tables_broadcasts_no_whole_rows(spark):
+    rows = spark.range(3).selectExpr("id as at", "string(id) as k", "string(id + 1) as a")
+    plan = plan_of(diff_tables(rows, rows, "k", "at", "at", ["k", "a"]))
+    assert "old_cells" in plan and "new_cells" in plan
+    assert not [columns for columns in re.findall(r"BroadcastExchange\nInput[^:]*: (.*)", plan) if "cells" in columns]
