@@ -39,7 +39,8 @@ def mention_pattern(unit: str) -> str:
     plural = r"\s+".join(unit.split())
     singular = r"\s+".join(word.removesuffix("s") for word in unit.split())
     number = r"(?:[0-9]{1,3}(?:\.[0-9]{3})+|[0-9]+)(?:,[0-9]{1,2})?"
-    return rf"(?iU)(?<![0-9.,])({number})\s+(?:{plural}|{singular})(?![\p{{L}}\p{{N}}_])"
+    # Looking for a digit first and ignoring case only in words is much faster.
+    return rf"(?=[0-9])(?<![0-9.,])({number})(?iU:\s+(?:{plural}|{singular})(?![\p{{L}}\p{{N}}_]))"
 
 
 def damage_by_state(curated: DataFrame, units: Sequence[str] = UNITS) -> DataFrame:

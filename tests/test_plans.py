@@ -6,7 +6,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sentinela.functions.text import strip_ws
 from sentinela.operators import filters, reports
 from sentinela.operators.table_diff import diff_tables
 from sentinela.plans import chat, dashboard, notices, quality, search, transforms
@@ -82,3 +84,7 @@ def test_comparing_tables_broadcasts_no_whole_rows(spark):
     plan = plan_of(diff_tables(rows, rows, "k", "at", "at", ["k", "a"]))
     assert "old_cells" in plan and "new_cells" in plan
     assert not [columns for columns in re.findall(r"BroadcastExchange\nInput[^:]*: (.*)", plan) if "cells" in columns]
+
+
+def test_trimming_needs_no_regular_expression(spark):
+    assert "regexp" not in plan_of(spark.range(3).select(strip_ws(F.col("id").cast("string"))))
