@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.operators.components import connected_components
@@ -31,7 +31,8 @@ def enforcement_operations(curated: DataFrame, km: float = 5.0, days: int = 7) -
     special. A cell is twice as wide as the reach, which lets a spot meet all its
     neighbours in the two cells a direction that its reach touches. For the
     chains spots go into boxes so small that all within one are neighbours: only
-    links between boxes are kept, however many notices a busy place has.
+    links between boxes are kept, however many notices a busy place has. A box is
+    named by the lowest source_id in it, which is short to move around.
     """
     lat, lon, at = F.radians("lat"), F.radians("lon"), F.unix_micros(F.col("issued_at").cast("timestamp")) / 1_000_000
     dated = curated.where(F.col("issued_at").isNotNull() & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
@@ -41,7 +42,8 @@ def enforcement_operations(curated: DataFrame, km: float = 5.0, days: int = 7) -
     reach = {"x": km, "y": km, "z": km, "t": days * DAY}
     # The diagonal of a box is a little shorter than the reach.
     box = {a: km * 0.57 if a != "t" else r for a, r in reach.items()}
-    spots = stored(spots.select("*", *[c.alias(a) for a, c in axes.items()]).withColumn("box", F.struct(*[F.floor(F.col(a) / w).alias(a) for a, w in box.items()])), "spots")
+    same_box = Window.partitionBy(*[F.floor(F.col(a) / w) for a, w in box.items()])
+    spots = stored(spots.select("*", *[c.alias(a) for a, c in axes.items()]).withColumn("box", F.min("spot").over(same_box)), "spots")
     here = spots.select("*", *[F.floor(F.col(a) / (2 * r)).alias(f"cell_{a}") for a, r in reach.items()]).drop(*axes)
     there = spots
     for a, r in reach.items():

@@ -10,6 +10,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sentinela.operators import places
+from sentinela.operators.components import connected_components
 from sentinela.operators.places import enforcement_operations, polygon_rings, repeat_areas
 from sentinela.plans.common import curated
 from tests.conftest import data_dir
@@ -93,3 +95,11 @@ def test_points_in_holes_are_outside(spark):
     frame = spark.createDataFrame(rows, "notice_no string, issued_at timestamp_ntz, lat double, lon double, offender_doc string, area string")
     assert [tuple(r) for r in repeat_areas(frame).collect()] == [("a", 2, 1, day(7))]
     assert repeat_areas(frame.where("area is null")).count() == 0
+
+
+def test_boxes_are_linked_by_short_ids(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(places, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
+    rows = spark.range(3).selectExpr("string(id) notice_no", "id source_id", "id * 0.03D lat", "0D lon", "timestamp_ntz'2025-01-01' issued_at")
+    assert {r.operation_notices for r in places.enforcement_operations(rows).collect()} == {3}
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]
