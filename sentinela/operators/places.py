@@ -82,7 +82,8 @@ def repeat_areas(curated: DataFrame) -> DataFrame:
     ``curated`` has the column ``area``, a polygon as text. A point is inside if
     a line from it crosses the rings an odd number of times, so further rings
     are holes. Areas and points meet in the cells of a grid as fine as the area
-    is small: an area touches four cells at most.
+    is small: an area touches five columns and rows at most. In each cell it keeps
+    only the sides that points there can lie on either side of.
     """
     dated = curated.where("issued_at is not null")
     drawn = dated.where("area is not null").select("notice_no", "issued_at", F.col("offender_doc").alias("doc"), polygon_rings(F.col("area")).alias("rings"))
@@ -91,17 +92,25 @@ def repeat_areas(curated: DataFrame) -> DataFrame:
     ends = {"left": F.array_min("sides.x"), "right": F.array_max("sides.x"), "low": F.array_min("sides.y"), "high": F.array_max("sides.y")}
     areas = areas.select("*", *[c.alias(name) for name, c in ends.items()])
     extent = F.greatest(F.col("right") - F.col("left"), F.col("high") - F.col("low"), F.lit(1e-3))
-    areas = stored(areas.withColumn("level", F.ceil(F.log2(extent)).cast("int")), "areas")
+    areas = stored(areas.withColumn("level", F.ceil(F.log2(extent)).cast("int") - 2), "areas")
     levels = [r["level"] for r in areas.select("level").distinct().collect()]
     if not levels:
         levels = [0]
-    cell = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level")))
-    covered = areas.withColumn("column", F.explode(F.sequence(cell("left"), cell("right")))).withColumn("row", F.explode(F.sequence(cell("low"), cell("high"))))
+    width = F.pow(F.lit(2.0), F.col("level"))
+    cell = lambda c: F.floor(F.col(c) / width)
+    bottom, top, start, end = F.col("row") * width, (F.col("row") + 1) * width, F.col("column") * width, (F.col("column") + 1) * width
+    covered = areas.withColumn("row", F.explode(F.sequence(cell("low"), cell("high"))))
+    covered = covered.withColumn("sides", F.filter("sides", lambda s: (F.least(s.y, s.v) <= top) & (F.greatest(s.y, s.v) >= bottom)))
+    covered = covered.withColumn("column", F.explode(F.sequence(cell("left"), cell("right"))))
+    # The line to the right from any point of the cell crosses these sides.
+    beyond = lambda s: (F.least(s.x, s.u) > end) & (F.least(s.y, s.v) < bottom) & (F.greatest(s.y, s.v) > top)
+    covered = covered.withColumn("beyond", F.size(F.filter("sides", beyond)) % 2)
+    covered = covered.withColumn("sides", F.filter("sides", lambda s: (F.greatest(s.x, s.u) >= start) & ~beyond(s)))
     points = dated.where("lat is not null and lon is not null").select("lat", "lon", F.col("issued_at").alias("later"), F.col("offender_doc").alias("later_doc"))
     points = points.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]))).withColumn("column", cell("lon")).withColumn("row", cell("lat"))
     x, y = F.col("lon"), F.col("lat")
     crossed = lambda s: ((s.y > y) != (s.v > y)) & (x < (s.u - s.x) * (y - s.y) / (s.v - s.y) + s.x)
-    inside = F.size(F.filter("sides", crossed)) % 2 == 1
+    inside = (F.col("beyond") + F.size(F.filter("sides", crossed))) % 2 == 1
     boxed = x.between(F.col("left"), F.col("right")) & y.between(F.col("low"), F.col("high"))
     met = covered.join(points, ["level", "column", "row"]).where((F.col("later") > F.col("issued_at")) & boxed).where(inside)
     return met.groupBy("notice_no").agg(

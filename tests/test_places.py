@@ -103,3 +103,16 @@ def test_boxes_are_linked_by_short_ids(spark, monkeypatch):
     rows = spark.range(3).selectExpr("string(id) notice_no", "id source_id", "id * 0.03D lat", "0D lon", "timestamp_ntz'2025-01-01' issued_at")
     assert {r.operation_notices for r in places.enforcement_operations(rows).collect()} == {3}
     assert seen == [[("a", "bigint"), ("b", "bigint")]]
+
+
+def test_points_in_a_jagged_area(spark):
+    rng = random.Random(7)
+    ring = [((r := rng.uniform(0.2, 1.0)) * math.cos(a * math.pi / 30), r * math.sin(a * math.pi / 30)) for a in range(60)]
+    ring.append(ring[0])
+    points = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(2000)]
+    crossed = lambda x, y, a, b: (a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0]
+    inside = sum(sum(crossed(x, y, a, b) for a, b in zip(ring, ring[1:])) % 2 for x, y in points)
+    area = "POLYGON ((" + ", ".join(f"{x!r} {y!r}" for x, y in ring) + "))"
+    rows = [("a", dt.datetime(2025, 1, 1), None, None, None, area)] + [(str(i), dt.datetime(2025, 1, 2), y, x, None, None) for i, (x, y) in enumerate(points)]
+    frame = spark.createDataFrame(rows, "notice_no string, issued_at timestamp_ntz, lat double, lon double, offender_doc string, area string")
+    assert [r.later_notices for r in repeat_areas(frame).collect()] == [inside]
