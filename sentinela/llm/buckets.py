@@ -69,6 +69,7 @@ def group_similar_members(
     may_overlap: Callable[[Column, Column], Column],
     finer: Callable[[DataFrame], DataFrame],
     crowded: int,
+    least: Callable[[Column], Column],
 ) -> DataFrame:
     """The same for items that come in groups with equal entries.
 
@@ -78,9 +79,13 @@ def group_similar_members(
     the items of those that remain are paired and verified. In the second step
     ``may_overlap`` rules out pairs by short summaries, ``outlines`` (id, outline),
     and the items of buckets with more than ``crowded`` of them get new
-    entries of their own from ``finer``."""
+    entries of their own from ``finer``. ``least`` tells from its size how many
+    buckets an item has in common with any similar one; who shares fewer with
+    all others has no link."""
     entry = F.struct("rank", "size", "id")
     rows = _shared(entries, keys)
+    able = rows.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least(F.col("size")))
+    rows = stored(rows.join(able.select("id", "size"), ["id", "size"], "left_semi").select(rows.columns), "entries")
     first = rows.groupBy("bucket").agg(F.min(entry).alias("first"))
     met = rows.select("bucket", entry.alias("entry")).join(first, "bucket").where("first.id <> entry.id")
     met = met.where(may_link(F.col("first"), F.col("entry"))).select(F.col("first.id").alias("to"), F.col("entry.id").alias("lead")).distinct()

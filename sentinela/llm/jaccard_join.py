@@ -2,7 +2,8 @@
 
 A prefix join: with its shingles in one global order, rarest first, two
 documents can only reach the wanted similarity if the first few shingles of
-each have one in common. Documents with the same prefix and size are handled
+each have some in common. A document that shares fewer with all others
+together is left out. Documents with the same prefix and size are handled
 as one group. Groups that share a prefix shingle are filtered by size and
 by where in the order they meet, and the members of the remaining pairs are
 verified on their whole sets. Shingles are compared by 64-bit hashes.
@@ -23,10 +24,9 @@ from sentinela.llm.buckets import group_similar_members
 from sentinela.llm.words import SPACED, distinct_per_row, hash_words, list_column, shingles, signed, slices
 from sentinela.sources.tables import settled, stored
 
-FREQUENT = 1 << 18  # entries of the table of frequent shingles; only their order depends on it
-COUNT_BYTES = 1 << 22  # text in which frequent shingles are counted together
-BINS = 128  # shingles are counted by this many ranges of their hashes
-COARSE = 4  # ranges taken together in short summaries
+COUNTERS = 1 << 22  # shingles are counted by this many ranges of their hashes; only their order depends on it
+BLOCK = 1 << 12  # counters summed together
+BINS = 32  # the same for the shingles of one document, in its short summary
 CROWDED = 128  # in buckets of more documents these are put into smaller buckets first
 
 
@@ -34,51 +34,79 @@ def _sets(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_row(*shingles(hash_words(part.column(1), SPACED), size))
 
 
-def _frequent(source: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles with their numbers of documents. Those that
-    occur less than three times in every few megabytes of text count as rare.
-    Any order gives the same links; a good one keeps prefixes apart."""
+def _weights(source: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of each range of hashes occur, as a number that
+    grows with the root of the count, like the chance differences between
+    ranges. A shingle of many documents stands out from the rare ones that share
+    its range. Any order gives the same links; a good one keeps prefixes apart."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", COUNT_BYTES):
-            found, n = np.unique(_sets(part, size)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(found[n > 2])), pa.array(n[n > 2].astype(np.int64))], ["shingle", "n"])
+        counts = np.zeros(COUNTERS, np.uint32)
+        for part in slices(batches, "text"):
+            np.add.at(counts, _range(shingles(hash_words(part.column(1), SPACED), size)[0]), 1)
+        blocks = [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in counts.reshape(-1, BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array(blocks, pa.binary())], ["block", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(pa.decompress(counts.as_py(), 4 * BLOCK, "zstd"), np.uint32)
+        weights = np.minimum(4 * np.sqrt(total), 65535).astype(np.uint16)
+        return pa.table({"block": rows["block"][:1], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    counts = source.mapInArrow(count, "block long, counts binary")
+    blocks = counts.groupBy("block").applyInArrow(add, "block long, weights binary").toArrow().sort_by("block")
+    found = np.frombuffer(b"".join(blocks["weights"].to_pylist()), np.uint16)
+    return found if len(found) else np.zeros(COUNTERS, np.uint16)
+
+
+def _range(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
+
+
+def _parities(values: np.ndarray) -> np.ndarray:
+    """A bit for each of about as many classes of hashes as there are values:
+    whether it has an odd number of them."""
+    bits = max(64, 1 << (len(values) - 1).bit_length())
+    odd = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
-    counts = source.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    keys = top["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy()[order]
+
+def fewest_differences(a: Column, b: Column) -> Column:
+    """How many values at least are in one of two sets only, by their parities:
+    every class in which these differ has one. Longer parities are folded to the
+    length of the shorter ones."""
+    length = F.least(F.size(a), F.size(b))
+    at = lambda c, i: F.aggregate(F.sequence(i, F.size(c) - 1, length), F.lit(0).cast("long"), lambda x, j: x.bitwiseXOR(F.get(c, j)))
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, i: n + F.bit_count(at(a, i).bitwiseXOR(at(b, i))))
 
 
 def _signatures(source: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its set, a digest of the whole set, its
-    prefix with a hash of it, and how many shingles fall in each bin."""
-    keys, counts = _frequent(source, size)
+    prefix with a hash of it, its parities, and how many shingles fall in each bin."""
+    weights = _weights(source, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             values, rows = _sets(part, size)
             n = np.diff(rows)
-            often = np.zeros(len(values), np.int64)
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-                often = np.where(keys[at] == values, counts[at], 0)
-            prefixes, whole, heads = [], [], []
+            often = weights[_range(values)]
+            prefixes, whole, heads, odd = [], [], [], []
             for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
                 one = values[a:b]
-                prefix = one[np.argsort(often[a:b], kind="stable")[: b - a - -(-(b - a) * percent // 100) + 1]]
+                prefix = one[np.argsort(often[a:b], kind="stable")[: b - a - -(-(b - a) * percent // 100) + fewest_shared(b - a, percent)]]
                 prefixes.append(prefix)
                 whole.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest() if b > a else None)
                 heads.append(int.from_bytes(hashlib.blake2b(prefix.tobytes(), digest_size=8).digest(), "little", signed=True))
-            ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
-            bins = np.bincount(np.repeat(np.arange(len(n)), n) * BINS + (values >> np.uint64(57)).astype(np.int64), minlength=len(n) * BINS)
+                odd.append(_parities(one))
+            ends, odd_ends = (np.concatenate(([0], np.cumsum([len(p) for p in parts]))) for parts in (prefixes, odd))
+            bins = np.bincount(np.repeat(np.arange(len(n)), n) * BINS + (values >> np.uint64(65 - BINS.bit_length())).astype(np.int64), minlength=len(n) * BINS)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(n.astype(np.int64)), pa.array(whole, pa.binary()), pa.array(heads, pa.int64()),
-                list_column(signed(np.concatenate(prefixes)), ends), list_column(bins.astype(np.int32), np.arange(len(n) + 1) * BINS),
-            ], ["doc_id", "n", "whole", "head", "prefix", "bins"])
+                list_column(signed(np.concatenate(prefixes)), ends), list_column(np.concatenate(odd), odd_ends), list_column(bins.astype(np.int32), np.arange(len(n) + 1) * BINS),
+            ], ["doc_id", "n", "whole", "head", "prefix", "odd", "bins"])
 
-    return stored(source.mapInArrow(sign, "doc_id long, n long, whole binary, head long, prefix array<long>, bins array<int>"), "signatures")
+    return stored(source.mapInArrow(sign, "doc_id long, n long, whole binary, head long, prefix array<long>, odd array<long>, bins array<int>"), "signatures")
 
 
 def _sets_of(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -96,6 +124,13 @@ def _sets_of(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return marked.mapInArrow(sets, "id long, shingles array<long>")
 
 
+def fewest_shared(size, percent: int):
+    """How many shingles two similar sets, the smaller one of ``size``, have in
+    common in their prefixes, if each prefix has so many more than the set may
+    have for itself. A chance meeting in one or two of them is no candidate."""
+    return 1 + size * (100 - percent) // 400
+
+
 def may_meet(percent: int):
     """Whether two sets can reach the similarity if an entry's shingle is the
     first one they share: what stands before it is in one of them only."""
@@ -146,14 +181,11 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     entries = prefixes.select(F.col("lead").alias("id"), F.col("n").alias("size"), F.posexplode("prefix").alias("rank", "bucket"))
     keys = signed_rows.select(F.xxhash64("whole").alias("key"), F.explode("prefix").alias("bucket"))
 
-    most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
-
     def similar(pairs: DataFrame) -> DataFrame:
-        # Two sets share no more than the smaller count in each bin, which
-        # rules out most pairs before whole sets are compared.
-        one, two = (signed_rows.select(F.col("doc_id").alias(c), F.col("bins").alias(f"_{c}")) for c in "ab")
-        shared = most(F.zip_with("_a", "_b", lambda x, y: F.least(x, y)))
-        near = pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (most("_a") + most("_b") - shared))
+        # Parities rule out nearly all other pairs before whole sets are compared.
+        one, two = (signed_rows.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("odd").alias(f"_{c}")) for c in "ab")
+        apart = fewest_differences(F.col("_a"), F.col("_b"))
+        near = pairs.join(one, "a").join(two, "b").where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
         pairs = stored(near.select("a", "b"), "near-pairs")
         sets = stored(_sets_of(source, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle_words), "sets")
         one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
@@ -165,15 +197,17 @@ def _linked(source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     # shingles are put in order anew, by how many of them have each, which moves
     # such passages out of the prefixes.
     finer = lambda ids: prefix_entries(stored(_sets_of(source, ids, shingle_words), "sets"), percent)
-    # Neighbouring bins taken together make a shorter summary.
-    coarse = F.transform(F.sequence(F.lit(0), F.lit(BINS // COARSE - 1)), lambda i: F.aggregate(F.slice("bins", i * COARSE + 1, COARSE), F.lit(0), lambda n, x: n + x))
-    outlines = signed_rows.where("n > 0").select(F.col("doc_id").alias("id"), coarse.alias("outline"))
+    outlines = signed_rows.where("n > 0").select(F.col("doc_id").alias("id"), F.col("bins").alias("outline"))
+    most = lambda c: F.aggregate(c, F.lit(0), lambda n, x: n + x)
 
+    # Two sets share no more than the smaller count in each bin.
     def may_overlap(a: Column, b: Column) -> Column:
         shared = most(F.zip_with(a, b, lambda x, y: F.least(x, y)))
         return 100 * shared >= percent * (most(a) + most(b) - shared)
 
-    linked = group_similar_members(entries, keys, members, outlines, similar, may_meet(percent), may_overlap, finer, CROWDED)
+    # The other set of a pair can be smaller, but no smaller than this.
+    least = lambda size: F.floor((F.ceil(size * percent / 100) * (100 - percent)) / 400) + 1
+    linked = group_similar_members(entries, keys, members, outlines, similar, may_meet(percent), may_overlap, finer, CROWDED, least)
     places = texts.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return signed_rows.join(places, "whole", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.llm.bitmaps import BITS, bit_of, bitmap, is_set
@@ -101,9 +101,8 @@ def shared_runs(source: DataFrame, length: int) -> DataFrame:
     copies = common.join(firsts.where("owner <> last").select("id", "owner"), "id").where("doc_id <> owner")
 
     # The first document with a stretch may share a part of it with one before.
-    parts = stored(_windows_of(source, firsts.where("differ").select("id", F.col("owner").alias("doc_id")), length), "windows")
-    owners = parts.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner <> last")
-    partly = parts.join(owners.select("window", "owner"), "window").where("doc_id <> owner")
+    parts = _windows_of(source, firsts.where("differ").select("id", F.col("owner").alias("doc_id")), length)
+    partly = parts.withColumn("owner", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id <> owner")
     columns = ["doc_id", "word", "n", "start", "end", "owner"]
     return copies.select(columns).unionByName(partly.withColumn("n", F.lit(length)).select(columns))
 

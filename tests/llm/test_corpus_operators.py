@@ -103,14 +103,14 @@ def test_benchmark_passages_equal_a_scan(spark, documents, texts, nothing, block
     assert len(rows) == len(texts) and find_benchmark(nothing, benchmark).count() == 0
 
 
-def linked_by_all_pairs(texts):
+def linked_by_all_pairs(texts, percent=90):
     """(size of the set, smallest number in reach) of every text."""
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(t))
         sets.append({tuple(w[i: i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
     group = list(range(len(texts)))
-    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in texts:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
@@ -143,6 +143,36 @@ def test_texts_with_equal_prefixes_are_told_apart(spark, monkeypatch, crowded):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(rows).collect()} == expected
 
 
+@pytest.mark.parametrize("percent", [15, 80, 90])
+def test_texts_just_similar_enough_link(spark, percent):
+    texts = []
+    for n in (1, 2, 5, 20, 41, 100, 700):
+        least = -(-n * percent // 100)
+        for part in (least, least - 1):  # of n shingles, the shorter text has so many
+            words = [f"n{n}p{part}w{i}" for i in range(n + 2)]
+            texts += [" ".join(words), " ".join(words[: part + 2] if part else [])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(rows, percent=percent).collect()}
+    assert found == linked_by_all_pairs(texts, percent)
+
+
+def test_long_texts_with_a_few_common_phrases_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(6)) for i in range(60)]
+    plain = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = [" ".join(f"{plain(70)} {phrase}" for phrase in phrases) for _ in range(12)]
+    compared, sets_of = [], jaccard_join._sets_of
+
+    def watched(source, ids, size):
+        compared.append(ids.count())
+        return sets_of(source, ids, size)
+
+    monkeypatch.setattr(jaccard_join, "_sets_of", watched)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert link_documents(rows, 5, 80).where("doc_id <> component_id").count() == 0
+    assert compared and not any(compared)
+
+
 def test_repeated_passages_stay_once(spark, nothing):
     rng = random.Random(2)
     sentence = lambda n: prose(rng, n).capitalize() + "."
