@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.llm.bitmaps import join_some
 from sentinela.llm.decontaminate import find_benchmark, is_contaminated, words_hit
 from sentinela.llm.jaccard_join import link_documents
 from sentinela.llm.jobs import TOXIC_FROM
@@ -31,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     of their runs of five words: that of smallest id. Rows of one id are one
     document; those without an id all stay."""
     copies = link_documents(docs, shingle_words=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return join_some(docs, copies, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Without the documents of which a twentieth or more is benchmark text."""
     found = find_benchmark(docs, read_table(spark, data_dir, "benchmark"))
     bad = found.where(is_contaminated(F.col("n_words"), words_hit("spans"))).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    return join_some(docs, stored(bad, "contaminated"), "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ after the scan is what decides.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,17 @@ def bitmap(bits: DataFrame) -> np.ndarray:
 
 def is_set(words: np.ndarray, bit: np.ndarray) -> np.ndarray:
     return (words[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 == 1
+
+
+def join_some(documents: DataFrame, some: DataFrame, how: str) -> DataFrame:
+    """``documents`` joined with the stored rows ``some`` on doc_id; ``how`` is
+    "left" or "left_anti". Documents that have no such row are only scanned, so
+    their texts are not shuffled, however many ids ``some`` has."""
+    bits = bitmap(some.select(bit_of(F.col("doc_id")).alias("bit")))
+
+    @F.pandas_udf("boolean")
+    def may_be_there(bit: pd.Series) -> pd.Series:
+        return pd.Series(is_set(bits, bit.to_numpy()))
+
+    there = may_be_there(bit_of(F.col("doc_id")))
+    return documents.where(there).join(some, "doc_id", how).unionByName(documents.where(~there), allowMissingColumns=True)

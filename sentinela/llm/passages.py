@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.llm.bitmaps import BITS, bit_of, bitmap, is_set
+from sentinela.llm.bitmaps import BITS, bit_of, bitmap, is_set, join_some
 from sentinela.llm.buckets import group_similar
 from sentinela.llm.jaccard_join import may_meet, prefix_entries
 from sentinela.llm.shared_runs import shared_runs
@@ -142,7 +142,7 @@ def remove_repeats(
     """
     source = documents.select("doc_id", "text")
     edits = settled(documents.sparkSession, lambda: _edits(source, similarity, recall, shortest_passage), "edits")
-    return documents.select("doc_id", "text", *keep).join(edits, "doc_id", "left").select(
+    return join_some(documents.select("doc_id", "text", *keep), edits, "left").select(
         "doc_id", *keep, F.when(F.col("cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("cuts"))).alias("text"),
         F.coalesce(F.aggregate("cuts", F.lit(0).cast("long"), lambda n, c: n + c["n"]), F.lit(0)).alias("removed_words"),
         F.coalesce("class_id", "doc_id").alias("class_id"),

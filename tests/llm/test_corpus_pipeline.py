@@ -25,6 +25,19 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
+def test_texts_without_copies_or_repeats_are_not_joined(spark):
+    rng = random.Random(10)
+    copy, *others = (" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(9))
+    docs = spark.createDataFrame([(1, copy), (2, copy), *enumerate(others, 3), (None, copy)], "doc_id long, text string")
+    for stage, left in ((corpus_pipeline.drop_near_duplicates, {(1, copy)}), (corpus_pipeline.cut_repeated_passages, {(1, copy), (2, "")})):
+        kept = stage(spark, docs, "")
+        plan = kept._jdf.queryExecution().optimizedPlan()
+        while plan.nodeName() == "Project":
+            plan = plan.children().apply(0)
+        assert plan.nodeName() == "Union" and "Join" not in plan.children().apply(1).toString()
+        assert {(r.doc_id, r.text) for r in kept.collect()} == {*enumerate(others, 3), (None, copy), *left}
+
+
 def test_a_copy_with_text_added_is_a_near_duplicate(spark):
     rng = random.Random(9)
     words = [f"w{rng.randrange(5000)}" for _ in range(95)]
